@@ -122,8 +122,8 @@ def target_name_collisions(config: DataFrame) -> DataFrame:
     )
     return (
         keyed.filter(F.col("_sdb").isNotNull() & F.col("_stbl").isNotNull())
-        .groupBy("target_name", "_sdb", "_stbl")
-        .agg()
+        .select("target_name", "_sdb", "_stbl")
+        .distinct()
         .groupBy("target_name")
         .agg(F.count(F.lit(1)).alias("source_count"))
         .filter(F.col("source_count") >= 2)

@@ -44,8 +44,10 @@ def _status(c: str = "status"):
 class RunLog:
     """Appends one row per step outcome to a Parquet log table at ``path``.
 
-    Rows carry no paths, times of day beyond ``logged_at``, or connection
-    options. ``run_id`` identifies the run; tables migrated together share it.
+    Every append goes to its own sub-folder, so runs and tables logging at
+    the same time (threads or separate applications) never share a commit
+    folder. Rows carry no paths or connection options. ``run_id``
+    identifies the run; tables migrated together share it.
     """
 
     def __init__(self, spark: SparkSession, path: str, run_id: int | None = None):
@@ -66,10 +68,11 @@ class RunLog:
             datetime.now(),
             message,
         )
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        folder = f"{self.path}/append-{uuid.uuid4().hex}"
+        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.parquet(folder)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.path)
+        return self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(self.path)
 
     def rows_of_run(self) -> DataFrame:
         return self.read().filter(F.col("run_id") == F.lit(self.run_id))

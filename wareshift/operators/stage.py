@@ -49,7 +49,7 @@ def stage_old_copies(records: DataFrame) -> DataFrame:
     pairs = records.select(
         last_segment("object_key").alias("file_name"), "object_key", "record_no", "record"
     ).distinct()
-    objects = pairs.groupBy("file_name", "object_key").agg().groupBy("file_name").agg(
+    objects = pairs.select("file_name", "object_key").distinct().groupBy("file_name").agg(
         F.count(F.lit(1)).alias("keys")
     )
     spread = pairs.groupBy("file_name", "record_no", "record").agg(F.count(F.lit(1)).alias("_holders"))

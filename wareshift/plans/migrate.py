@@ -37,10 +37,11 @@ from wareshift.session import new_work_dir
 class StepFailed(RuntimeError):
     """A migration step failed; ``step`` names it."""
 
-    def __init__(self, step: str, cause: BaseException):
+    def __init__(self, step: str, cause: BaseException, source_database: str | None = None):
         super().__init__(f"{step} failed: {cause}")
         self.step = step
         self.cause = cause
+        self.source_database = source_database
 
 
 @dataclass(frozen=True)
@@ -140,11 +141,12 @@ def migrate_table(
 
     def fail(step: str, exc: BaseException) -> StepFailed:
         log.write(db, table, step, FAILED, message=f"{type(exc).__name__}: {exc}"[:4000])
-        return StepFailed(step, exc)
+        return StepFailed(step, exc, db or None)
 
     try:
-        mapping, spec, src = describe_for_export(config, catalog, source, source_table, overrides)
+        mapping = config_first_match(config, source_table).first()
         db, table = mapping["source_database"], mapping["source_table"]
+        mapping, spec, src = describe_for_export(config, catalog, source, source_table, overrides)
         target = targets.name(mapping["target_database"], mapping["target_schema"], mapping["target_table"])
     except Exception as exc:
         raise fail("describe", exc) from exc
@@ -217,7 +219,7 @@ def migrate_all_mapped(
             target = f"{m['target_database']}.{m['target_schema']}.{m['target_table']}"
             return (name, m["source_database"], target, OK, None, res.rows_loaded, None)
         except StepFailed as exc:
-            return (name, None, None, FAILED, exc.step, None, str(exc.cause)[:4000])
+            return (name, exc.source_database, None, FAILED, exc.step, None, str(exc.cause)[:4000])
 
     if parallelism > 1:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
