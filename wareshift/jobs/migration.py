@@ -218,3 +218,140 @@ def declared_length_check(
     catalog = read_table(spark, root, "catalog_columns")
     declared = sch.character_columns(catalog, database, table)
     return prof.declared_length_check(read_table(spark, root, source), declared)
+
+
+# --- DuckDB statements of what the jobs above return --------------------------
+# Each runs over the input tables registered as views under their own names.
+
+# ledger_entries under the catalog's column names.
+LEDGER_CATALOG_NAMES_SQL = """
+SELECT entry_id AS "ENTRY_ID", account_no AS "ACCOUNT_NO", branch_code AS "BRANCH_CODE", entry_date AS "ENTRY_DATE",
+       posted_at AS "POSTED_AT", amount AS "AMOUNT", fx_rate AS "FX_RATE", currency AS "CURRENCY", memo AS "MEMO",
+       entry_kind AS "ENTRY_KIND", seq_in_day AS "SEQ_IN_DAY", settle_time AS "SETTLE_TIME", raw_ref AS "RAW_REF",
+       valid_period AS "VALID_PERIOD", tags AS "TAGS", attrs AS "ATTRS"
+FROM ledger_entries
+"""
+
+APPLY_SCHEMA_SQL = LEDGER_CATALOG_NAMES_SQL
+EXPORT_TABLE_SQL = LEDGER_CATALOG_NAMES_SQL
+MIGRATE_TABLE_SQL = LEDGER_CATALOG_NAMES_SQL
+
+EXTRACT_TABLE_SQL = "SELECT * FROM ledger_entries"
+
+DATES_TO_TEXT_SQL = """
+SELECT entry_id, account_no, branch_code, strftime(entry_date, '%Y-%m-%d') AS entry_date, posted_at, amount, fx_rate,
+       currency, memo, entry_kind, seq_in_day, settle_time, raw_ref, valid_period, tags, attrs
+FROM ledger_entries
+"""
+
+
+def _quoted(expr: str) -> str:
+    return f"CASE WHEN {expr} IS NULL THEN '\\N' ELSE '\"' || replace(CAST({expr} AS VARCHAR), '\"', '\"\"') || '\"' END"
+
+
+EXPORT_CSV_SQL = (
+    "SELECT "
+    + " || ',' || ".join(
+        [
+            _quoted("log_id"),
+            _quoted("run_id"),
+            _quoted("source_database"),
+            _quoted("source_table"),
+            _quoted("step"),
+            _quoted("status"),
+            _quoted("row_count"),
+            _quoted("strftime(logged_at, '%Y-%m-%d %H:%M:%S.%f')"),
+            _quoted("message"),
+        ]
+    )
+    + " AS record FROM run_log"
+)
+
+NULL_MARKER_COLLISIONS_SQL = """
+SELECT 'branch_code' AS column_name, count(*) FILTER (WHERE branch_code = '\\N') AS rows FROM ledger_entries
+UNION ALL SELECT 'currency', count(*) FILTER (WHERE currency = '\\N') FROM ledger_entries
+UNION ALL SELECT 'memo', count(*) FILTER (WHERE memo = '\\N') FROM ledger_entries
+UNION ALL SELECT 'settle_time', count(*) FILTER (WHERE settle_time = '\\N') FROM ledger_entries
+UNION ALL SELECT 'attrs', count(*) FILTER (WHERE attrs = '\\N') FROM ledger_entries
+"""
+
+CSV_ROUNDTRIP_CHECK_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS side, CAST(NULL AS BIGINT) AS entry_id, CAST(NULL AS BIGINT) AS copies WHERE false
+"""
+
+WRITE_RUN_LOG_SQL = """
+SELECT 'LEDGER_ENTRIES' AS source_table, s.step, 'OK' AS status,
+       CASE WHEN s.step IN ('export', 'load') THEN (SELECT count(*) FROM ledger_entries) END AS row_count
+FROM (VALUES ('describe'), ('export'), ('stage'), ('create'), ('load')) s(step)
+"""
+
+RECONCILE_ROW_COUNTS_SQL = """
+SELECT 'LEDGER_ENTRIES' AS source_table, count(*) AS source_rows, count(*) AS target_rows, true AS matched
+FROM ledger_entries
+"""
+
+RECONCILE_CHECKSUMS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS source_non_null, count({c}) AS target_non_null, "
+    f"count(DISTINCT {c}) AS source_distinct, count(DISTINCT {c}) AS target_distinct, true AS matched "
+    "FROM ledger_entries"
+    for c in (
+        "entry_id", "account_no", "branch_code", "entry_date", "posted_at", "amount", "fx_rate", "currency",
+        "memo", "entry_kind", "seq_in_day", "settle_time", "raw_ref", "valid_period", "tags", "attrs",
+    )
+)
+
+SPLIT_BOUNDS_SQL = """
+WITH b AS (SELECT min(entry_id) AS lo, max(entry_id) AS hi FROM ledger_entries),
+w AS (SELECT lo, CAST(ceil((hi - lo + 1) / 16.0) AS BIGINT) AS width FROM b),
+r AS (SELECT CAST(i AS INTEGER) AS range_no, lo + i * width AS lower, lo + (i + 1) * width - 1 AS upper
+      FROM w, range(16) t(i))
+SELECT range_no, lower, upper,
+       (SELECT count(*) FROM ledger_entries WHERE entry_id BETWEEN r.lower AND r.upper) AS rows
+FROM r
+"""
+
+SPLIT_KEY_SKEW_SQL = """
+SELECT account_no, count(*) AS rows, count(*) / (SELECT count(*) FROM ledger_entries) AS share
+FROM ledger_entries WHERE account_no IS NOT NULL
+GROUP BY account_no ORDER BY rows DESC, account_no LIMIT 10
+"""
+
+DUPLICATE_SOURCE_ROWS_SQL = """
+SELECT entry_id, count(*) AS copies FROM ledger_entries
+GROUP BY ALL HAVING count(*) >= 2
+""".replace("GROUP BY ALL", "GROUP BY entry_id, account_no, branch_code, entry_date, posted_at, amount, fx_rate, "
+            "currency, memo, entry_kind, seq_in_day, settle_time, raw_ref, valid_period, tags, attrs")
+
+DECLARED_LENGTH_CHECK_SQL = """
+WITH declared AS (
+  SELECT trim(column_name) AS column_name, column_length AS declared_length
+  FROM catalog_columns
+  WHERE upper(rtrim(database_name)) = 'FINANCE' AND upper(rtrim(table_name)) = 'LEDGER_ENTRIES'
+    AND rtrim(column_type) IN ('CF', 'CV', 'CO')
+),
+used AS (
+  SELECT 'BRANCH_CODE' AS k, branch_code AS v FROM ledger_entries
+  UNION ALL SELECT 'CURRENCY', currency FROM ledger_entries
+  UNION ALL SELECT 'MEMO', memo FROM ledger_entries
+)
+SELECT d.column_name, d.declared_length, CAST(max(length(u.v)) AS INTEGER) AS max_chars,
+       CAST(max(strlen(u.v)) AS INTEGER) AS max_bytes,
+       count(*) FILTER (WHERE length(u.v) > d.declared_length) AS over_length
+FROM declared d JOIN used u ON upper(d.column_name) = u.k
+GROUP BY d.column_name, d.declared_length
+"""
+
+REPLACE_TABLE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY column_id, column_name) AS INTEGER) AS ordinal,
+       trim(column_name) AS column_name,
+       CASE rtrim(column_type)
+         WHEN 'I8' THEN 'bigint' WHEN 'CF' THEN 'char(' || column_length || ')' WHEN 'DA' THEN 'date'
+         WHEN 'TS' THEN 'timestamp_ntz'
+         WHEN 'D' THEN 'decimal(' || decimal_total_digits || ',' || decimal_fractional_digits || ')'
+         WHEN 'F' THEN 'double' WHEN 'CV' THEN 'varchar(' || column_length || ')' WHEN 'I1' THEN 'tinyint'
+         WHEN 'I2' THEN 'smallint' WHEN 'AT' THEN 'string' WHEN 'BV' THEN 'binary'
+         WHEN 'PD' THEN 'struct<begin:date,end:date>' WHEN 'A1' THEN 'array<string>' WHEN 'JN' THEN 'string'
+       END AS data_type
+FROM catalog_columns
+WHERE upper(rtrim(database_name)) = 'FINANCE' AND upper(rtrim(table_name)) = 'LEDGER_ENTRIES'
+"""

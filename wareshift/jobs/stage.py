@@ -107,3 +107,38 @@ def load_csv(spark: SparkSession, root: str, table: str = DEFAULT_DIMENSION) ->
     loaded = ws.targets.load(target, spec, ld.all_or_nothing(ld.parse_records(records, spec), spec))
     ws.log.write(mapping["source_database"], mapping["source_table"], "load", OK, row_count=loaded)
     return ws.targets.table(target)
+
+
+# --- DuckDB statements of what the jobs above return --------------------------
+
+STAGE_INVENTORY_SQL = """
+SELECT object_key,
+       CASE WHEN position('_export' IN regexp_extract(object_key, '[^/]*$')) > 0
+            THEN split_part(regexp_extract(object_key, '[^/]*$'), '_export', 1) END AS table_name,
+       count(DISTINCT record_no) AS records, min(staged_at) AS staged_at
+FROM staged_records GROUP BY object_key
+"""
+
+STAGE_DUPLICATE_RECORDS_SQL = """
+SELECT object_key, record_no, count(*) AS listings FROM staged_records GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+STAGE_OLD_COPIES_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT regexp_extract(object_key, '[^/]*$') AS file_name, object_key, record_no, record FROM staged_records
+),
+sets AS (
+  SELECT file_name, object_key, list(DISTINCT (record_no, record) ORDER BY (record_no, record)) AS content
+  FROM pairs GROUP BY 1, 2
+)
+SELECT file_name, count(*) AS keys, count(DISTINCT content) = 1 AS identical
+FROM sets GROUP BY file_name HAVING count(*) >= 2
+"""
+
+STAGE_FILES_SQL = """
+SELECT DISTINCT 'CARD_AUTH_export/' || substr(object_key, length('exports/') + 1) AS stage_key, record_no, record
+FROM staged_records
+WHERE starts_with(regexp_extract(object_key, '[^/]*$'), 'CARD_AUTH_export')
+  AND lower(regexp_extract(object_key, '[^/]*$')) LIKE '%.csv'
+  AND starts_with(object_key, 'exports/')
+"""

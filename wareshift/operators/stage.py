@@ -64,15 +64,15 @@ def stage_old_copies(records: DataFrame) -> DataFrame:
 def stage_files(records: DataFrame, table: str, source_prefix: str, stage_prefix: str) -> DataFrame:
     """One table's objects re-keyed under its stage prefix: (stage_key, record_no, record).
 
-    Objects are picked by the anchored name rule of ``table_objects``; a
-    key's part below ``source_prefix`` is kept, so sub-folders survive.
+    Objects under ``source_prefix`` are picked by the anchored name rule of
+    ``table_objects``; a key's part below the prefix is kept, so sub-folders
+    survive.
     """
-    picked = distinct_records(table_objects(records, table))
     src = source_prefix if source_prefix.endswith("/") else source_prefix + "/"
     dst = stage_prefix if stage_prefix.endswith("/") else stage_prefix + "/"
-    below = F.when(
-        F.startswith(F.col("object_key"), F.lit(src)), F.substring(F.col("object_key"), len(src) + 1, 1 << 30)
-    ).otherwise(last_segment("object_key"))
+    inside = records.filter(F.startswith(F.col("object_key"), F.lit(src)))
+    picked = distinct_records(table_objects(inside, table))
+    below = F.substring(F.col("object_key"), len(src) + 1, 1 << 30)
     return picked.select(F.concat(F.lit(dst), below).alias("stage_key"), "record_no", "record")
 
 
