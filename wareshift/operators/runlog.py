@@ -55,9 +55,10 @@ class RunLog:
         self.path = path
         self.run_id = run_id if run_id is not None else time.time_ns() // 1000
 
-    def write(self, source_database: str, source_table: str, step: str, status: str, row_count: int | None = None,
-              message: str | None = None) -> None:
-        row = (
+    def row(self, source_database: str, source_table: str, step: str, status: str, row_count: int | None = None,
+            message: str | None = None) -> tuple:
+        """One log row, stamped now."""
+        return (
             uuid.uuid4().int >> 65,
             self.run_id,
             source_database,
@@ -68,8 +69,17 @@ class RunLog:
             datetime.now(),
             message,
         )
-        folder = f"{self.path}/append-{uuid.uuid4().hex}"
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.parquet(folder)
+
+    def append(self, rows: list[tuple]) -> None:
+        """Append rows made by ``row`` in one small write."""
+        if rows:
+            folder = f"{self.path}/append-{uuid.uuid4().hex}"
+            self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(folder)
+
+    def write(self, source_database: str, source_table: str, step: str, status: str, row_count: int | None = None,
+              message: str | None = None) -> None:
+        """Append one row now."""
+        self.append([self.row(source_database, source_table, step, status, row_count, message)])
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(self.path)

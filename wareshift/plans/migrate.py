@@ -78,9 +78,10 @@ def _land_if_unstable(spark: SparkSession, df: DataFrame, source) -> DataFrame:
 
 
 def describe_for_export(config: DataFrame, catalog: DataFrame, source, source_table: str,
-                        overrides: dict[str, str] | None = None) -> tuple[Row, TableSpec, DataFrame]:
+                        overrides: dict[str, str] | None = None, mapping: Row | None = None) -> tuple[Row, TableSpec, DataFrame]:
     """The mapping, the column spec and the source rows bound to it, for one source table."""
-    mapping = config_first_match(config, source_table).first()
+    if mapping is None:
+        mapping = config_first_match(config, source_table).first()
     src = source.read(mapping["source_database"], mapping["source_table"])
     spec = resolve_table(
         catalog,
@@ -136,29 +137,39 @@ def migrate_table(
     null_marker: str | None = None,
     cap: int = DEFAULT_FILE_CAP,
 ) -> MigrationResult:
-    """Full refresh of the target mapped to ``source_table``; see the module docstring for the steps."""
+    """Full refresh of the target mapped to ``source_table``; see the module docstring for the steps.
+
+    The table's log rows are appended in one write when the run ends, with
+    or without a failure; a run cut off before that leaves no rows, so a
+    resume starts the table over, which a full refresh makes safe.
+    """
     db, table = "", source_table
+    rows: list[tuple] = []
+
+    def ok(step: str, row_count: int | None = None) -> None:
+        rows.append(log.row(db, table, step, OK, row_count))
 
     def fail(step: str, exc: BaseException) -> StepFailed:
-        log.write(db, table, step, FAILED, message=f"{type(exc).__name__}: {exc}"[:4000])
+        rows.append(log.row(db, table, step, FAILED, message=f"{type(exc).__name__}: {exc}"[:4000]))
+        log.append(rows)
         return StepFailed(step, exc, db or None)
 
     try:
-        mapping = config_first_match(config, source_table).first()
-        db, table = mapping["source_database"], mapping["source_table"]
-        mapping, spec, src = describe_for_export(config, catalog, source, source_table, overrides)
+        first = config_first_match(config, source_table).first()
+        db, table = first["source_database"], first["source_table"]
+        mapping, spec, src = describe_for_export(config, catalog, source, source_table, overrides, mapping=first)
         target = targets.name(mapping["target_database"], mapping["target_schema"], mapping["target_table"])
     except Exception as exc:
         raise fail("describe", exc) from exc
-    log.write(db, table, "describe", OK)
+    ok("describe")
 
     path = stage_prefix(stage_root, table)
     try:
-        rows = apply_schema(_land_if_unstable(spark, src, source), spec)
-        plan = export_sized_files(rows, path, cap, null_marker)
+        bound = apply_schema(_land_if_unstable(spark, src, source), spec)
+        plan = export_sized_files(bound, path, cap, null_marker)
     except Exception as exc:
         raise fail("export", exc) from exc
-    log.write(db, table, "export", OK, row_count=plan.rows)
+    ok("export", plan.rows)
 
     try:
         files, _ = _stage_files(spark, path)
@@ -166,20 +177,21 @@ def migrate_table(
             raise RuntimeError(f"no export files under the stage prefix for {db}.{table}")
     except Exception as exc:
         raise fail("stage", exc) from exc
-    log.write(db, table, "stage", OK)
+    ok("stage")
 
     try:
         fresh = targets.prepare(target, spec)
     except Exception as exc:
         raise fail("create", exc) from exc
-    log.write(db, table, "create", OK)
+    ok("create")
 
     try:
         staged = read_export(spark, path, spec.struct(), plan.null_marker)
         loaded = targets.commit(fresh, target, staged)
     except Exception as exc:
         raise fail("load", exc) from exc
-    log.write(db, table, "load", OK, row_count=loaded)
+    ok("load", loaded)
+    log.append(rows)
     return MigrationResult(mapping, spec, target, path, plan, loaded, files)
 
 

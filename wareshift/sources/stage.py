@@ -18,12 +18,12 @@ from wareshift.functions.names import last_segment
 
 def read_stage_records(spark: SparkSession, path: str, *, recursive: bool = True, glob: str | None = None) -> DataFrame:
     """Every record of every file under ``path`` with its 1-based position in the file."""
-    reader = spark.read.option("wholetext", "true")
+    reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    raw = reader.text(path).select(F.col("_metadata.file_path").alias("object_key"), "value")
+    raw = reader.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("object_key"), "value")
     found = F.regexp_extract_all("value", F.lit(FILE_RECORD), 1)
     # The pattern also matches the empty text at the very end; drop that match.
     records = F.slice(found, 1, F.size(found) - 1)
