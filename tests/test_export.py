@@ -30,6 +30,8 @@ ODD_TEXT = [
     "tab\there",
     "emoji 😀 and ünïcødé",
     "中文 текст",
+    '"\x00',
+    'x"\x00"y',
     '""',
     ",",
     '"',
@@ -117,7 +119,7 @@ def test_file_cap_holds(spark):
     cap = 4096
     path = _scratch("capped")
     plan = ex.export_sized_files(df, path, cap=cap)
-    report = ex.export_file_report(spark, path, 2, plan.null_marker).collect()
+    report = ex.export_file_report(spark, path).collect()
     assert sum(r["records"] for r in report) == 2000
     for r in report:
         assert r["size_bytes"] <= cap or r["records"] == 1
@@ -129,7 +131,7 @@ def test_one_record_wider_than_cap_gets_its_own_file(spark):
     path = _scratch("wide")
     plan = ex.export_sized_files(df, path, cap=1000)
     assert plan.records_per_file == 1
-    report = ex.export_file_report(spark, path, 2, plan.null_marker).collect()
+    report = ex.export_file_report(spark, path).collect()
     assert sorted(r["records"] for r in report) == [1, 1]
 
 
@@ -147,3 +149,18 @@ def test_any_text_round_trips(spark, texts):
     plan = ex.export_sized_files(df, path)
     back = ex.read_export(spark, path, df.schema, plan.null_marker)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_rare_wide_rows_do_not_shrink_every_file(spark):
+    rows = [(i, "w" * 3000 if i == 7 else "n") for i in range(4000)]
+    df = spark.createDataFrame(rows, "id long, txt string").coalesce(2)
+    cap = 8192
+    path = _scratch("split")
+    plan = ex.export_sized_files(df, path, cap=cap)
+    assert plan.split and plan.ordinary_records_per_file > plan.records_per_file
+    report = ex.export_file_report(spark, path).collect()
+    assert sum(r["records"] for r in report) == 4000
+    assert all(r["size_bytes"] <= cap or r["records"] == 1 for r in report)
+    assert len(report) < 4000 // plan.records_per_file
+    back = ex.read_export(spark, path, df.schema, plan.null_marker)
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0

@@ -138,7 +138,7 @@ def export_sized_files(spark: SparkSession, root: str, table: str = "ledger_entr
     df = read_table(spark, root, table)
     path = new_work_dir(spark, "export-sized")
     export = ex.export_sized_files(df, path, cap)
-    return ex.export_file_report(spark, path, len(df.columns), export.null_marker)
+    return ex.export_file_report(spark, path)
 
 
 def export_row_cap(spark: SparkSession, root: str, table: str = "ledger_entries", cap: int = ex.DEFAULT_FILE_CAP) -> DataFrame:

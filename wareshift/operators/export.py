@@ -10,6 +10,12 @@ a file may hold (``cap // widest``, at least 1); ``maxRecordsPerFile`` then
 enforces it. Every file is at most ``cap`` bytes unless it holds one record.
 The same pass counts rows and checks the null marker against every text
 column, so a colliding marker fails the export before any file is written.
+
+A few very wide rows would make that bound tiny for every other row (and
+leave millions of small files at scale). So the pass also estimates the
+99.9th percentile width; when the widest record is much wider, rows up to
+that width are written with its larger per-file count and the rare wider
+rows in a second write with the widest-row count. Both bounds are hard.
 """
 
 from __future__ import annotations
@@ -20,7 +26,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wareshift.functions.csv import DEFAULT_NULL_MARKER, is_text, record, text_to_value
+from wareshift.functions.csv import (
+    DEFAULT_NULL_MARKER,
+    FILE_RECORD,
+    RECORD_SYNTAX,
+    is_text,
+    record,
+    record_tokens,
+    text_to_value,
+    token_value,
+)
+from wareshift.sources.stage import read_stage_records
 
 DEFAULT_FILE_CAP = 52_428_800  # 50 MiB per export file
 
@@ -28,24 +44,17 @@ DEFAULT_FILE_CAP = 52_428_800  # 50 MiB per export file
 # the first that no text value equals is used.
 AUTO_NULL_MARKERS = ("\\N", "\\N\\N", "\\NULL\\N", "␀")
 
-CSV_READ_OPTIONS = {
-    "header": "false",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "true",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "",
-    "mode": "FAILFAST",
-    "encoding": "UTF-8",
-}
-
-
 class NullMarkerCollision(ValueError):
     """A text value equals the null marker, so it would come back as NULL."""
 
 
+# Quantile of record widths that sets the per-file count for ordinary rows,
+# and how much larger that count must be than the widest-row count before
+# the wide rows are written separately.
+ORDINARY_WIDTH_QUANTILE = 0.999
+SPLIT_GAIN = 4
+
+
 @dataclass(frozen=True)
 class ExportPlan:
     rows: int
@@ -53,6 +62,13 @@ class ExportPlan:
     max_record_bytes: int
     records_per_file: int
     cap: int
+    ordinary_record_bytes: int | None = None
+    ordinary_records_per_file: int | None = None
+
+    @property
+    def split(self) -> bool:
+        """Whether ordinary and wide rows are written with separate per-file counts."""
+        return self.ordinary_record_bytes is not None
 
 
 def export_records(df: DataFrame, null_marker: str = DEFAULT_NULL_MARKER, *, fail_on_marker: bool = True) -> DataFrame:
@@ -92,6 +108,9 @@ def size_export(df: DataFrame, cap: int = DEFAULT_FILE_CAP, null_marker: str | N
     lengths = sorted({len(m.encode("utf-8")) for m in candidates})
     aggs = [F.count(F.lit(1)).alias("rows")]
     aggs += [F.max(base + nulls * F.lit(k)).alias(f"w{k}") for k in lengths]
+    aggs += [
+        F.percentile_approx(base + nulls * F.lit(k), ORDINARY_WIDTH_QUANTILE, 10_000).alias(f"q{k}") for k in lengths
+    ]
     for j, m in enumerate(candidates):
         hit = F.lit(False)
         for f in texts:
@@ -103,13 +122,20 @@ def size_export(df: DataFrame, cap: int = DEFAULT_FILE_CAP, null_marker: str | N
         raise NullMarkerCollision(
             f"every null marker candidate {list(candidates)!r} equals some text value; pass another marker"
         )
-    widest = int(stats[f"w{len(chosen.encode('utf-8'))}"] or 1)
+    k = len(chosen.encode("utf-8"))
+    widest = int(stats[f"w{k}"] or 1)
+    ordinary = int(stats[f"q{k}"] or widest)
+    per_file = max(1, cap // widest)
+    ordinary_per_file = max(1, cap // ordinary)
+    split = ordinary < widest and ordinary_per_file >= SPLIT_GAIN * per_file
     return ExportPlan(
         rows=int(stats["rows"]),
         null_marker=chosen,
         max_record_bytes=widest,
-        records_per_file=max(1, cap // widest),
+        records_per_file=per_file,
         cap=cap,
+        ordinary_record_bytes=ordinary if split else None,
+        ordinary_records_per_file=ordinary_per_file if split else None,
     )
 
 
@@ -138,23 +164,56 @@ def export_sized_files(
 ) -> ExportPlan:
     """Export with every file capped at ``cap`` bytes (unless it holds a single record)."""
     plan = size_export(df, cap, null_marker)
-    write_records(df, path, plan.null_marker, records_per_file=plan.records_per_file)
+    if not plan.split:
+        write_records(df, path, plan.null_marker, records_per_file=plan.records_per_file)
+        return plan
+    records = export_records(df, plan.null_marker)
+    width = F.octet_length("record") + F.lit(1)
+    ordinary = records.filter(width <= F.lit(plan.ordinary_record_bytes))
+    wide = records.filter(width > F.lit(plan.ordinary_record_bytes))
+    (
+        ordinary.write.mode("overwrite")
+        .option("compression", "none")
+        .option("maxRecordsPerFile", plan.ordinary_records_per_file)
+        .text(path)
+    )
+    wide.write.mode("append").option("compression", "none").option("maxRecordsPerFile", plan.records_per_file).text(path)
     return plan
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType, null_marker: str) -> DataFrame:
-    """Read export files back into ``schema`` (by position), failing on any malformed record."""
-    raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(len(schema.fields))])
-    raw = spark.read.schema(raw_schema).options(**CSV_READ_OPTIONS, nullValue=null_marker).csv(path)
-    return raw.select(
-        *[text_to_value(F.col(f"_c{i}"), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+    """Read export files back into ``schema`` (by position), failing on any malformed record.
+
+    Files are cut into records and fields by the export grammar itself, so
+    every character a text value may hold (NUL, CR, quotes next to control
+    characters) comes back unchanged, and a quoted field is never taken for
+    the bare null marker.
+    """
+    n = len(schema.fields)
+    records = read_stage_records(spark, path, glob="part-*")
+    body = F.col("record")
+    tokens = record_tokens(body)
+    bad = ~body.rlike(RECORD_SYNTAX) | (F.size(tokens) != n)
+    error = F.raise_error(
+        F.concat(F.lit("malformed export record "), F.col("record_no").cast("string"), F.lit(" in "), F.col("object_key"))
+    )
+    fields = records.select(
+        F.when(bad, error).otherwise(F.transform(tokens, lambda t: token_value(t, null_marker))).alias("_v")
+    )
+    return fields.select(
+        *[
+            text_to_value(F.element_at(F.col("_v"), i + 1), f.dataType).alias(f.name)
+            for i, f in enumerate(schema.fields)
+        ]
     )
 
 
-def export_file_report(spark: SparkSession, path: str, field_count: int, null_marker: str) -> DataFrame:
+def export_file_report(spark: SparkSession, path: str) -> DataFrame:
     """One row per non-empty export file: its name, size in bytes and record count."""
-    raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(field_count)])
-    raw = spark.read.schema(raw_schema).options(**CSV_READ_OPTIONS, nullValue=null_marker).csv(path)
-    return raw.groupBy(
-        F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_size").alias("size_bytes")
-    ).agg(F.count(F.lit(1)).alias("records"))
+    files = spark.read.option("pathGlobFilter", "part-*").text(path, wholetext=True)
+    found = F.size(F.regexp_extract_all("value", F.lit(FILE_RECORD), 1)) - 1
+    return files.select(
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        found.cast("long").alias("records"),
+    ).filter(F.col("size_bytes") > 0)
