@@ -84,7 +84,8 @@ def test_odd_rows_round_trip_exactly(spark):
     path = _scratch("export")
     plan = ex.export_sized_files(df, path)
     assert plan.null_marker != "\\N"  # a text value equals \N, so a free marker is chosen
-    back = ex.read_export(spark, path, SCHEMA, plan.null_marker)
+    assert plan.has_nul
+    back = ex.read_export(spark, path, SCHEMA, plan.null_marker, exact=plan.has_nul)
     assert back.exceptAll(df).count() == 0
     assert df.exceptAll(back).count() == 0
     assert back.count() == len(ODD_TEXT)
@@ -147,8 +148,11 @@ def test_any_text_round_trips(spark, texts):
     df = spark.createDataFrame(list(enumerate(texts)), "id long, txt string")
     path = _scratch("hyp")
     plan = ex.export_sized_files(df, path)
-    back = ex.read_export(spark, path, df.schema, plan.null_marker)
+    back = ex.read_export(spark, path, df.schema, plan.null_marker, exact=plan.has_nul)
     assert sorted(back.collect()) == sorted(df.collect())
+    fast = ex.read_export(spark, path, df.schema, plan.null_marker, exact=False)
+    if not plan.has_nul:
+        assert sorted(fast.collect()) == sorted(df.collect())
 
 
 def test_rare_wide_rows_do_not_shrink_every_file(spark):

@@ -11,13 +11,12 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wareshift.operators import export as ex
 from wareshift.operators import profile as prof
 from wareshift.operators import reconcile as rec
 from wareshift.operators import schema as sch
-from wareshift.operators.config import config_first_match, config_scan
+from wareshift.operators.config import config_scan
 from wareshift.operators.runlog import RunLog
 from wareshift.plans import migrate as plan
 from wareshift.plans.targets import TargetCatalog
@@ -156,7 +155,7 @@ def export_table(spark: SparkSession, root: str, source_table: str = DEFAULT_TAB
     config, catalog, source = _inputs(spark, root)
     export_root = new_work_dir(spark, "export")
     result = plan.export_table(spark, config, catalog, source, source_table, export_root)
-    return ex.read_export(spark, result.path, result.spec.struct(), result.plan.null_marker)
+    return ex.read_export(spark, result.path, result.spec.struct(), result.plan.null_marker, exact=result.plan.has_nul)
 
 
 def csv_roundtrip_check(spark: SparkSession, root: str, source_table: str = DEFAULT_TABLE, key: str = "entry_id") -> DataFrame:
@@ -164,7 +163,7 @@ def csv_roundtrip_check(spark: SparkSession, root: str, source_table: str = DEFA
     config, catalog, source = _inputs(spark, root)
     export_root = new_work_dir(spark, "roundtrip")
     result = plan.export_table(spark, config, catalog, source, source_table, export_root)
-    back = ex.read_export(spark, result.path, result.spec.struct(), result.plan.null_marker)
+    back = ex.read_export(spark, result.path, result.spec.struct(), result.plan.null_marker, exact=result.plan.has_nul)
     src = source.read(result.mapping["source_database"], result.mapping["source_table"])
     return rec.roundtrip_diff(src, back, key)
 

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wareshift.jobs.migration import workspace
 from wareshift.operators import load as ld
 from wareshift.operators import stage as stg
-from wareshift.operators.config import config_first_match, config_scan
+from wareshift.operators.config import config_scan, resolve_mapping
 from wareshift.operators.runlog import OK
 from wareshift.operators.schema import resolve_table
 from wareshift.session import new_work_dir, read_table
@@ -72,7 +71,7 @@ def reject_summary(
 
 def _mapped_spec(spark: SparkSession, root: str, table: str):
     config = config_scan(read_table(spark, root, "table_map"))
-    mapping = config_first_match(config, table).first()
+    mapping = resolve_mapping(config, table)
     spec = resolve_table(read_table(spark, root, "catalog_columns"), mapping["source_database"], mapping["source_table"])
     return mapping, spec
 

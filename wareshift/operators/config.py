@@ -7,7 +7,7 @@ columns (load type, entry time, ...) are ignored by the migration.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wareshift.functions.names import clean_key, name_key
@@ -49,6 +49,18 @@ def config_first_match(config: DataFrame, source_table: str) -> DataFrame:
     return first
 
 
+def resolve_mapping(config: DataFrame, source_table: str) -> Row:
+    """The first-match mapping row of ``source_table`` (one small job); raises ``MappingNotFound``."""
+    rows = (
+        config_lookup(config, source_table)
+        .orderBy(*[F.col(c).asc_nulls_last() for c in MAPPING_FIELDS])
+        .take(1)
+    )
+    if not rows:
+        raise MappingNotFound(f"no mapping for source table {source_table!r}")
+    return rows[0]
+
+
 def derive_names(config: DataFrame, stage_root: str) -> DataFrame:
     """Export file name, stage prefix, log table and three-part target name of each mapping."""
     root = stage_root.rstrip("/")

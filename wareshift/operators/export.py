@@ -44,6 +44,25 @@ DEFAULT_FILE_CAP = 52_428_800  # 50 MiB per export file
 # the first that no text value equals is used.
 AUTO_NULL_MARKERS = ("\\N", "\\N\\N", "\\NULL\\N", "␀")
 
+# Options under which Spark's CSV reader reads the export dialect back
+# exactly, for text without NUL characters (the reader treats NUL next to a
+# quote as an escape).
+CSV_READ_OPTIONS = {
+    "header": "false",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "emptyValue": "",
+    "mode": "FAILFAST",
+    "encoding": "UTF-8",
+    "pathGlobFilter": "part-*",
+}
+NUL = "\u0000"
+
+
 class NullMarkerCollision(ValueError):
     """A text value equals the null marker, so it would come back as NULL."""
 
@@ -64,6 +83,7 @@ class ExportPlan:
     cap: int
     ordinary_record_bytes: int | None = None
     ordinary_records_per_file: int | None = None
+    has_nul: bool = True
 
     @property
     def split(self) -> bool:
@@ -106,17 +126,30 @@ def size_export(df: DataFrame, cap: int = DEFAULT_FILE_CAP, null_marker: str | N
     base = F.octet_length(record(df.schema, "", fail_on_marker=False)) + F.lit(1)
     nulls = sum((F.col(f"`{f.name}`").isNull().cast("int") for f in df.schema.fields), F.lit(0))
     lengths = sorted({len(m.encode("utf-8")) for m in candidates})
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    aggs += [F.max(base + nulls * F.lit(k)).alias(f"w{k}") for k in lengths]
-    aggs += [
-        F.percentile_approx(base + nulls * F.lit(k), ORDINARY_WIDTH_QUANTILE, 10_000).alias(f"q{k}") for k in lengths
-    ]
-    for j, m in enumerate(candidates):
+    hits = []
+    for m in candidates:
         hit = F.lit(False)
         for f in texts:
             hit = hit | F.coalesce(F.col(f"`{f.name}`") == F.lit(m), F.lit(False))
-        aggs.append(F.max(hit).alias(f"m{j}"))
-    stats = df.agg(*aggs).first()
+        hits.append(hit)
+    nul = F.lit(False)
+    for f in texts:
+        nul = nul | F.coalesce(F.contains(F.col(f"`{f.name}`"), F.lit(NUL)), F.lit(False))
+    # Render each record once, then aggregate the narrow per-row figures.
+    per_row = df.select(
+        base.alias("_w"),
+        nulls.alias("_n"),
+        nul.alias("_nul"),
+        *[h.alias(f"_m{j}") for j, h in enumerate(hits)],
+    )
+    width = {k: F.col("_w") + F.col("_n") * F.lit(k) for k in lengths}
+    aggs = [F.count(F.lit(1)).alias("rows"), F.max("_nul").alias("nul")]
+    aggs += [F.max(width[k]).alias(f"w{k}") for k in lengths]
+    # One quantile, at the longest candidate marker: it bounds the width under
+    # any marker, and the write filters on the actual width, so the cap holds.
+    aggs.append(F.percentile_approx(width[lengths[-1]], ORDINARY_WIDTH_QUANTILE, 10_000).alias("q"))
+    aggs += [F.max(f"_m{j}").alias(f"m{j}") for j in range(len(candidates))]
+    stats = per_row.agg(*aggs).first()
     chosen = next((m for j, m in enumerate(candidates) if not stats[f"m{j}"]), None)
     if chosen is None:
         raise NullMarkerCollision(
@@ -124,7 +157,7 @@ def size_export(df: DataFrame, cap: int = DEFAULT_FILE_CAP, null_marker: str | N
         )
     k = len(chosen.encode("utf-8"))
     widest = int(stats[f"w{k}"] or 1)
-    ordinary = int(stats[f"q{k}"] or widest)
+    ordinary = min(int(stats["q"] or widest), widest)
     per_file = max(1, cap // widest)
     ordinary_per_file = max(1, cap // ordinary)
     split = ordinary < widest and ordinary_per_file >= SPLIT_GAIN * per_file
@@ -136,6 +169,7 @@ def size_export(df: DataFrame, cap: int = DEFAULT_FILE_CAP, null_marker: str | N
         cap=cap,
         ordinary_record_bytes=ordinary if split else None,
         ordinary_records_per_file=ordinary_per_file if split else None,
+        has_nul=bool(stats["nul"]),
     )
 
 
@@ -181,14 +215,23 @@ def export_sized_files(
     return plan
 
 
-def read_export(spark: SparkSession, path: str, schema: T.StructType, null_marker: str) -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str, schema: T.StructType, null_marker: str, *, exact: bool = True
+) -> DataFrame:
     """Read export files back into ``schema`` (by position), failing on any malformed record.
 
-    Files are cut into records and fields by the export grammar itself, so
-    every character a text value may hold (NUL, CR, quotes next to control
-    characters) comes back unchanged, and a quoted field is never taken for
-    the bare null marker.
+    With ``exact`` the files are cut into records and fields by the export
+    grammar itself, so every character a text value may hold (NUL included)
+    comes back unchanged. Without it Spark's CSV reader is used, which is
+    several times faster and exact for text without NUL characters; an
+    export's plan says which applies (``ExportPlan.has_nul``).
     """
+    if not exact:
+        raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(len(schema.fields))])
+        raw = spark.read.schema(raw_schema).options(**CSV_READ_OPTIONS, nullValue=null_marker).csv(path)
+        return raw.select(
+            *[text_to_value(F.col(f"_c{i}"), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+        )
     n = len(schema.fields)
     records = read_stage_records(spark, path, glob="part-*")
     body = F.col("record")

@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wareshift.operators.config import config_first_match
+from wareshift.operators.config import resolve_mapping
 from wareshift.operators.export import DEFAULT_FILE_CAP, ExportPlan, export_sized_files, read_export
 from wareshift.operators.runlog import FAILED, OK, RunLog
 from wareshift.operators.schema import TableSpec, apply_schema, resolve_table
@@ -81,7 +81,7 @@ def describe_for_export(config: DataFrame, catalog: DataFrame, source, source_ta
                         overrides: dict[str, str] | None = None, mapping: Row | None = None) -> tuple[Row, TableSpec, DataFrame]:
     """The mapping, the column spec and the source rows bound to it, for one source table."""
     if mapping is None:
-        mapping = config_first_match(config, source_table).first()
+        mapping = resolve_mapping(config, source_table)
     src = source.read(mapping["source_database"], mapping["source_table"])
     spec = resolve_table(
         catalog,
@@ -155,7 +155,7 @@ def migrate_table(
         return StepFailed(step, exc, db or None)
 
     try:
-        first = config_first_match(config, source_table).first()
+        first = resolve_mapping(config, source_table)
         db, table = first["source_database"], first["source_table"]
         mapping, spec, src = describe_for_export(config, catalog, source, source_table, overrides, mapping=first)
         target = targets.name(mapping["target_database"], mapping["target_schema"], mapping["target_table"])
@@ -186,7 +186,7 @@ def migrate_table(
     ok("create")
 
     try:
-        staged = read_export(spark, path, spec.struct(), plan.null_marker)
+        staged = read_export(spark, path, spec.struct(), plan.null_marker, exact=plan.has_nul)
         loaded = targets.commit(fresh, target, staged)
     except Exception as exc:
         raise fail("load", exc) from exc
