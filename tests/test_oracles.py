@@ -15,6 +15,9 @@ from wareshift.jobs import streaming as stj
 
 CASES = [
     (cj.config_scan, cj.CONFIG_SCAN_SQL),
+    (cj.mapping_resolution, cj.MAPPING_RESOLUTION_SQL),
+    (rj.run_count_mismatches, rj.RUN_COUNT_MISMATCHES_SQL),
+    (sj.stage_reload_plan, sj.STAGE_RELOAD_PLAN_SQL),
     (cj.config_lookup, cj.CONFIG_LOOKUP_SQL),
     (cj.config_first_match, cj.CONFIG_FIRST_MATCH_SQL),
     (cj.derive_names, cj.DERIVE_NAMES_SQL),

@@ -496,3 +496,18 @@ SELECT CASE WHEN char_type BETWEEN 1 AND 5
 FROM catalog_columns WHERE rtrim(column_type) IN ('CV', 'CF', 'CO')
 GROUP BY 1
 """
+
+
+def mapping_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """The mapping every mapped source table name resolves to, with its number of mapping rows."""
+    return cfg.mapping_resolution(_config(spark, root))
+
+
+MAPPING_RESOLUTION_SQL = """
+SELECT source_table, source_database, target_table, target_database, target_schema, mapping_rows FROM (
+  SELECT *, count(*) OVER (PARTITION BY source_table) AS mapping_rows,
+         row_number() OVER (PARTITION BY source_table
+                            ORDER BY source_database NULLS LAST, target_table NULLS LAST,
+                                     target_database NULLS LAST, target_schema NULLS LAST) AS rn
+  FROM table_map) WHERE rn = 1
+"""

@@ -92,3 +92,21 @@ SELECT t.source_database, t.source_table, d.last_run_id,
 FROM tables t LEFT JOIN done d USING (source_database, source_table)
 WHERE d.last_run_id IS NULL OR NOT d.d5
 """
+
+
+def run_count_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Runs whose load row count differs from the export row count of the same table."""
+    return rl.run_count_mismatches(_log(spark, root))
+
+
+RUN_COUNT_MISMATCHES_SQL = """
+SELECT run_id, source_database, source_table, exported_rows, loaded_rows FROM (
+  SELECT run_id, upper(trim(source_database)) AS source_database, upper(trim(source_table)) AS source_table,
+         max(row_count) FILTER (WHERE lower(trim(step)) = 'export') AS exported_rows,
+         max(row_count) FILTER (WHERE lower(trim(step)) = 'load') AS loaded_rows,
+         bool_or(lower(trim(step)) = 'export') AS exported
+  FROM run_log
+  WHERE upper(trim(status)) = 'OK' AND lower(trim(step)) IN ('export', 'load')
+  GROUP BY 1, 2, 3)
+WHERE exported AND (loaded_rows IS NULL OR exported_rows IS NULL OR exported_rows <> loaded_rows)
+"""

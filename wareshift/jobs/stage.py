@@ -141,3 +141,24 @@ WHERE starts_with(regexp_extract(object_key, '[^/]*$'), 'CARD_AUTH_export')
   AND lower(regexp_extract(object_key, '[^/]*$')) LIKE '%.csv'
   AND starts_with(object_key, 'exports/')
 """
+
+
+def stage_reload_plan(spark: SparkSession, root: str) -> DataFrame:
+    """For every staged object, whether a load should read it or skip it as an older copy."""
+    return stg.stage_reload_plan(_records(spark, root))
+
+
+STAGE_RELOAD_PLAN_SQL = """
+WITH objects AS (
+  SELECT regexp_extract(object_key, '[^/]*$') AS file_name, object_key, min(staged_at) AS staged_at
+  FROM staged_records GROUP BY object_key
+),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY file_name) AS copies,
+         row_number() OVER (PARTITION BY file_name ORDER BY staged_at DESC, object_key DESC) AS rn
+  FROM objects
+)
+SELECT CASE WHEN position('_export' IN file_name) > 0 THEN split_part(file_name, '_export', 1) END AS table_name,
+       file_name, object_key, staged_at, copies, CASE WHEN rn = 1 THEN 'load' ELSE 'skip' END AS action
+FROM ranked
+"""

@@ -61,6 +61,22 @@ def resolve_mapping(config: DataFrame, source_table: str) -> Row:
     return rows[0]
 
 
+def mapping_resolution(config: DataFrame) -> DataFrame:
+    """For every mapped source table name, the mapping a run would use and how many rows it had.
+
+    The first match (ascending on all five fields, NULLs last) is the minimum
+    of a struct ordered the same way, so the choice is one aggregation with
+    partial results per task, however many rows one name has.
+    """
+    order = F.struct(
+        *[e for c in MAPPING_FIELDS for e in (F.col(c).isNull().alias(f"{c}_null"), F.col(c).alias(c))]
+    )
+    chosen = config.groupBy("source_table").agg(
+        F.min(order).alias("_m"), F.count(F.lit(1)).alias("mapping_rows")
+    )
+    return chosen.select(*[F.col(f"_m.{c}").alias(c) for c in MAPPING_FIELDS], "mapping_rows")
+
+
 def derive_names(config: DataFrame, stage_root: str) -> DataFrame:
     """Export file name, stage prefix, log table and three-part target name of each mapping."""
     root = stage_root.rstrip("/")

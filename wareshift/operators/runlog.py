@@ -164,3 +164,28 @@ def resume_after_stop(log: DataFrame, config: DataFrame) -> DataFrame:
         F.when(F.col("last_run_id").isNull(), F.lit(STEPS[0])).otherwise(F.col("resume_step")).alias("resume_step"),
     )
     return out.filter(F.col("resume_step").isNotNull())
+
+
+def run_count_mismatches(log: DataFrame) -> DataFrame:
+    """Tables whose successful load in a run holds a different row count than their export.
+
+    Uses the ``OK`` rows of the export and load steps of each run and table
+    (names trimmed and upper-cased); repeated log rows agree, so the largest
+    count per step is taken. A run that exported but has no successful load
+    is listed with a NULL ``loaded_rows``.
+    """
+    status = _status()
+    step = F.lower(F.trim("step"))
+    ok = log.filter((status == OK) & step.isin("export", "load"))
+    per_run = ok.groupBy(
+        "run_id",
+        clean_key("source_database").alias("source_database"),
+        clean_key("source_table").alias("source_table"),
+    ).agg(
+        F.max(F.when(step == "export", F.col("row_count"))).alias("exported_rows"),
+        F.max(F.when(step == "load", F.col("row_count"))).alias("loaded_rows"),
+        F.max((step == "export").cast("int")).alias("_exported"),
+    )
+    return per_run.filter(
+        (F.col("_exported") == 1) & ~F.coalesce(F.col("exported_rows") == F.col("loaded_rows"), F.lit(False))
+    ).select("run_id", "source_database", "source_table", "exported_rows", "loaded_rows")

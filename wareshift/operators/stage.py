@@ -76,6 +76,30 @@ def stage_files(records: DataFrame, table: str, source_prefix: str, stage_prefix
     return picked.select(F.concat(F.lit(dst), below).alias("stage_key"), "record_no", "record")
 
 
+def stage_reload_plan(records: DataFrame) -> DataFrame:
+    """Which copy of each export file a load should read, and which copies to skip.
+
+    Objects are grouped by file name (the last path segment); the copy that
+    arrived last (then the greatest key) is loaded, every other copy of the
+    same file name is skipped, so a recursive load reads each file once.
+    """
+    seg = last_segment("object_key")
+    objects = records.groupBy("object_key").agg(F.min("staged_at").alias("staged_at"))
+    keyed = objects.select(seg.alias("file_name"), "object_key", "staged_at")
+    newest = keyed.groupBy("file_name").agg(
+        F.max(F.struct("staged_at", "object_key")).alias("_n"), F.count(F.lit(1)).alias("copies")
+    )
+    table_name = F.when(F.contains(F.col("file_name"), F.lit(EXPORT_MARK)), F.substring_index("file_name", EXPORT_MARK, 1))
+    return keyed.join(newest, "file_name").select(
+        table_name.alias("table_name"),
+        "file_name",
+        "object_key",
+        "staged_at",
+        "copies",
+        F.when(F.col("object_key") == F.col("_n.object_key"), F.lit("load")).otherwise(F.lit("skip")).alias("action"),
+    )
+
+
 def reject_summary(rejected: DataFrame) -> DataFrame:
     """Rejected records per object and reason."""
     return rejected.groupBy("object_key", "reason").agg(F.count(F.lit(1)).alias("records"))
