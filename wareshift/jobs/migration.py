@@ -62,7 +62,7 @@ def _bound_source(spark: SparkSession, root: str, source_table: str) -> tuple[Da
     return sch.apply_schema(src, spec), spec
 
 
-def run_migration(spark: SparkSession, root: str, source_table: str = DEFAULT_TABLE) -> tuple[Workspace, plan.MigrationResult]:
+def _run_migration(spark: SparkSession, root: str, source_table: str = DEFAULT_TABLE) -> tuple[Workspace, plan.MigrationResult]:
     config, catalog, source = _inputs(spark, root)
     ws = workspace(spark, "migrate")
     result = plan.migrate_table(spark, config, catalog, source, source_table, ws.stage_root, ws.targets, ws.log)
@@ -71,7 +71,7 @@ def run_migration(spark: SparkSession, root: str, source_table: str = DEFAULT_TA
 
 def migrate_table(spark: SparkSession, root: str, source_table: str = DEFAULT_TABLE) -> DataFrame:
     """Full refresh of the table's mapped target; returns the loaded target."""
-    ws, result = run_migration(spark, root, source_table)
+    ws, result = _run_migration(spark, root, source_table)
     return ws.targets.table(result.target)
 
 
@@ -86,13 +86,13 @@ def migrate_all_mapped(spark: SparkSession, root: str, parallelism: int = 2) ->
 
 def write_run_log(spark: SparkSession, root: str, source_table: str = DEFAULT_TABLE) -> DataFrame:
     """The step log rows a migration of the table appended."""
-    ws, _ = run_migration(spark, root, source_table)
+    ws, _ = _run_migration(spark, root, source_table)
     return ws.log.rows_of_run().select("source_table", "step", "status", "row_count")
 
 
 def reconcile_row_counts(spark: SparkSession, root: str, source_table: str = DEFAULT_TABLE) -> DataFrame:
     """Source rows against loaded target rows after a migration."""
-    ws, result = run_migration(spark, root, source_table)
+    ws, result = _run_migration(spark, root, source_table)
     _, _, source = _inputs(spark, root)
     src = source.read(result.mapping["source_database"], result.mapping["source_table"])
     return rec.row_counts(src, ws.targets.table(result.target), result.mapping["source_table"])
@@ -100,7 +100,7 @@ def reconcile_row_counts(spark: SparkSession, root: str, source_table: str = DEF
 
 def reconcile_checksums(spark: SparkSession, root: str, source_table: str = DEFAULT_TABLE) -> DataFrame:
     """Per-column non-null and distinct counts, source against loaded target."""
-    ws, result = run_migration(spark, root, source_table)
+    ws, result = _run_migration(spark, root, source_table)
     _, _, source = _inputs(spark, root)
     src = source.read(result.mapping["source_database"], result.mapping["source_table"])
     return rec.column_checksums(src, ws.targets.table(result.target))
