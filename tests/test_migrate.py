@@ -127,3 +127,17 @@ def test_every_mapped_table_gets_an_outcome(spark):
     out = migrate_all_mapped(spark, _config(spark), _catalog(spark), source, f"{work}/stage", targets, log, parallelism=2)
     got = {r["source_table"]: (r["status"], r["failed_step"], r["rows_loaded"]) for r in out.collect()}
     assert got == {"ORDERS": ("OK", None, 4), "orders": ("OK", None, 4), "GHOST": ("FAILED", "describe", None)}
+
+
+def test_roundtrip_diff_counts_copies_both_ways(spark):
+    from wareshift.operators.reconcile import roundtrip_diff
+
+    source = spark.createDataFrame(
+        [(1, "a", None), (1, "a", None), (2, "b", [1]), (3, None, [])], "id long, s string, a array<int>"
+    )
+    back = spark.createDataFrame(
+        [(1, "a", None), (2, "b", [1]), (2, "b", [1]), (3, "", [])], "x long, y string, z array<int>"
+    )
+    got = sorted(tuple(r) for r in roundtrip_diff(source, back, "id").collect())
+    assert got == [("file_only", 2, 1), ("file_only", 3, 1), ("source_only", 1, 1), ("source_only", 3, 1)]
+    assert roundtrip_diff(source, source, "id").count() == 0

@@ -49,12 +49,20 @@ def roundtrip_diff(source: DataFrame, back: DataFrame, key: str) -> DataFrame:
 
     ``side`` is ``source_only`` when the source holds more copies, else
     ``file_only``; ``copies`` is the difference. Empty for a lossless round
-    trip. ``back`` is bound to ``source``'s column names by position.
+    trip. ``back`` is bound to ``source``'s column names by position. Both
+    sides go through one aggregation on all columns (NULLs equal, arrays,
+    structs and binary by content), so repeated rows collapse before the
+    single shuffle.
     """
     back = back.toDF(*source.columns)
     cols = [F.col(f"`{c}`") for c in source.columns]
-    src_only = source.exceptAll(back).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    file_only = back.exceptAll(source).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    return src_only.select(F.lit("source_only").alias("side"), F.col(key), "copies").unionByName(
-        file_only.select(F.lit("file_only").alias("side"), F.col(key), "copies")
+    tagged = source.select(*cols, F.lit(1).alias("_s"), F.lit(0).alias("_f")).unionByName(
+        back.select(*cols, F.lit(0).alias("_s"), F.lit(1).alias("_f"))
+    )
+    counts = tagged.groupBy(*cols).agg(F.sum("_s").alias("_ns"), F.sum("_f").alias("_nf"))
+    differ = counts.filter(F.col("_ns") != F.col("_nf"))
+    return differ.select(
+        F.when(F.col("_ns") > F.col("_nf"), F.lit("source_only")).otherwise(F.lit("file_only")).alias("side"),
+        F.col(f"`{key}`"),
+        F.abs(F.col("_ns") - F.col("_nf")).cast("long").alias("copies"),
     )
