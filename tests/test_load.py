@@ -175,3 +175,40 @@ def test_files_are_cut_into_records(spark):
         ("AUTH_export-1.csv", 4, "3,x"),
         ("AUTH_export-2.CSV", 1, '"4","q""uote"'),
     ]
+
+
+def test_exported_files_load_back_through_the_strict_parser(spark):
+    from wareshift.operators import export as ex
+    from wareshift.plans.load import load_staged_table
+
+    rows = [
+        (1, "AB", decimal.Decimal("12.50"), dt.datetime(2024, 1, 2, 3, 4, 5, 6), dt.date(2024, 2, 29), 'say "hi", ok'),
+        (2, None, None, None, None, None),
+        (3, "A,B", decimal.Decimal("-0.01"), dt.datetime(1999, 12, 31, 23, 59, 59), dt.date(1, 1, 1), "two\nlines\r\n"),
+    ]
+    spec = TableSpec(
+        "PAY",
+        "T",
+        (
+            ColumnSpec(1, "ID", "I8", "BIGINT", "bigint", 8, None),
+            ColumnSpec(2, "CODE", "CF", "CHAR(3)", "char(3)", 3, None),
+            ColumnSpec(3, "AMT", "D", "DECIMAL(10,2)", "decimal(10,2)", 8, None),
+            ColumnSpec(4, "TS", "TS", "TIMESTAMP(6)", "timestamp_ntz", 26, None),
+            ColumnSpec(5, "DAY", "DA", "INTDATE", "date", 4, None),
+            ColumnSpec(6, "NOTE", "CV", "VARCHAR(50)", "varchar(50)", 50, None),
+        ),
+    )
+    df = spark.createDataFrame(rows, spec.struct())
+    stage = os.path.join(tempfile.mkdtemp(prefix="wareshift-stage-"), "T_export")
+    ex.export_csv(df.coalesce(1), stage)
+    records = read_stage_records(spark, stage, glob="part-*")
+    targets = TargetCatalog(spark, location=tempfile.mkdtemp(prefix="wareshift-t-"), prefix=f"t{uuid.uuid4().hex[:6]}_")
+    target = targets.name("ANALYTICS", "pay", "T")
+    result = load_staged_table(spark, records, "T", spec, targets, target, pick_by_name=False)
+    assert result.loaded == 3
+    back = targets.table(target)
+    got = {r["ID"]: tuple(r) for r in back.collect()}
+    assert got[3][1] == "A,B" and got[3][5] == "two\nlines\r\n"
+    assert got[2] == (2, None, None, None, None, None)
+    assert got[1][2] == decimal.Decimal("12.50") and got[1][3] == dt.datetime(2024, 1, 2, 3, 4, 5, 6)
+    assert got[1][1] == "AB "  # CHAR(3) pads, as the target type declares

@@ -8,8 +8,8 @@ from wareshift.jobs.migration import workspace
 from wareshift.operators import load as ld
 from wareshift.operators import stage as stg
 from wareshift.operators.config import config_scan, resolve_mapping
-from wareshift.operators.runlog import OK
 from wareshift.operators.schema import resolve_table
+from wareshift.plans.load import load_staged_table
 from wareshift.session import new_work_dir, read_table
 from wareshift.sources.stage import distinct_records, table_objects
 
@@ -77,23 +77,22 @@ def _mapped_spec(spark: SparkSession, root: str, table: str):
 
 
 def load_stage_with_rejects(spark: SparkSession, root: str, table: str = DEFAULT_STAGED_TABLE) -> DataFrame:
-    """Load a table's staged objects into its target, quarantining bad records; returns the target.
-
-    Records are parsed once and checkpointed (to the session's checkpoint
-    folder), so the target load and the quarantine write read the same
-    parsed rows and a lost executor does not re-parse the stage.
-    """
+    """Load a table's staged objects into its target, quarantining bad records; returns the target."""
     mapping, spec = _mapped_spec(spark, root, table)
     ws = workspace(spark, "load-rejects")
-    records = distinct_records(table_objects(_records(spark, root), table))
-    parsed = ld.parse_records(records, spec).checkpoint(eager=True)
     target = ws.targets.name(mapping["target_database"], mapping["target_schema"], mapping["target_table"])
-    db, src_table = mapping["source_database"], mapping["source_table"]
-    loaded = ws.targets.load(target, spec, ld.good_rows(parsed, spec))
-    rejected = ld.rejects(parsed)
-    rejected.write.mode("append").parquet(f"{ws.root}/quarantine/{src_table}")
-    ws.log.write(db, src_table, "load", OK, row_count=loaded)
-    return ws.targets.table(target)
+    result = load_staged_table(
+        spark,
+        _records(spark, root),
+        mapping["source_table"],
+        spec,
+        ws.targets,
+        target,
+        quarantine_path=f"{ws.root}/quarantine/{mapping['source_table']}",
+        log=ws.log,
+        source_database=mapping["source_database"],
+    )
+    return ws.targets.table(result.target)
 
 
 def load_csv(spark: SparkSession, root: str, table: str = DEFAULT_DIMENSION) -> DataFrame:
@@ -102,10 +101,17 @@ def load_csv(spark: SparkSession, root: str, table: str = DEFAULT_DIMENSION) ->
     ws = workspace(spark, "load")
     target = ws.targets.name(mapping["target_database"], mapping["target_schema"], mapping["target_table"])
     ws.targets.replace_empty(target, spec)
-    records = distinct_records(table_objects(_records(spark, root), table))
-    loaded = ws.targets.load(target, spec, ld.all_or_nothing(ld.parse_records(records, spec), spec))
-    ws.log.write(mapping["source_database"], mapping["source_table"], "load", OK, row_count=loaded)
-    return ws.targets.table(target)
+    result = load_staged_table(
+        spark,
+        _records(spark, root),
+        mapping["source_table"],
+        spec,
+        ws.targets,
+        target,
+        log=ws.log,
+        source_database=mapping["source_database"],
+    )
+    return ws.targets.table(result.target)
 
 
 # --- DuckDB statements of what the jobs above return --------------------------
