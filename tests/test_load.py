@@ -9,6 +9,8 @@ import tempfile
 import uuid
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from wareshift.operators import load as ld
 from wareshift.operators.schema import ColumnSpec, TableSpec
@@ -212,3 +214,73 @@ def test_exported_files_load_back_through_the_strict_parser(spark):
     assert got[2] == (2, None, None, None, None, None)
     assert got[1][2] == decimal.Decimal("12.50") and got[1][3] == dt.datetime(2024, 1, 2, 3, 4, 5, 6)
     assert got[1][1] == "AB "  # CHAR(3) pads, as the target type declares
+
+
+def test_stage_folder_keeps_objects_and_order(spark):
+    from wareshift.plans.stage import stage_folder
+
+    shared = tempfile.mkdtemp(prefix="wareshift-shared-")
+    os.makedirs(os.path.join(shared, "old"))
+    # Export files made up for the test, with a decoy whose name contains the table's.
+    files = {
+        "AUTH_export-1.csv": '"1","a\nb"\r\n"2","c"\r\n',
+        "old/AUTH_export-1.csv": '"1","x"\n',
+        "DISAUTH_export-1.csv": '"9","no"\n',
+        "AUTH_export-2.txt": '"8","no"\n',
+    }
+    for name, text in files.items():
+        with open(os.path.join(shared, name), "w", newline="") as fh:
+            fh.write(text)
+    stage = os.path.join(tempfile.mkdtemp(prefix="wareshift-stage-"), "AUTH_export")
+    staged = sorted(tuple(r) for r in stage_folder(spark, shared, stage, "AUTH").collect())
+    assert staged == [
+        ("AUTH_export-1.csv", 1, '"1","a\nb"\r'),
+        ("AUTH_export-1.csv", 2, '"2","c"\r'),
+        ("old/AUTH_export-1.csv", 1, '"1","x"'),
+    ]
+    # A rerun replaces the prefix instead of adding to it.
+    os.remove(os.path.join(shared, "old", "AUTH_export-1.csv"))
+    again = sorted(tuple(r) for r in stage_folder(spark, shared, stage, "AUTH").collect())
+    assert again == staged[:2]
+
+
+FIELD = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list('ab ,"\n\r\\N1')), max_size=8))
+
+
+def _render(fields, quote_mask):
+    out = []
+    for value, quoted in zip(fields, quote_mask):
+        if value is None:
+            out.append("\\N")
+        elif quoted or value == "" or any(ch in value for ch in ',"\n\r') or value == "\\N":
+            out.append('"' + value.replace('"', '""') + '"')
+        else:
+            out.append(value)
+    return ",".join(out)
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.lists(FIELD, min_size=1, max_size=4), st.lists(st.booleans(), min_size=4, max_size=4), st.integers(0, 3)), min_size=1, max_size=25)
+)
+def test_generated_records_split_like_brute_force(spark, cases):
+    spec = TableSpec("D", "G", tuple(ColumnSpec(i + 1, f"C{i}", "CV", "VARCHAR(8)", "varchar(8)", 8, None) for i in range(3)))
+    rows = []
+    for i, (fields, mask, damage) in enumerate(cases):
+        text = _render(fields, mask)
+        # Deliberately corrupted variants made up for the test.
+        if damage == 1:
+            text = text + '"'
+        elif damage == 2:
+            text = '"' + text
+        rows.append(("o/G_export.csv", i + 1, text))
+    df = spark.createDataFrame(rows, "object_key string, record_no long, record string")
+    got = {r["record_no"]: (r["reason"], tuple(r)[4:]) for r in ld.parse_records(df, spec).collect()}
+    for _, no, text in rows:
+        fields = brute_force_fields(text)
+        if fields is None or len(fields) != 3:
+            assert got[no][0] == "malformed", text
+        elif any(f is not None and len(f) > 8 for f in fields):
+            assert got[no][0] == "too_long", text
+        else:
+            assert got[no] == (None, tuple(fields)), text

@@ -43,6 +43,23 @@ class FolderSource:
             raise
 
 
+class CatalogSource:
+    """Tables of a Spark catalog, read as ``<database>.<table>`` (optionally inside ``catalog``)."""
+
+    stable = True
+
+    def __init__(self, spark: SparkSession, catalog: str | None = None):
+        self.spark = spark
+        self.catalog = catalog
+
+    def read(self, database: str, table: str, split_on: str | None = None, max_sessions: int = DEFAULT_MAX_SESSIONS) -> DataFrame:
+        parts = ([self.catalog] if self.catalog else []) + [database.strip(), table.strip()]
+        name = ".".join("`" + p.replace("`", "``") + "`" for p in parts)
+        if not self.spark.catalog.tableExists(name):
+            raise SourceTableNotFound(f"source has no table {database}.{table}")
+        return self.spark.table(name)
+
+
 class JdbcSource:
     """A database reached over JDBC; connection options come from the caller and are never logged.
 
