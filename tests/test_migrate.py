@@ -141,3 +141,28 @@ def test_roundtrip_diff_counts_copies_both_ways(spark):
     got = sorted(tuple(r) for r in roundtrip_diff(source, back, "id").collect())
     assert got == [("file_only", 2, 1), ("file_only", 3, 1), ("source_only", 1, 1), ("source_only", 3, 1)]
     assert roundtrip_diff(source, source, "id").count() == 0
+
+
+def test_resume_reuses_a_finished_export_and_matches_a_full_run(spark):
+    from wareshift.operators.runlog import resume_after_stop
+    from wareshift.plans.migrate import read_manifest, resume_stopped
+
+    source, df = _source(spark, ROWS)
+    work, targets, log = _env(spark)
+    config = _config(spark).filter("source_table = 'ORDERS'")
+    # Simulate a run stopped after its export: keep only its describe and export log rows, drop the target.
+    first = RunLog(spark, log.path, run_id=1)
+    stopped = migrate_table(spark, config, _catalog(spark), source, "ORDERS", f"{work}/stage", targets, first)
+    spark.sql(f"DROP TABLE {stopped.target.sql}")
+    first_rows = [r for r in first.read().collect() if r["step"] in ("describe", "export")]
+    stopped_log = spark.createDataFrame(first_rows, first.read().schema)
+    todo = resume_after_stop(stopped_log, config)
+    assert [(r["source_table"], r["resume_step"]) for r in todo.collect()] == [("ORDERS", "stage")]
+    assert read_manifest(spark, f"{work}/stage", "ORDERS").rows == 4
+
+    again = RunLog(spark, f"{work}/log2", run_id=2)
+    out = resume_stopped(spark, config, _catalog(spark), source, f"{work}/stage", targets, again, todo)
+    assert [(r["source_table"], r["status"], r["rows_loaded"]) for r in out.collect()] == [("ORDERS", "OK", 4)]
+    assert sorted(r["step"] for r in again.read().collect()) == ["create", "describe", "load", "stage"]
+    back = targets.table(stopped.target).toDF(*df.columns)
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0

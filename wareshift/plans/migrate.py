@@ -68,6 +68,46 @@ def stage_prefix(stage_root: str, source_table: str) -> str:
     return f"{stage_root.rstrip('/')}/{source_table}_export"
 
 
+MANIFEST_FOLDER = "_manifests"
+MANIFEST_SCHEMA = (
+    "rows bigint, null_marker string, max_record_bytes bigint, records_per_file bigint, cap bigint, "
+    "ordinary_record_bytes bigint, ordinary_records_per_file bigint, has_nul boolean"
+)
+
+
+def manifest_path(stage_root: str, source_table: str) -> str:
+    """Where the plan of a table's finished export is kept (outside the table's prefix)."""
+    return f"{stage_root.rstrip('/')}/{MANIFEST_FOLDER}/{source_table}_export"
+
+
+def write_manifest(spark: SparkSession, stage_root: str, source_table: str, plan: ExportPlan) -> None:
+    """Record a finished export's plan, so a later run can load the stage without exporting again."""
+    row = (
+        plan.rows,
+        plan.null_marker,
+        plan.max_record_bytes,
+        plan.records_per_file,
+        plan.cap,
+        plan.ordinary_record_bytes,
+        plan.ordinary_records_per_file,
+        plan.has_nul,
+    )
+    spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").json(
+        manifest_path(stage_root, source_table)
+    )
+
+
+def read_manifest(spark: SparkSession, stage_root: str, source_table: str) -> ExportPlan | None:
+    """The plan of the table's last finished export, or None when there is none."""
+    try:
+        rows = spark.read.schema(MANIFEST_SCHEMA).json(manifest_path(stage_root, source_table)).take(1)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+    return ExportPlan(**rows[0].asDict()) if rows else None
+
+
 def _land_if_unstable(spark: SparkSession, df: DataFrame, source) -> DataFrame:
     """Write an unstable source once to the work folder, so sizing and export scan the same rows."""
     if getattr(source, "stable", True):
@@ -136,12 +176,19 @@ def migrate_table(
     overrides: dict[str, str] | None = None,
     null_marker: str | None = None,
     cap: int = DEFAULT_FILE_CAP,
+    resume_from: str = "describe",
 ) -> MigrationResult:
     """Full refresh of the target mapped to ``source_table``; see the module docstring for the steps.
 
     The table's log rows are appended in one write when the run ends, with
     or without a failure; a run cut off before that leaves no rows, so a
     resume starts the table over, which a full refresh makes safe.
+
+    ``resume_from`` (a step name) restarts a stopped run: with ``stage``,
+    ``create`` or ``load`` the export of the earlier run is reused when its
+    manifest says it finished, and the run goes on from there; otherwise the
+    table is exported again. Describe always runs, as it is cheap and the
+    later steps need its column list.
     """
     db, table = "", source_table
     rows: list[tuple] = []
@@ -164,12 +211,17 @@ def migrate_table(
     ok("describe")
 
     path = stage_prefix(stage_root, table)
-    try:
-        bound = apply_schema(_land_if_unstable(spark, src, source), spec)
-        plan = export_sized_files(bound, path, cap, null_marker)
-    except Exception as exc:
-        raise fail("export", exc) from exc
-    ok("export", plan.rows)
+    reuse = read_manifest(spark, stage_root, table) if resume_from in ("stage", "create", "load") else None
+    if reuse is not None:
+        plan = reuse
+    else:
+        try:
+            bound = apply_schema(_land_if_unstable(spark, src, source), spec)
+            plan = export_sized_files(bound, path, cap, null_marker)
+            write_manifest(spark, stage_root, table, plan)
+        except Exception as exc:
+            raise fail("export", exc) from exc
+        ok("export", plan.rows)
 
     try:
         files, _ = _stage_files(spark, path)
@@ -195,6 +247,48 @@ def migrate_table(
     return MigrationResult(mapping, spec, target, path, plan, loaded, files)
 
 
+def resume_stopped(
+    spark: SparkSession,
+    config: DataFrame,
+    catalog: DataFrame,
+    source,
+    stage_root: str,
+    targets: TargetCatalog,
+    log: RunLog,
+    to_resume: DataFrame,
+    overrides: Callable[[str], dict[str, str] | None] | None = None,
+) -> DataFrame:
+    """Rerun every table of ``to_resume`` (the output of ``resume_after_stop``) from its step.
+
+    A table key (trimmed, upper-cased names) covers every mapping spelling of
+    the table; each is rerun. One outcome row per rerun, as in
+    ``migrate_all_mapped``. The work list is small metadata (mapped tables).
+    """
+    keyed = config.select(
+        "source_table", F.upper(F.trim("source_database")).alias("_db"), F.upper(F.trim("source_table")).alias("_tbl")
+    ).distinct()
+    work = (
+        keyed.join(to_resume, (F.col("_db") == F.col("source_database")) & (F.col("_tbl") == to_resume["source_table"]))
+        .select(keyed["source_table"].alias("name"), "resume_step")
+        .distinct()
+        .orderBy("name")
+        .collect()
+    )
+    outcomes = []
+    for row in work:
+        try:
+            res = migrate_table(
+                spark, config, catalog, source, row["name"], stage_root, targets, log,
+                overrides=overrides(row["name"]) if overrides else None, resume_from=row["resume_step"],
+            )
+            m = res.mapping
+            target = f"{m['target_database']}.{m['target_schema']}.{m['target_table']}"
+            outcomes.append((row["name"], m["source_database"], target, OK, None, res.rows_loaded, None))
+        except StepFailed as exc:
+            outcomes.append((row["name"], exc.source_database, None, FAILED, exc.step, None, str(exc.cause)[:4000]))
+    return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
+
+
 OUTCOME_SCHEMA = (
     "source_table string, source_database string, target_name string, status string, "
     "failed_step string, rows_loaded bigint, message string"
