@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wareshift.operators.config import resolve_mapping
+from wareshift.operators.config import mapping_resolution, resolve_mapping
 from wareshift.operators.export import DEFAULT_FILE_CAP, ExportPlan, export_sized_files, read_export
 from wareshift.operators.runlog import FAILED, OK, RunLog
 from wareshift.operators.schema import TableSpec, apply_schema, resolve_table
@@ -313,7 +313,14 @@ def migrate_all_mapped(
     side); one table failing does not stop the others. The work list is the
     distinct mapped source names, which is small metadata.
     """
-    names = [r["source_table"] for r in config.select("source_table").distinct().orderBy("source_table").collect()]
+    # Resolve every name's mapping in one job; names whose targets coincide
+    # run one after another in the same worker, so two loads never swap
+    # into one target at the same time.
+    resolved = mapping_resolution(config).orderBy("source_table").collect()
+    groups: dict[tuple, list[str]] = {}
+    for r in resolved:
+        key = tuple((r[c] or "").strip().upper() for c in ("target_database", "target_schema", "target_table"))
+        groups.setdefault(key, []).append(r["source_table"])
 
     def run(name: str) -> tuple:
         try:
@@ -327,9 +334,12 @@ def migrate_all_mapped(
         except StepFailed as exc:
             return (name, exc.source_database, None, FAILED, exc.step, None, str(exc.cause)[:4000])
 
+    def run_group(names: list[str]) -> list[tuple]:
+        return [run(n) for n in names]
+
     if parallelism > 1:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            outcomes = list(pool.map(run, names))
+            outcomes = [o for batch in pool.map(run_group, groups.values()) for o in batch]
     else:
-        outcomes = [run(n) for n in names]
+        outcomes = [o for names in groups.values() for o in run_group(names)]
     return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
