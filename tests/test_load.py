@@ -284,3 +284,59 @@ def test_generated_records_split_like_brute_force(spark, cases):
             assert got[no][0] == "too_long", text
         else:
             assert got[no] == (None, tuple(fields)), text
+
+
+def _brute_force_card_auth(fields):
+    """Reason for one CARD_AUTH record's fields (auth_id, card_token, auth_ts, amount, merchant_cat, status, channel, note, auth_date)."""
+    if fields is None or len(fields) != 9:
+        return "malformed", None
+    ident, token, ts, amount, cat, status, channel, note, day = fields
+    try:
+        if ident is not None:
+            assert ident.lstrip("+-").isdigit() and ident[:1] in "+-0123456789"
+            value = int(ident)
+            assert -(2**63) <= value < 2**63
+        if ts is not None:
+            assert len(ts) == 19 or (21 <= len(ts) <= 26 and ts[19] == "." and ts[20:].isdigit())
+            dt.datetime.strptime(ts[:19], "%Y-%m-%d %H:%M:%S")
+        if amount is not None:
+            sign = amount[:1] in "+-"
+            whole, _, frac = amount[sign:].partition(".")
+            assert whole.isdigit() and len(whole.lstrip("0")) <= 10
+            assert ("." not in amount) or (frac.isdigit() and len(frac) <= 2)
+        if day is not None:
+            assert len(day) == 10 and day[4] == "-" and day[7] == "-"
+            dt.datetime.strptime(day, "%Y-%m-%d")
+    except (AssertionError, ValueError):
+        return "malformed", None
+    limits = [None, 24, None, None, 4, 1, 16, 200, None]
+    if any(lim is not None and f is not None and len(f) > lim for f, lim in zip(fields, limits)):
+        return "too_long", None
+    return None, fields
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_card_auth_stage_matches_brute_force(spark, data_dir, folder):
+    from wareshift.jobs import stage as sj
+
+    path = os.path.join(data_dir, folder, "staged_records.parquet")
+    listing = spark.read.parquet(path).select("object_key", "record_no", "record").collect()
+    seen, expected_rejects, expected_good = set(), {}, []
+    for key, no, rec in listing:
+        name = key.rsplit("/", 1)[-1]
+        if not (name.startswith("CARD_AUTH_export") and name.lower().endswith(".csv")) or (key, no) in seen:
+            continue
+        seen.add((key, no))
+        reason, fields = _brute_force_card_auth(brute_force_fields(rec))
+        if reason:
+            expected_rejects[(key, no)] = reason
+        else:
+            expected_good.append(fields)
+    root = os.path.join(data_dir, folder)
+    got_rejects = {(r["object_key"], r["record_no"]): r["reason"] for r in sj.load_rejects(spark, root).collect()}
+    assert got_rejects == expected_rejects
+    loaded = sj.load_stage_with_rejects(spark, root).collect()
+    assert len(loaded) == len(expected_good)
+    got_text = sorted((str(r["auth_id"]), r["card_token"], r["note"]) for r in loaded)
+    want_text = sorted((str(int(f[0])) if f[0] is not None else "None", f[1], f[7]) for f in expected_good)
+    assert got_text == want_text

@@ -20,7 +20,7 @@ from wareshift.operators.config import config_scan
 from wareshift.operators.runlog import RunLog
 from wareshift.plans import migrate as plan
 from wareshift.plans.targets import TargetCatalog
-from wareshift.session import new_work_dir, read_table
+from wareshift.session import lower_names, new_work_dir, read_table
 from wareshift.sources.stage import read_stage_records
 from wareshift.sources.tables import FolderSource, extract_table as extract
 
@@ -70,9 +70,9 @@ def _run_migration(spark: SparkSession, root: str, source_table: str = DEFAULT_T
 
 
 def migrate_table(spark: SparkSession, root: str, source_table: str = DEFAULT_TABLE) -> DataFrame:
-    """Full refresh of the table's mapped target; returns the loaded target."""
+    """Full refresh of the table's mapped target; returns the loaded target (lower-case column names)."""
     ws, result = _run_migration(spark, root, source_table)
-    return ws.targets.table(result.target)
+    return lower_names(ws.targets.table(result.target))
 
 
 def migrate_all_mapped(spark: SparkSession, root: str, parallelism: int = 2) -> DataFrame:
@@ -151,11 +151,13 @@ def null_marker_collisions(spark: SparkSession, root: str, table: str = "ledger_
 
 
 def export_table(spark: SparkSession, root: str, source_table: str = DEFAULT_TABLE) -> DataFrame:
-    """Export-only run of a mapped table; returns its files read back with the catalog schema."""
+    """Export-only run of a mapped table; returns its files read back with the catalog schema (lower-case names)."""
     config, catalog, source = _inputs(spark, root)
     export_root = new_work_dir(spark, "export")
     result = plan.export_table(spark, config, catalog, source, source_table, export_root)
-    return ex.read_export(spark, result.path, result.spec.struct(), result.plan.null_marker, exact=result.plan.has_nul)
+    return lower_names(
+        ex.read_export(spark, result.path, result.spec.struct(), result.plan.null_marker, exact=result.plan.has_nul)
+    )
 
 
 def csv_roundtrip_check(spark: SparkSession, root: str, source_table: str = DEFAULT_TABLE, key: str = "entry_id") -> DataFrame:
@@ -232,8 +234,8 @@ FROM ledger_entries
 """
 
 APPLY_SCHEMA_SQL = LEDGER_CATALOG_NAMES_SQL
-EXPORT_TABLE_SQL = LEDGER_CATALOG_NAMES_SQL
-MIGRATE_TABLE_SQL = LEDGER_CATALOG_NAMES_SQL
+EXPORT_TABLE_SQL = "SELECT * FROM ledger_entries"
+MIGRATE_TABLE_SQL = "SELECT * FROM ledger_entries"
 
 EXTRACT_TABLE_SQL = "SELECT * FROM ledger_entries"
 

@@ -10,7 +10,7 @@ from wareshift.operators import stage as stg
 from wareshift.operators.config import config_scan, resolve_mapping
 from wareshift.operators.schema import resolve_table
 from wareshift.plans.load import load_staged_table
-from wareshift.session import new_work_dir, read_table
+from wareshift.session import lower_names, new_work_dir, read_table
 from wareshift.sources.stage import distinct_records, table_objects
 
 DEFAULT_STAGED_TABLE = "CARD_AUTH"
@@ -77,7 +77,7 @@ def _mapped_spec(spark: SparkSession, root: str, table: str):
 
 
 def load_stage_with_rejects(spark: SparkSession, root: str, table: str = DEFAULT_STAGED_TABLE) -> DataFrame:
-    """Load a table's staged objects into its target, quarantining bad records; returns the target."""
+    """Load a table's staged objects into its target, quarantining bad records; returns the target (lower-case names)."""
     mapping, spec = _mapped_spec(spark, root, table)
     ws = workspace(spark, "load-rejects")
     target = ws.targets.name(mapping["target_database"], mapping["target_schema"], mapping["target_table"])
@@ -92,7 +92,7 @@ def load_stage_with_rejects(spark: SparkSession, root: str, table: str = DEFAULT
         log=ws.log,
         source_database=mapping["source_database"],
     )
-    return ws.targets.table(result.target)
+    return lower_names(ws.targets.table(result.target))
 
 
 def load_csv(spark: SparkSession, root: str, table: str = DEFAULT_DIMENSION) -> DataFrame:

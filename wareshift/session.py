@@ -48,3 +48,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and written to the session's checkpoint folder, its lineage cut."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def lower_names(df: DataFrame) -> DataFrame:
+    """``df`` with lower-case column names (Spark resolves names without regard to case)."""
+    return df.toDF(*[c.lower() for c in df.columns])
