@@ -168,3 +168,22 @@ def test_rare_wide_rows_do_not_shrink_every_file(spark):
     assert len(report) < 4000 // plan.records_per_file
     back = ex.read_export(spark, path, df.schema, plan.null_marker)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_interval_zoned_and_small_types_round_trip(spark):
+    df = spark.sql(
+        """
+        SELECT * FROM VALUES
+          (1, INTERVAL '3-7' YEAR TO MONTH, INTERVAL '4 05:06:07.123456' DAY TO SECOND, TIMESTAMP '2024-03-10 02:30:00.5',
+           true, CAST(1.5 AS FLOAT), CAST(-32768 AS SMALLINT), map('k', 1)),
+          (2, NULL, INTERVAL '-1 00:00:00' DAY TO SECOND, NULL, false, CAST('NaN' AS FLOAT), NULL, NULL)
+        AS t(id, ym, ds, ts, flag, f, s, m)
+        """
+    )
+    path = _scratch("intervals")
+    plan = ex.export_sized_files(df, path)
+    back = ex.read_export(spark, path, df.schema, plan.null_marker, exact=plan.has_nul)
+    cols = [c for c in df.columns if c != "m"]
+    assert back.select(cols).exceptAll(df.select(cols)).count() == 0
+    assert df.select(cols).exceptAll(back.select(cols)).count() == 0
+    assert sorted(str(r["m"]) for r in back.select("m").collect()) == sorted(str(r["m"]) for r in df.select("m").collect())
