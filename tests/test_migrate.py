@@ -8,6 +8,7 @@ import tempfile
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from wareshift.operators.config import MappingNotFound, config_scan
 from wareshift.operators.runlog import RunLog
@@ -166,3 +167,20 @@ def test_resume_reuses_a_finished_export_and_matches_a_full_run(spark):
     assert sorted(r["step"] for r in again.read().collect()) == ["create", "describe", "load", "stage"]
     back = targets.table(stopped.target).toDF(*df.columns)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_migration_from_a_catalog_table(spark):
+    from wareshift.sources.tables import CatalogSource, SourceTableNotFound
+
+    db = f"src_{uuid.uuid4().hex[:6]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tempfile.mkdtemp(prefix='wareshift-srcdb-')}'")
+    df = spark.createDataFrame(ROWS, "order_id long, code string, note string, placed date, tags array<string>")
+    df.write.saveAsTable(f"{db}.orders")
+    work, targets, log = _env(spark)
+    config = config_scan(spark.createDataFrame([("ORDERS", db, "ORDERS", "ANALYTICS", "sales")], MAP_DDL))
+    catalog = _catalog(spark).withColumn("database_name", F.lit(db))
+    result = migrate_table(spark, config, catalog, CatalogSource(spark), "ORDERS", f"{work}/stage", targets, log)
+    back = targets.table(result.target).toDF(*df.columns)
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+    with pytest.raises(SourceTableNotFound):
+        CatalogSource(spark).read(db, "missing")

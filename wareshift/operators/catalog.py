@@ -39,27 +39,12 @@ CATALOG_COLUMNS = [
 
 INDEX_COLUMNS = ["database_name", "table_name", "column_name", "index_type", "index_number", "column_position"]
 
-DESCRIPTOR_COLUMNS = [
-    "database_name",
-    "table_name",
-    "ordinal",
-    "column_name",
-    "data_type",
-    "column_length",
-    "column_format",
-]
-
-
 def text_field(c: Column | str) -> Column:
     """A value as trimmed text, NULL as ''."""
     c = F.col(c) if isinstance(c, str) else c
     return F.coalesce(F.trim(c.cast("string")), F.lit(""))
 
 
-def table_key_cols(db: str = "database_name", tbl: str = "table_name") -> list[Column]:
-    return [name_key(db).alias("_db_key"), name_key(tbl).alias("_tbl_key")]
-
-
 def catalog_filter(columns: DataFrame, database: str, table: str) -> DataFrame:
     """Catalog rows of one table, names matched ignoring case and trailing blanks."""
     return columns.filter(
