@@ -28,69 +28,69 @@ def _indices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def config_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Every mapping row, first five fields named by position."""
+    """Every mapping row with its first five fields named by position (later columns dropped, values unchanged)."""
     return _config(spark, root)
 
 
 def config_lookup(spark: SparkSession, root: str, source_table: str = DEFAULT_TABLE) -> DataFrame:
-    """Mapping rows of one source table by exact name."""
+    """Mapping rows whose source table equals ``source_table`` exactly; case and blanks count, as in a run."""
     return cfg.config_lookup(_config(spark, root), source_table)
 
 
 def config_first_match(spark: SparkSession, root: str, source_table: str = DEFAULT_TABLE) -> DataFrame:
-    """The one mapping a run of ``source_table`` uses; fails when there is none."""
+    """The one mapping a run of ``source_table`` uses (first in order of the five fields); fails when there is none."""
     return cfg.config_first_match(_config(spark, root), source_table)
 
 
 def derive_names(spark: SparkSession, root: str, stage_root: str = DEFAULT_STAGE_ROOT) -> DataFrame:
-    """Export name, stage prefix, log table and target name of every mapping."""
+    """Export file name, stage prefix, log table and three-part target name of every mapping, as a run derives them."""
     return cfg.derive_names(_config(spark, root), stage_root)
 
 
 def mapping_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    """Source tables the mapping resolves more than once."""
+    """Source tables the mapping names more than once, with their distinct targets: these make a run's target a matter of order."""
     return cfg.mapping_duplicates(_config(spark, root))
 
 
 def mapping_missing_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Mappings whose source table the catalog lacks."""
+    """Mappings whose source table the catalog lacks; a run of them would create a target with no columns."""
     return cfg.mapping_missing_catalog(_config(spark, root), _columns(spark, root))
 
 
 def unmapped_catalog_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Catalog tables no mapping names."""
+    """Catalog tables and views that no mapping names, which a migration wave would leave behind."""
     return cfg.unmapped_catalog_tables(_columns(spark, root), _config(spark, root))
 
 
 def target_name_collisions(spark: SparkSession, root: str) -> DataFrame:
-    """Target names that receive two or more sources."""
+    """Target names that two or more different sources map to, where one load would overwrite another."""
     return cfg.target_name_collisions(_config(spark, root))
 
 
 def catalog_filter(
     spark: SparkSession, root: str, database: str = DEFAULT_FILTER_DATABASE, table: str = DEFAULT_FILTER_TABLE
 ) -> DataFrame:
-    """Catalog rows of one table, names matched ignoring case and trailing blanks."""
+    """Catalog rows of one table, database and table names matched ignoring case and trailing blanks."""
     return cat.catalog_filter(_columns(spark, root), database, table)
 
 
 def column_ordinal(spark: SparkSession, root: str) -> DataFrame:
-    """Gap-free column positions of every catalog table."""
+    """Each column's position from 1 in its table, gaps from dropped columns closed: the order rows bind by."""
     return cat.column_ordinal(_columns(spark, root))
 
 
 def decode_column_type(spark: SparkSession, root: str) -> DataFrame:
-    """Source type text of every catalog column."""
+    """The source's type text of every catalog column, decoded from its type code and parameters."""
     return cat.decode_column_type(_columns(spark, root))
 
 
 def decode_index_type(spark: SparkSession, root: str) -> DataFrame:
-    """Every index row with its kind's label."""
+    """Every index row labelled with the name of its index kind."""
     return cat.decode_index_type(_indices(spark, root))
 
 
 def decode_charset(spark: SparkSession, root: str) -> DataFrame:
-    """Character-set clause of every catalog column."""
+    """The character-set clause of every catalog column ('' for non-character columns)."""
     return cat.decode_charset(_columns(spark, root))
 
 
@@ -100,69 +100,69 @@ def normalize_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_index_join(spark: SparkSession, root: str) -> DataFrame:
-    """Catalog columns with the index rows naming them."""
+    """Catalog columns with the index rows naming them; a column in several indexes appears once per index."""
     return cat.catalog_index_join(_columns(spark, root), _indices(spark, root))
 
 
 def index_fanout(spark: SparkSession, root: str) -> DataFrame:
-    """Columns sitting in two or more indexes."""
+    """Columns sitting in two or more indexes, which an index-joined column listing would repeat."""
     return cat.index_fanout(_columns(spark, root), _indices(spark, root))
 
 
 def describe_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Seven-string descriptors of every catalog column."""
+    """Seven-string descriptors of every catalog column, the view of a table that export and target schemas are built from."""
     return cat.describe_columns(_columns(spark, root))
 
 
 def describe_table(
     spark: SparkSession, root: str, database: str = DEFAULT_FILTER_DATABASE, table: str = DEFAULT_FILTER_TABLE
 ) -> DataFrame:
-    """Seven-string descriptors of one table."""
+    """Seven-string descriptors of one table, as a migration of it uses them."""
     return cat.describe_table(_columns(spark, root), database, table)
 
 
 def primary_index_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Primary index columns of every table, in order."""
+    """Each table's primary index columns in order: its natural split and distribution key for parallel reads."""
     return cat.primary_index_columns(_indices(spark, root))
 
 
 def tables_without_primary_index(spark: SparkSession, root: str) -> DataFrame:
-    """Base tables with no primary index."""
+    """Base tables with no primary index, which have no natural column to split parallel reads on."""
     return cat.tables_without_primary_index(_columns(spark, root), _indices(spark, root))
 
 
 def charset_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Character columns per character set."""
+    """Character columns per declared character set, to plan text encoding on the target."""
     return cat.charset_profile(_columns(spark, root))
 
 
 def catalog_type_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Columns and tables per database and type code."""
+    """Columns and tables per database and type code, to size and plan a migration wave."""
     return cat.catalog_type_profile(_columns(spark, root))
 
 
 def spark_type_mapping(spark: SparkSession, root: str) -> DataFrame:
-    """Spark type of every catalog column."""
+    """The Spark type that carries every catalog column, or NULL where a type override is needed."""
     return sch.spark_type_mapping(_columns(spark, root))
 
 
 def unsupported_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Catalog columns that need a type override, with the reason."""
+    """Catalog columns no built-in Spark type carries, with the reason, so overrides can be supplied before migrating."""
     return sch.unsupported_columns(_columns(spark, root))
 
 
 def spark_ddl_per_table(spark: SparkSession, root: str) -> DataFrame:
-    """Spark column list of every catalog table."""
+    """Every catalog table's Spark column list, NULL while any of its columns needs an override."""
     return sch.spark_ddl_per_table(_columns(spark, root))
 
 
 def export_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Export-job column list of every catalog table."""
+    """Every catalog table's export column list (``name type``, dates as varchar(10))."""
     return sch.export_schema(_columns(spark, root))
 
 
 def target_ddl(spark: SparkSession, root: str) -> DataFrame:
-    """Target create statement of every mapping whose source is catalogued."""
+    """The create-or-replace statement, in the source's type text, for every mapping whose source is catalogued."""
     return sch.target_ddl(_config(spark, root), _columns(spark, root))
 
 

@@ -76,7 +76,7 @@ def migrate_table(spark: SparkSession, root: str, source_table: str = DEFAULT_TA
 
 
 def migrate_all_mapped(spark: SparkSession, root: str, parallelism: int = 2) -> DataFrame:
-    """Full refresh of every mapped source table; one outcome row per table."""
+    """Full refresh of every mapped source table, tables sharing a target one after another; one outcome row per table."""
     config, catalog, source = _inputs(spark, root)
     ws = workspace(spark, "migrate-all")
     return plan.migrate_all_mapped(
@@ -85,13 +85,13 @@ def migrate_all_mapped(spark: SparkSession, root: str, parallelism: int = 2) ->
 
 
 def write_run_log(spark: SparkSession, root: str, source_table: str = DEFAULT_TABLE) -> DataFrame:
-    """The step log rows a migration of the table appended."""
+    """The step log rows (one per step, with row counts for export and load) a migration of the table appended."""
     ws, _ = _run_migration(spark, root, source_table)
     return ws.log.rows_of_run().select("source_table", "step", "status", "row_count")
 
 
 def reconcile_row_counts(spark: SparkSession, root: str, source_table: str = DEFAULT_TABLE) -> DataFrame:
-    """Source rows against loaded target rows after a migration."""
+    """After a migration, the source's row count against the loaded target's: the first check of a full refresh."""
     ws, result = _run_migration(spark, root, source_table)
     _, _, source = _inputs(spark, root)
     src = source.read(result.mapping["source_database"], result.mapping["source_table"])
@@ -99,7 +99,7 @@ def reconcile_row_counts(spark: SparkSession, root: str, source_table: str = DEF
 
 
 def reconcile_checksums(spark: SparkSession, root: str, source_table: str = DEFAULT_TABLE) -> DataFrame:
-    """Per-column non-null and distinct counts, source against loaded target."""
+    """After a migration, per-column non-null and distinct counts of source and target, paired by name ignoring case."""
     ws, result = _run_migration(spark, root, source_table)
     _, _, source = _inputs(spark, root)
     src = source.read(result.mapping["source_database"], result.mapping["source_table"])
@@ -146,7 +146,7 @@ def export_row_cap(spark: SparkSession, root: str, table: str = "ledger_entries"
 
 
 def null_marker_collisions(spark: SparkSession, root: str, table: str = "ledger_entries", marker: str = "\\N") -> DataFrame:
-    """Text values per column that equal the null marker."""
+    """Text values per column that equal the null marker and would come back as NULL after a load."""
     return ex.marker_collisions(read_table(spark, root, table), marker)
 
 
@@ -181,7 +181,7 @@ def replace_table(spark: SparkSession, root: str, source_table: str = DEFAULT_TA
 
 
 def approx_column_distinct(spark: SparkSession, root: str, table: str = "ledger_entries") -> DataFrame:
-    """Estimated distinct values of every column of a source table."""
+    """Estimated distinct values of every column of a source table (one sketch pass), to profile it before and after migration."""
     return prof.approx_column_distinct(read_table(spark, root, table))
 
 
@@ -202,12 +202,12 @@ def split_bounds(
 
 
 def split_key_skew(spark: SparkSession, root: str, table: str = "ledger_entries", column: str = "account_no") -> DataFrame:
-    """Most frequent values of a candidate split column."""
+    """The most frequent values of a candidate split or distribution column, to spot skew before parallel reads."""
     return prof.split_key_skew(read_table(spark, root, table), column)
 
 
 def duplicate_source_rows(spark: SparkSession, root: str, table: str = "ledger_entries", key: str = "entry_id") -> DataFrame:
-    """Whole rows that occur more than once in a source table."""
+    """Whole rows that occur more than once in a source table, which a target with a unique key would reject."""
     return prof.duplicate_rows(read_table(spark, root, table), key)
 
 

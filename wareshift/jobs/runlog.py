@@ -14,22 +14,22 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_status_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Latest state of every table's every step."""
+    """Latest recorded state of every table's every step across all runs, whatever order log rows arrived in."""
     return rl.run_status_latest(_log(spark, root))
 
 
 def run_failures(spark: SparkSession, root: str) -> DataFrame:
-    """Every failed step once, with its message."""
+    """Every failed step once (retried writes collapse), with its message and earliest log time."""
     return rl.run_failures(_log(spark, root))
 
 
 def run_durations(spark: SparkSession, root: str) -> DataFrame:
-    """Seconds each step of each table took in each run."""
+    """Seconds each step of each table took in each run, from its first STARTED row to its first outcome."""
     return rl.run_durations(_log(spark, root))
 
 
 def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
-    """Mapped tables still to migrate, with the step to restart each from."""
+    """Mapped tables not fully loaded in their latest run, with the step to restart each from (see ``plans.migrate.resume_stopped``)."""
     return rl.resume_after_stop(_log(spark, root), config_scan(read_table(spark, root, "table_map")))
 
 

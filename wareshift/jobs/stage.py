@@ -24,17 +24,17 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """Each staged object's table, record count and arrival time."""
+    """Each object of the shared export folder with its table, distinct record count and arrival time."""
     return stg.stage_inventory(_records(spark, root))
 
 
 def stage_old_copies(spark: SparkSession, root: str) -> DataFrame:
-    """Export files present under several folders, and whether the copies agree."""
+    """Export files found under several folders (which a recursive load would read twice), and whether the copies agree."""
     return stg.stage_old_copies(_records(spark, root))
 
 
 def stage_duplicate_records(spark: SparkSession, root: str) -> DataFrame:
-    """Records the stage listing shows more than once."""
+    """(object, position) pairs the stage listing shows more than once, with the number of listings."""
     return stg.stage_duplicate_records(_records(spark, root))
 
 
