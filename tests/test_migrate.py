@@ -184,3 +184,25 @@ def test_migration_from_a_catalog_table(spark):
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
     with pytest.raises(SourceTableNotFound):
         CatalogSource(spark).read(db, "missing")
+
+
+def test_primary_index_gives_the_split_column(spark):
+    source, _ = _source(spark, ROWS)
+    calls = []
+
+    class Recording:
+        stable = True
+
+        def read(self, database, table, split_on=None, max_sessions=16):
+            calls.append((table, split_on))
+            return source.read(database, table, split_on, max_sessions)
+
+    indices = spark.createDataFrame(
+        [("SALES", "ORDERS ", "ORDER_ID", "P", 1, 1), ("SALES", "ORDERS", "CODE", "S", 2, 1)],
+        "database_name string, table_name string, column_name string, index_type string, index_number int, column_position int",
+    )
+    work, targets, log = _env(spark)
+    config = _config(spark).filter("source_table = 'ORDERS'")
+    out = migrate_all_mapped(spark, config, _catalog(spark), Recording(), f"{work}/stage", targets, log, indices=indices)
+    assert [r["status"] for r in out.collect()] == ["OK"]
+    assert ("ORDERS", "ORDER_ID") in calls

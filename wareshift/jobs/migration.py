@@ -80,7 +80,8 @@ def migrate_all_mapped(spark: SparkSession, root: str, parallelism: int = 2) ->
     config, catalog, source = _inputs(spark, root)
     ws = workspace(spark, "migrate-all")
     return plan.migrate_all_mapped(
-        spark, config, catalog, source, ws.stage_root, ws.targets, ws.log, parallelism=parallelism
+        spark, config, catalog, source, ws.stage_root, ws.targets, ws.log, parallelism=parallelism,
+        indices=read_table(spark, root, "catalog_indices"),
     )
 
 

@@ -26,6 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from wareshift.operators.catalog import primary_index_columns
 from wareshift.operators.config import mapping_resolution, resolve_mapping
 from wareshift.operators.export import DEFAULT_FILE_CAP, ExportPlan, export_sized_files, read_export
 from wareshift.operators.runlog import FAILED, OK, RunLog
@@ -118,11 +119,16 @@ def _land_if_unstable(spark: SparkSession, df: DataFrame, source) -> DataFrame:
 
 
 def describe_for_export(config: DataFrame, catalog: DataFrame, source, source_table: str,
-                        overrides: dict[str, str] | None = None, mapping: Row | None = None) -> tuple[Row, TableSpec, DataFrame]:
-    """The mapping, the column spec and the source rows bound to it, for one source table."""
+                        overrides: dict[str, str] | None = None, mapping: Row | None = None,
+                        split_on: str | None = None) -> tuple[Row, TableSpec, DataFrame]:
+    """The mapping, the column spec and the source rows bound to it, for one source table.
+
+    ``split_on`` names the column a source that reads in parallel ranges
+    (JDBC) splits on; file sources split by file instead.
+    """
     if mapping is None:
         mapping = resolve_mapping(config, source_table)
-    src = source.read(mapping["source_database"], mapping["source_table"])
+    src = source.read(mapping["source_database"], mapping["source_table"], split_on=split_on)
     spec = resolve_table(
         catalog,
         mapping["source_database"],
@@ -177,6 +183,7 @@ def migrate_table(
     null_marker: str | None = None,
     cap: int = DEFAULT_FILE_CAP,
     resume_from: str = "describe",
+    split_on: str | None = None,
 ) -> MigrationResult:
     """Full refresh of the target mapped to ``source_table``; see the module docstring for the steps.
 
@@ -204,7 +211,9 @@ def migrate_table(
     try:
         first = resolve_mapping(config, source_table)
         db, table = first["source_database"], first["source_table"]
-        mapping, spec, src = describe_for_export(config, catalog, source, source_table, overrides, mapping=first)
+        mapping, spec, src = describe_for_export(
+            config, catalog, source, source_table, overrides, mapping=first, split_on=split_on
+        )
         target = targets.name(mapping["target_database"], mapping["target_schema"], mapping["target_table"])
     except Exception as exc:
         raise fail("describe", exc) from exc
@@ -289,6 +298,26 @@ def resume_stopped(
     return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
 
 
+def primary_split_columns(indices: DataFrame) -> dict[tuple[str, str], str]:
+    """First primary index column of every table, keyed by (database, table) upper-cased without trailing blanks.
+
+    One row per table reaches the driver: the split column of each source
+    table a migration wave reads in parallel ranges.
+    """
+    first = (
+        primary_index_columns(indices)
+        .select(
+            F.upper(F.rtrim("database_name")).alias("db"),
+            F.upper(F.rtrim("table_name")).alias("tbl"),
+            F.substring_index("pi_columns", ",", 1).alias("col"),
+        )
+        .groupBy("db", "tbl")
+        .agg(F.min("col").alias("col"))
+        .collect()
+    )
+    return {(r["db"], r["tbl"]): r["col"] for r in first}
+
+
 OUTCOME_SCHEMA = (
     "source_table string, source_database string, target_name string, status string, "
     "failed_step string, rows_loaded bigint, message string"
@@ -306,27 +335,34 @@ def migrate_all_mapped(
     overrides: Callable[[str], dict[str, str] | None] | None = None,
     parallelism: int = 1,
     cap: int = DEFAULT_FILE_CAP,
+    indices: DataFrame | None = None,
 ) -> DataFrame:
     """Full refresh of every source table the mapping names; one outcome row per table.
 
     Tables run ``parallelism`` at a time (Spark runs their jobs side by
     side); one table failing does not stop the others. The work list is the
-    distinct mapped source names, which is small metadata.
+    distinct mapped source names, which is small metadata. With the index
+    catalog, each table's first primary index column is its split column for
+    sources that read in parallel ranges.
     """
+    split_columns = primary_split_columns(indices) if indices is not None else {}
     # Resolve every name's mapping in one job; names whose targets coincide
     # run one after another in the same worker, so two loads never swap
     # into one target at the same time.
     resolved = mapping_resolution(config).orderBy("source_table").collect()
     groups: dict[tuple, list[str]] = {}
+    split_of: dict[str, str | None] = {}
     for r in resolved:
         key = tuple((r[c] or "").strip().upper() for c in ("target_database", "target_schema", "target_table"))
         groups.setdefault(key, []).append(r["source_table"])
+        table_key = ((r["source_database"] or "").rstrip().upper(), (r["source_table"] or "").rstrip().upper())
+        split_of[r["source_table"]] = split_columns.get(table_key)
 
     def run(name: str) -> tuple:
         try:
             res = migrate_table(
                 spark, config, catalog, source, name, stage_root, targets, log,
-                overrides=overrides(name) if overrides else None, cap=cap,
+                overrides=overrides(name) if overrides else None, cap=cap, split_on=split_of.get(name),
             )
             m = res.mapping
             target = f"{m['target_database']}.{m['target_schema']}.{m['target_table']}"

@@ -10,9 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_MAX_SESSIONS = 16
 
+# Column types JDBC reads can be split on by range.
+SPLITTABLE_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
 
 class SourceTableNotFound(LookupError):
     """The source has no such table."""
@@ -83,8 +87,14 @@ class JdbcSource:
     def read(self, database: str, table: str, split_on: str | None = None, max_sessions: int = DEFAULT_MAX_SESSIONS) -> DataFrame:
         qualified = f"{database.strip()}.{table.strip()}"
         split_on = split_on or self.split_columns.get(qualified.upper())
+        whole = self._reader().option("dbtable", qualified).load()
         if not split_on or max_sessions <= 1:
-            return self._reader().option("dbtable", qualified).load()
+            return whole
+        fields = {f.name.upper(): f for f in whole.schema.fields}
+        field = fields.get(split_on.strip().upper())
+        if field is None or not isinstance(field.dataType, SPLITTABLE_TYPES):
+            return whole
+        split_on = field.name
         bounds = (
             self._reader()
             .option("dbtable", qualified)
@@ -94,7 +104,7 @@ class JdbcSource:
             .first()
         )
         if bounds["lo"] is None:
-            return self._reader().option("dbtable", qualified).load()
+            return whole
         return (
             self._reader()
             .option("dbtable", qualified)
