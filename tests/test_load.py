@@ -340,3 +340,20 @@ def test_card_auth_stage_matches_brute_force(spark, data_dir, folder):
     got_text = sorted((str(r["auth_id"]), r["card_token"], r["note"]) for r in loaded)
     want_text = sorted((str(int(f[0])) if f[0] is not None else "None", f[1], f[7]) for f in expected_good)
     assert got_text == want_text
+
+
+def test_small_table_reasons(spark):
+    spec = TableSpec(
+        "D", "S", (ColumnSpec(1, "i", "I", "INTEGER", "int", 4, None), ColumnSpec(2, "v", "CV", "VARCHAR(2)", "varchar(2)", 2, None))
+    )
+    records = ['"1","a"', "2,b", '"x","c"', '"4"', '"5","e","f"', '"6","abc"']
+    df = spark.createDataFrame([("S_export.csv", i + 1, r) for i, r in enumerate(records)], "object_key string, record_no long, record string")
+    got = [(r["record_no"], r["reason"], r["i"], r["v"]) for r in ld.parse_records(df, spec).orderBy("record_no").collect()]
+    assert got == [
+        (1, None, 1, "a"),
+        (2, None, 2, "b"),
+        (3, "malformed", None, "c"),
+        (4, "malformed", None, None),
+        (5, "malformed", None, None),
+        (6, "too_long", 6, "abc"),
+    ]

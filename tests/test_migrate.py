@@ -206,3 +206,13 @@ def test_primary_index_gives_the_split_column(spark):
     out = migrate_all_mapped(spark, config, _catalog(spark), Recording(), f"{work}/stage", targets, log, indices=indices)
     assert [r["status"] for r in out.collect()] == ["OK"]
     assert ("ORDERS", "ORDER_ID") in calls
+
+
+def test_empty_table_migrates_to_an_empty_target(spark):
+    source, df = _source(spark, [])
+    work, targets, log = _env(spark)
+    config = _config(spark).filter("source_table = 'ORDERS'")
+    result = migrate_table(spark, config, _catalog(spark), source, "ORDERS", f"{work}/stage", targets, log)
+    assert result.rows_loaded == 0 and result.plan.rows == 0
+    assert targets.table(result.target).count() == 0
+    assert [c.lower() for c in targets.table(result.target).columns] == df.columns
