@@ -357,3 +357,14 @@ def test_small_table_reasons(spark):
         (5, "malformed", None, None),
         (6, "too_long", 6, "abc"),
     ]
+
+
+def test_oversized_staged_file_is_refused(spark):
+    from wareshift.sources.stage import StagedFileTooLarge
+
+    folder = tempfile.mkdtemp(prefix="wareshift-big-")
+    with open(os.path.join(folder, "AUTH_export-1.csv"), "w") as fh:
+        fh.write('"1","x"\n' * 100)
+    with pytest.raises(StagedFileTooLarge):
+        read_stage_records(spark, folder, max_file_bytes=100)
+    assert read_stage_records(spark, folder).count() == 100

@@ -16,8 +16,40 @@ from wareshift.functions.csv import FILE_RECORD
 from wareshift.functions.names import last_segment
 
 
-def read_stage_records(spark: SparkSession, path: str, *, recursive: bool = True, glob: str | None = None) -> DataFrame:
-    """Every record of every file under ``path`` with its 1-based position in the file."""
+# Largest staged file read whole into one row. Export files are capped at
+# 50 MiB; anything far larger is refused rather than held in one task.
+MAX_STAGED_FILE_BYTES = 1 << 30
+
+
+class StagedFileTooLarge(ValueError):
+    """A staged file is larger than one task may hold as a single text value."""
+
+
+def _check_file_sizes(spark: SparkSession, path: str, recursive: bool, glob: str | None, limit: int) -> None:
+    listing = spark.read.format("binaryFile")
+    if recursive:
+        listing = listing.option("recursiveFileLookup", "true")
+    if glob:
+        listing = listing.option("pathGlobFilter", glob)
+    largest = listing.load(path).agg(F.max("length").alias("m")).first()["m"]
+    if largest is not None and largest > limit:
+        raise StagedFileTooLarge(f"a staged file under {path} holds {largest} bytes, more than {limit}")
+
+
+def read_stage_records(
+    spark: SparkSession,
+    path: str,
+    *,
+    recursive: bool = True,
+    glob: str | None = None,
+    max_file_bytes: int = MAX_STAGED_FILE_BYTES,
+) -> DataFrame:
+    """Every record of every file under ``path`` with its 1-based position in the file.
+
+    File sizes are checked first from the listing (contents are not read),
+    so a file too large to hold in one task fails clearly up front.
+    """
+    _check_file_sizes(spark, path, recursive, glob, max_file_bytes)
     reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
