@@ -32,12 +32,12 @@ JSON_OPTIONS = {
     "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT,
 }
 
-# One field: a quoted run (inner quotes doubled) or an unquoted run without
-# commas or quotes. Possessive quantifiers keep the regex engine's stack flat
-# on long values.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-RECORD_SYNTAX = rf"^{_FIELD}(?:,{_FIELD})*+\z"
-FIELD_TOKEN = rf'(?<=^|,)("(?:[^"]++|"")*+"|[^,"]*+)'
+# One field, at the record's start or right after a comma: a quoted run
+# (inner quotes doubled) or an unquoted run without commas or quotes.
+# Possessive quantifiers keep the regex engine's stack flat on long values.
+# A record's syntax is valid exactly when its fields joined by commas give
+# the record back.
+FIELD_TOKEN = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,"]*+)'
 
 # One record of a file: quoted runs may hold line feeds, unquoted text may
 # not; the record ends at a line feed outside quotes or at the end of text.

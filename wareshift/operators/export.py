@@ -29,7 +29,6 @@ from pyspark.sql import types as T
 from wareshift.functions.csv import (
     DEFAULT_NULL_MARKER,
     FILE_RECORD,
-    RECORD_SYNTAX,
     is_text,
     record,
     record_tokens,
@@ -233,10 +232,11 @@ def read_export(
             *[text_to_value(F.col(f"_c{i}"), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
         )
     n = len(schema.fields)
-    records = read_stage_records(spark, path, glob="part-*")
-    body = F.col("record")
-    tokens = record_tokens(body)
-    bad = ~body.rlike(RECORD_SYNTAX) | (F.size(tokens) != n)
+    records = read_stage_records(spark, path, glob="part-*").select(
+        "object_key", "record_no", "record", record_tokens(F.col("record")).alias("_t")
+    )
+    tokens = F.col("_t")
+    bad = (F.array_join(tokens, ",") != F.col("record")) | (F.size(tokens) != n)
     error = F.raise_error(
         F.concat(F.lit("malformed export record "), F.col("record_no").cast("string"), F.lit(" in "), F.col("object_key"))
     )
