@@ -216,3 +216,24 @@ def test_empty_table_migrates_to_an_empty_target(spark):
     assert result.rows_loaded == 0 and result.plan.rows == 0
     assert targets.table(result.target).count() == 0
     assert [c.lower() for c in targets.table(result.target).columns] == df.columns
+
+
+def test_failure_messages_never_carry_connection_options(spark):
+    from wareshift.sources.tables import JdbcSource
+
+    # Connection values made up for the test.
+    source = JdbcSource(spark, "jdbc:madeup://db.example:1/x?password=hunter2", {"user": "etl", "password": "s3cr3t-pw"})
+
+    class Failing:
+        stable = True
+        redact = source.redact
+
+        def read(self, database, table, split_on=None, max_sessions=16):
+            raise RuntimeError("cannot connect to jdbc:madeup://db.example:1/x?password=hunter2 as etl with s3cr3t-pw")
+
+    work, targets, log = _env(spark)
+    config = _config(spark).filter("source_table = 'ORDERS'")
+    with pytest.raises(StepFailed):
+        migrate_table(spark, config, _catalog(spark), Failing(), "ORDERS", f"{work}/stage", targets, log)
+    (message,) = [r["message"] for r in log.read().collect()]
+    assert "hunter2" not in message and "s3cr3t-pw" not in message and "***" in message

@@ -203,8 +203,11 @@ def migrate_table(
     def ok(step: str, row_count: int | None = None) -> None:
         rows.append(log.row(db, table, step, OK, row_count))
 
+    redact = getattr(source, "redact", lambda text: text)
+
     def fail(step: str, exc: BaseException) -> StepFailed:
-        rows.append(log.row(db, table, step, FAILED, message=f"{type(exc).__name__}: {exc}"[:4000]))
+        message = redact(f"{type(exc).__name__}: {exc}")[:4000]
+        rows.append(log.row(db, table, step, FAILED, message=message))
         log.append(rows)
         return StepFailed(step, exc, db or None)
 

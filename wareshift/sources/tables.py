@@ -84,6 +84,13 @@ class JdbcSource:
     def _reader(self):
         return self.spark.read.format("jdbc").option("url", self.url).options(**self.properties)
 
+    def redact(self, text: str) -> str:
+        """``text`` with the connection URL and every option value blanked, for logs and errors."""
+        for secret in sorted({self.url, *self.properties.values()}, key=len, reverse=True):
+            if secret and len(secret) >= 3:
+                text = text.replace(secret, "***")
+        return text
+
     def read(self, database: str, table: str, split_on: str | None = None, max_sessions: int = DEFAULT_MAX_SESSIONS) -> DataFrame:
         qualified = f"{database.strip()}.{table.strip()}"
         split_on = split_on or self.split_columns.get(qualified.upper())
