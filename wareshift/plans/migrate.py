@@ -12,9 +12,11 @@
 5. *load*: read the stage back by position into the new table and swap it
    in for the target.
 
-Each step appends its outcome to the run log; the first failing step logs
-``FAILED`` and stops the run before the target is touched. Only the mapping
-row and the table's column list reach the driver; rows move in Spark jobs.
+Each step's outcome goes to the run log (one append per table run); the
+first failing step logs ``FAILED`` and stops the run before the target is
+touched. Failure messages are redacted by the source (connection options
+never reach the log). Only the mapping row and the table's column list reach
+the driver; rows move in Spark jobs.
 """
 
 from __future__ import annotations
@@ -38,8 +40,9 @@ from wareshift.session import new_work_dir
 class StepFailed(RuntimeError):
     """A migration step failed; ``step`` names it."""
 
-    def __init__(self, step: str, cause: BaseException, source_database: str | None = None):
-        super().__init__(f"{step} failed: {cause}")
+    def __init__(self, step: str, cause: BaseException, source_database: str | None = None, message: str | None = None):
+        self.message = message if message is not None else f"{type(cause).__name__}: {cause}"
+        super().__init__(f"{step} failed: {self.message}")
         self.step = step
         self.cause = cause
         self.source_database = source_database
@@ -209,7 +212,7 @@ def migrate_table(
         message = redact(f"{type(exc).__name__}: {exc}")[:4000]
         rows.append(log.row(db, table, step, FAILED, message=message))
         log.append(rows)
-        return StepFailed(step, exc, db or None)
+        return StepFailed(step, exc, db or None, message)
 
     try:
         first = resolve_mapping(config, source_table)
@@ -297,7 +300,7 @@ def resume_stopped(
             target = f"{m['target_database']}.{m['target_schema']}.{m['target_table']}"
             outcomes.append((row["name"], m["source_database"], target, OK, None, res.rows_loaded, None))
         except StepFailed as exc:
-            outcomes.append((row["name"], exc.source_database, None, FAILED, exc.step, None, str(exc.cause)[:4000]))
+            outcomes.append((row["name"], exc.source_database, None, FAILED, exc.step, None, exc.message[:4000]))
     return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
 
 
@@ -371,7 +374,7 @@ def migrate_all_mapped(
             target = f"{m['target_database']}.{m['target_schema']}.{m['target_table']}"
             return (name, m["source_database"], target, OK, None, res.rows_loaded, None)
         except StepFailed as exc:
-            return (name, exc.source_database, None, FAILED, exc.step, None, str(exc.cause)[:4000])
+            return (name, exc.source_database, None, FAILED, exc.step, None, exc.message[:4000])
 
     def run_group(names: list[str]) -> list[tuple]:
         return [run(n) for n in names]
