@@ -75,7 +75,8 @@ class TargetCatalog:
         if target.catalog:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(target.catalog)}.{_quote(target.database)}")
             return
-        location = f" LOCATION '{self.location}/{target.database}.db'" if self.location else ""
+        path = f"{self.location}/{target.database}.db".replace("\\", "\\\\").replace("'", "\\'")
+        location = f" LOCATION '{path}'" if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(target.database)}{location}")
 
     def exists(self, target: TargetName) -> bool:
