@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -192,10 +193,40 @@ def export_csv(df: DataFrame, path: str, null_marker: str = DEFAULT_NULL_MARKER)
     write_records(df, path, null_marker)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the session's parallelism when its scan has fewer partitions.
+
+    A large source already has a partition per file split and is returned as
+    is. A source in few unsplittable pieces (one file, one row group) pays
+    one round-robin shuffle, so rendering and writing use every core and the
+    load reads as many files in parallel. Spark sorts rows before a
+    round-robin split, so a retried task gets the same rows.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def export_sized_files(
     df: DataFrame, path: str, cap: int = DEFAULT_FILE_CAP, null_marker: str | None = None
 ) -> ExportPlan:
-    """Export with every file capped at ``cap`` bytes (unless it holds a single record)."""
+    """Export with every file capped at ``cap`` bytes (unless it holds a single record).
+
+    A source spread by ``spread`` is kept (memory, then disk) between the
+    sizing pass and the write, so it is read and shuffled once.
+    """
+    spread_df = spread(df)
+    if spread_df is df:
+        return _export_sized(df, path, cap, null_marker)
+    kept = spread_df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _export_sized(kept, path, cap, null_marker)
+    finally:
+        kept.unpersist()
+
+
+def _export_sized(df: DataFrame, path: str, cap: int, null_marker: str | None) -> ExportPlan:
     plan = size_export(df, cap, null_marker)
     if not plan.split:
         write_records(df, path, plan.null_marker, records_per_file=plan.records_per_file)
