@@ -12,10 +12,12 @@ The same pass counts rows and checks the null marker against every text
 column, so a colliding marker fails the export before any file is written.
 
 A few very wide rows would make that bound tiny for every other row (and
-leave millions of small files at scale). So the pass also estimates the
-99.9th percentile width; when the widest record is much wider, rows up to
-that width are written with its larger per-file count and the rare wider
-rows in a second write with the widest-row count. Both bounds are hard.
+leave millions of small files at scale). So the pass also counts rows per
+width class (powers of two) and finds the narrowest class bound that leaves
+at most 0.1% of rows wider; when the widest record is much wider than the
+widest row under that bound, those rows are written with its larger
+per-file count and the rare wider rows in a second write with the
+widest-row count. Both bounds are hard.
 """
 
 from __future__ import annotations
@@ -67,10 +69,12 @@ class NullMarkerCollision(ValueError):
     """A text value equals the null marker, so it would come back as NULL."""
 
 
-# Quantile of record widths that sets the per-file count for ordinary rows,
-# and how much larger that count must be than the widest-row count before
-# the wide rows are written separately.
+# Share of rows whose width sets the per-file count for ordinary rows, the
+# width classes (powers of two) it is measured with, and how much larger
+# that count must be than the widest-row count before the wide rows are
+# written separately.
 ORDINARY_WIDTH_QUANTILE = 0.999
+WIDTH_CLASS_BOUNDS = tuple(1 << e for e in range(7, 31))
 SPLIT_GAIN = 4
 
 
@@ -145,9 +149,14 @@ def size_export(df: DataFrame, cap: int = DEFAULT_FILE_CAP, null_marker: str | N
     width = {k: F.col("_w") + F.col("_n") * F.lit(k) for k in lengths}
     aggs = [F.count(F.lit(1)).alias("rows"), F.max("_nul").alias("nul")]
     aggs += [F.max(width[k]).alias(f"w{k}") for k in lengths]
-    # One quantile, at the longest candidate marker: it bounds the width under
-    # any marker, and the write filters on the actual width, so the cap holds.
-    aggs.append(F.percentile_approx(width[lengths[-1]], ORDINARY_WIDTH_QUANTILE, 10_000).alias("q"))
+    # Width classes by powers of two, at the longest candidate marker (which
+    # bounds the width under any marker; the write filters on the actual
+    # width, so the cap holds): rows and widest row per class, as plain
+    # sums and maxes in the same aggregate.
+    bound_width = width[lengths[-1]]
+    for b in WIDTH_CLASS_BOUNDS:
+        aggs.append(F.sum((bound_width > F.lit(b)).cast("long")).alias(f"over{b}"))
+        aggs.append(F.max(F.when(bound_width <= F.lit(b), bound_width)).alias(f"max{b}"))
     aggs += [F.max(f"_m{j}").alias(f"m{j}") for j in range(len(candidates))]
     stats = per_row.agg(*aggs).first()
     chosen = next((m for j, m in enumerate(candidates) if not stats[f"m{j}"]), None)
@@ -157,12 +166,17 @@ def size_export(df: DataFrame, cap: int = DEFAULT_FILE_CAP, null_marker: str | N
         )
     k = len(chosen.encode("utf-8"))
     widest = int(stats[f"w{k}"] or 1)
-    ordinary = min(int(stats["q"] or widest), widest)
+    rows = int(stats["rows"])
+    ordinary = widest
+    for b in WIDTH_CLASS_BOUNDS:
+        if stats[f"max{b}"] is not None and stats[f"over{b}"] <= rows * (1 - ORDINARY_WIDTH_QUANTILE):
+            ordinary = min(int(stats[f"max{b}"]), widest)
+            break
     per_file = max(1, cap // widest)
     ordinary_per_file = max(1, cap // ordinary)
     split = ordinary < widest and ordinary_per_file >= SPLIT_GAIN * per_file
     return ExportPlan(
-        rows=int(stats["rows"]),
+        rows=rows,
         null_marker=chosen,
         max_record_bytes=widest,
         records_per_file=per_file,
