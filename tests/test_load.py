@@ -368,3 +368,17 @@ def test_oversized_staged_file_is_refused(spark):
     with pytest.raises(StagedFileTooLarge):
         read_stage_records(spark, folder, max_file_bytes=100)
     assert read_stage_records(spark, folder).count() == 100
+
+
+def test_quarantine_load_counts_and_keeps_rejects(spark):
+    from wareshift.plans.load import load_staged_table
+
+    targets = TargetCatalog(spark, location=tempfile.mkdtemp(prefix="wareshift-t-"), prefix=f"t{uuid.uuid4().hex[:6]}_")
+    target = targets.name("ANALYTICS", "pay", "AUTH")
+    quarantine = os.path.join(tempfile.mkdtemp(prefix="wareshift-q-"), "AUTH")
+    result = load_staged_table(spark, _records_df(spark), "AUTH", SPEC, targets, target, quarantine_path=quarantine)
+    want = {i + 1: brute_force_reason(r) for i, r in enumerate(RECORDS)}
+    assert result.loaded == sum(1 for v in want.values() if v is None)
+    assert result.rejected == sum(1 for v in want.values() if v is not None)
+    kept = {(r["record_no"], r["reason"]) for r in spark.read.parquet(quarantine).collect()}
+    assert kept == {(k, v) for k, v in want.items() if v is not None}
