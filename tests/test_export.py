@@ -187,3 +187,11 @@ def test_interval_zoned_and_small_types_round_trip(spark):
     assert back.select(cols).exceptAll(df.select(cols)).count() == 0
     assert df.select(cols).exceptAll(back.select(cols)).count() == 0
     assert sorted(str(r["m"]) for r in back.select("m").collect()) == sorted(str(r["m"]) for r in df.select("m").collect())
+
+
+def test_spread_only_touches_few_partition_sources(spark):
+    parallelism = spark.sparkContext.defaultParallelism
+    few = spark.range(100).coalesce(1)
+    many = spark.range(100).repartition(parallelism * 2)
+    assert ex.spread(few).rdd.getNumPartitions() == parallelism
+    assert ex.spread(many) is many
