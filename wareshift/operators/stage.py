@@ -20,7 +20,6 @@ EXPORT_MARK = "_export"
 
 def stage_inventory(records: DataFrame) -> DataFrame:
     """Each object's table, distinct record count and earliest arrival."""
-    seg = last_segment("object_key")
     per_record = records.groupBy("object_key", "record_no").agg(F.min("staged_at").alias("_at"))
     per_object = per_record.groupBy("object_key").agg(
         F.count(F.lit(1)).alias("records"), F.min("_at").alias("staged_at")
