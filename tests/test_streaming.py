@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import uuid
 
 from wareshift.operators import load as ld
 from wareshift.operators.schema import ColumnSpec, TableSpec
+from wareshift.plans.targets import TargetCatalog
 from wareshift.sources.stage import distinct_records, table_objects
 from wareshift.streaming import run_progress as rp
 from wareshift.streaming import stage_ingest as si
@@ -51,21 +53,23 @@ def test_stage_stream_survives_restart_and_late_repeats(spark):
     work = tempfile.mkdtemp(prefix="wareshift-stream-")
     landing = os.path.join(work, "landing")
     os.makedirs(landing)
-    target, quarantine, ckpt = f"{work}/target", f"{work}/quarantine", f"{work}/ckpt"
+    quarantine, ckpt = f"{work}/quarantine", f"{work}/ckpt"
+    targets = TargetCatalog(spark, location=f"{work}/targets", prefix=f"s{uuid.uuid4().hex[:6]}_")
+    target = targets.name("ANALYTICS", "pay", "AUTH")
 
     _drop(spark, landing, "b1", BATCH_1)
     _drop(spark, landing, "b2", BATCH_2)
-    query = si.start_stage_ingest(si.staged_stream(spark, landing + "/*"), "AUTH", SPEC, target, quarantine, ckpt)
+    query = si.start_stage_ingest(si.staged_stream(spark, landing + "/*"), "AUTH", SPEC, targets, target, quarantine, ckpt)
     query.awaitTermination()
     assert query.lastProgress is not None
 
     _drop(spark, landing, "b3", BATCH_3)  # arrives after the stop
-    query = si.start_stage_ingest(si.staged_stream(spark, landing + "/*"), "AUTH", SPEC, target, quarantine, ckpt)
+    query = si.start_stage_ingest(si.staged_stream(spark, landing + "/*"), "AUTH", SPEC, targets, target, quarantine, ckpt)
     query.awaitTermination()
 
     everything = spark.createDataFrame(BATCH_1 + BATCH_2 + BATCH_3, si.STAGED_SCHEMA)
     batch = ld.parse_records(distinct_records(table_objects(everything, "AUTH")), SPEC)
-    loaded = si.loaded_rows(spark, target, SPEC)
+    loaded = si.loaded_rows(targets, target, SPEC)
     want = ld.good_rows(batch, SPEC)
     assert loaded.exceptAll(want).count() == 0 and want.exceptAll(loaded).count() == 0
     assert sorted(r["ID"] for r in loaded.collect()) == [1, 1, 4, 5]
@@ -112,3 +116,14 @@ def test_run_progress_stream_matches_batch_after_restart(spark):
     assert got == want
     assert got[1][:3] == (2, 1, 1)
     assert got[2][:3] == (2, 0, 2)
+
+
+def test_streamed_stage_equals_batch_load(spark, data_dir):
+    from wareshift.jobs import stage as sj
+    from wareshift.jobs import streaming as stj
+
+    root = os.path.join(data_dir, "sf0.01")
+    streamed = stj.stage_stream_ingest(spark, root)
+    batch = sj.load_stage_with_rejects(spark, root)
+    assert streamed.columns == batch.columns
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0

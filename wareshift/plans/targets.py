@@ -151,6 +151,30 @@ class TargetCatalog:
             raise
         self._drop(retired)
 
+    def ensure_batched(self, target: TargetName, spec: TableSpec, batch_column: str) -> None:
+        """Create ``target`` (if absent) with the spec's columns plus a ``batch_column`` partition.
+
+        Streaming loads append one partition per micro-batch; a replayed
+        batch overwrites its own partition and nothing else.
+        """
+        self._ensure_database(target)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {target.sql} ({spec.ddl()}, {_quote(batch_column)} BIGINT) "
+            f"USING parquet PARTITIONED BY ({_quote(batch_column)})"
+        )
+
+    def overwrite_batch(self, target: TargetName, rows: DataFrame, batch_column: str, batch_id: int) -> None:
+        """Replace partition ``batch_column = batch_id`` of ``target`` with ``rows`` (by position)."""
+        view = f"wareshift_batch_{uuid.uuid4().hex[:12]}"
+        rows.createOrReplaceTempView(view)
+        try:
+            rows.sparkSession.sql(
+                f"INSERT OVERWRITE TABLE {target.sql} PARTITION ({_quote(batch_column)} = {int(batch_id)}) "
+                f"SELECT * FROM {_quote(view)}"
+            )
+        finally:
+            rows.sparkSession.catalog.dropTempView(view)
+
     def table(self, target: TargetName) -> DataFrame:
         return self.spark.table(target.sql)
 
