@@ -77,3 +77,70 @@ CASES = [
 def test_job_matches_statement(spark, data_dir, folder, job, sql):
     root = os.path.join(data_dir, folder)
     assert_same(job(spark, root), root, sql)
+
+
+# A catalog derived from `part` for the test: every type code, NULL and
+# unconstrained parameters, names repeated across databases.
+DERIVED_CATALOG_SQL = """
+WITH seed AS (
+  SELECT p_partkey AS k, p_size, 'DB_' || CAST(p_partkey % 3 AS STRING) AS db, p_brand AS tbl,
+         'C_' || CAST(p_partkey AS STRING) AS col,
+         substr('BFBVCFCVD DAF I1I2I8I ATTSTZSZYRYMMODYDHDMDSHRHMHSMIMSSCBOCOPDPMPSPTPZUT++N A1ANJNVAXMZZ',
+                CAST(2 * (p_partkey % 44) + 1 AS INT), 2) AS code
+  FROM part
+)
+SELECT db AS database_name, tbl AS table_name, col AS column_name,
+       CAST(k + 1 AS INT) AS column_id, code AS column_type,
+       CASE WHEN k % 97 <> 0 THEN p_size * 10 END AS column_length,
+       CASE WHEN k % 7 <> 0 THEN ' X(10) ' END AS column_format,
+       CASE WHEN code = 'N ' AND k % 5 = 0 THEN -128 ELSE 4 END AS decimal_total_digits,
+       CASE WHEN code = 'N ' AND k % 3 = 1 THEN -128 ELSE CAST(k % 3 AS INT) END AS decimal_fractional_digits,
+       CASE WHEN code IN ('UT', 'A1', 'AN') AND k % 3 <> 0 THEN 'MY_TYPE' END AS column_udt_name,
+       CAST(k % 7 AS INT) AS char_type,
+       CASE WHEN k % 13 = 0 THEN 'Y' ELSE 'N' END AS partitioning_column
+FROM seed
+"""
+
+DERIVED_CASES = [
+    (cj.decode_column_type, cj.DECODE_COLUMN_TYPE_SQL),
+    (cj.describe_columns, cj.DESCRIBE_COLUMNS_SQL),
+    (cj.spark_type_mapping, cj.SPARK_TYPE_MAPPING_SQL),
+    (cj.unsupported_columns, cj.UNSUPPORTED_COLUMNS_SQL),
+    (cj.spark_ddl_per_table, cj.SPARK_DDL_PER_TABLE_SQL),
+    (cj.export_schema, cj.EXPORT_SCHEMA_SQL),
+    (cj.catalog_type_profile, cj.CATALOG_TYPE_PROFILE_SQL),
+    (cj.charset_profile, cj.CHARSET_PROFILE_SQL),
+    (cj.column_ordinal, cj.COLUMN_ORDINAL_SQL),
+    (cj.normalize_text, cj.NORMALIZE_TEXT_SQL),
+    (cj.decode_charset, cj.DECODE_CHARSET_SQL),
+]
+
+
+@pytest.fixture(scope="module")
+def derived_root(spark, data_dir):
+    import tempfile
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    spark.read.parquet(os.path.join(data_dir, "sf0.01", "part.parquet")).createOrReplaceTempView("part")
+    rows = spark.sql(DERIVED_CATALOG_SQL).toPandas()
+    root = tempfile.mkdtemp(prefix="wareshift-derived-")
+    table = pa.Table.from_pandas(rows, preserve_index=False).cast(
+        pa.schema(
+            [
+                ("database_name", pa.string()), ("table_name", pa.string()), ("column_name", pa.string()),
+                ("column_id", pa.int32()), ("column_type", pa.string()), ("column_length", pa.int32()),
+                ("column_format", pa.string()), ("decimal_total_digits", pa.int32()),
+                ("decimal_fractional_digits", pa.int32()), ("column_udt_name", pa.string()),
+                ("char_type", pa.int32()), ("partitioning_column", pa.string()),
+            ]
+        )
+    )
+    pq.write_table(table, os.path.join(root, "catalog_columns.parquet"))
+    return root
+
+
+@pytest.mark.parametrize("job,sql", DERIVED_CASES, ids=[c[0].__name__ for c in DERIVED_CASES])
+def test_catalog_jobs_on_derived_catalog(spark, derived_root, job, sql):
+    assert_same(job(spark, derived_root), derived_root, sql)
