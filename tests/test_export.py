@@ -195,3 +195,14 @@ def test_spread_only_touches_few_partition_sources(spark):
     many = spark.range(100).repartition(parallelism * 2)
     assert ex.spread(few).rdd.getNumPartitions() == parallelism
     assert ex.spread(many) is many
+
+
+@pytest.mark.parametrize("table", ["nation", "customer", "orders", "events", "documents", "pages", "embeddings", "conversations", "lineitem"])
+def test_shared_tables_round_trip(spark, data_dir, table):
+    df = spark.read.parquet(os.path.join(data_dir, "sf0.01", f"{table}.parquet"))
+    path = _scratch(table)
+    plan = ex.export_sized_files(df, path)
+    for exact in sorted({plan.has_nul, True}):
+        back = ex.read_export(spark, path, df.schema, plan.null_marker, exact=exact)
+        assert back.exceptAll(df).count() == 0, (table, exact)
+        assert df.exceptAll(back).count() == 0, (table, exact)
