@@ -216,7 +216,7 @@ def declared_length_check(
     spark: SparkSession, root: str, database: str = "FINANCE", table: str = "LEDGER_ENTRIES",
     source: str = "ledger_entries",
 ) -> DataFrame:
-    """Used against declared lengths of a source table's character columns."""
+    """Lengths actually used in a source table's character columns (characters, bytes, over-long rows) against their declared lengths."""
     catalog = read_table(spark, root, "catalog_columns")
     declared = sch.character_columns(catalog, database, table)
     return prof.declared_length_check(read_table(spark, root, source), declared)
