@@ -155,18 +155,21 @@ def test_any_text_round_trips(spark, texts):
         assert sorted(fast.collect()) == sorted(df.collect())
 
 
-def test_rare_wide_rows_do_not_shrink_every_file(spark):
-    rows = [(i, "w" * 3000 if i == 7 else "n") for i in range(4000)]
-    df = spark.createDataFrame(rows, "id long, txt string").coalesce(2)
+def test_mixed_widths_fill_files_up_to_the_cap(spark):
+    # Widths spread over two orders of magnitude, plus one row wider than the cap.
+    rows = [(i, "w" * (10 + (i * 37) % 1500)) for i in range(6000)] + [(6000, "x" * 9000)]
+    df = spark.createDataFrame(rows, "id long, txt string").repartition(3)
     cap = 8192
-    path = _scratch("split")
+    path = _scratch("mixed")
     plan = ex.export_sized_files(df, path, cap=cap)
-    assert plan.split and plan.ordinary_records_per_file > plan.records_per_file
     report = ex.export_file_report(spark, path).collect()
-    assert sum(r["records"] for r in report) == 4000
+    assert sum(r["records"] for r in report) == len(rows) == plan.rows
     assert all(r["size_bytes"] <= cap or r["records"] == 1 for r in report)
-    assert len(report) < 4000 // plan.records_per_file
-    back = ex.read_export(spark, path, df.schema, plan.null_marker)
+    total = sum(r["size_bytes"] for r in report)
+    # Files are at least about half full: far fewer than a widest-row count would give.
+    assert len(report) <= 2 * total // cap + 3 * 2 * 8
+    assert len(report) < len(rows) // plan.records_per_file
+    back = ex.read_export(spark, path, df.schema, plan.null_marker, exact=plan.has_nul)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
 

@@ -4,28 +4,22 @@ The export dialect is in ``wareshift.functions.csv``. Records are rendered by
 JVM-side expressions and written with Spark's text writer, so an export is
 one scan-project-write stage with no shuffle.
 
-File size: Spark has no byte-based file roll-over, so ``size_export`` runs
-one aggregate pass that finds the widest record and derives how many records
-a file may hold (``cap // widest``, at least 1); ``maxRecordsPerFile`` then
-enforces it. Every file is at most ``cap`` bytes unless it holds one record.
-The same pass counts rows and checks the null marker against every text
-column, so a colliding marker fails the export before any file is written.
-
-A few very wide rows would make that bound tiny for every other row (and
-leave millions of small files at scale). So the pass also counts rows per
-width class (powers of two) and finds the narrowest class bound that leaves
-at most 0.1% of rows wider; when the widest record is much wider than the
-widest row under that bound, those rows are written with its larger
-per-file count and the rare wider rows in a second write with the
-widest-row count. Both bounds are hard.
+File size: Spark has no byte-based file roll-over, so ``export_sized_files``
+gives every row a width class (the power of two bounding its record) and
+sends each run of ``cap // 2**class`` consecutive rows of one class, within
+one task, to its own file. Every file is at most ``cap`` bytes unless it holds
+one record, and files fill up whatever the mix of row widths. It is one pass:
+the null marker is checked while writing (a colliding marker fails the write
+before it commits), and the row count, widest record and NUL flag are
+observed on the way. ``size_export`` measures the same figures without
+writing, for planning.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,6 +55,7 @@ CSV_READ_OPTIONS = {
     "mode": "FAILFAST",
     "encoding": "UTF-8",
     "pathGlobFilter": "part-*",
+    "recursiveFileLookup": "true",
 }
 NUL = "\u0000"
 
@@ -69,15 +64,6 @@ class NullMarkerCollision(ValueError):
     """A text value equals the null marker, so it would come back as NULL."""
 
 
-# Share of rows whose width sets the per-file count for ordinary rows, the
-# width classes (powers of two) it is measured with, and how much larger
-# that count must be than the widest-row count before the wide rows are
-# written separately.
-ORDINARY_WIDTH_QUANTILE = 0.999
-WIDTH_CLASS_BOUNDS = tuple(1 << e for e in range(7, 31))
-SPLIT_GAIN = 4
-
-
 @dataclass(frozen=True)
 class ExportPlan:
     rows: int
@@ -89,11 +75,6 @@ class ExportPlan:
     ordinary_records_per_file: int | None = None
     has_nul: bool = True
 
-    @property
-    def split(self) -> bool:
-        """Whether ordinary and wide rows are written with separate per-file counts."""
-        return self.ordinary_record_bytes is not None
-
 
 def export_records(df: DataFrame, null_marker: str = DEFAULT_NULL_MARKER, *, fail_on_marker: bool = True) -> DataFrame:
     """Each row as one export record (column ``record``), without its line terminator."""
@@ -117,7 +98,7 @@ def marker_collisions(df: DataFrame, marker: str) -> DataFrame:
 
 
 def size_export(df: DataFrame, cap: int = DEFAULT_FILE_CAP, null_marker: str | None = None) -> ExportPlan:
-    """One aggregate pass: row count, widest record and a null marker no text value equals.
+    """One aggregate pass, without writing: row count, widest record and a null marker no text value equals.
 
     ``null_marker=None`` picks the first of ``AUTO_NULL_MARKERS`` free of
     collisions; a given marker that collides raises ``NullMarkerCollision``.
@@ -149,14 +130,6 @@ def size_export(df: DataFrame, cap: int = DEFAULT_FILE_CAP, null_marker: str | N
     width = {k: F.col("_w") + F.col("_n") * F.lit(k) for k in lengths}
     aggs = [F.count(F.lit(1)).alias("rows"), F.max("_nul").alias("nul")]
     aggs += [F.max(width[k]).alias(f"w{k}") for k in lengths]
-    # Width classes by powers of two, at the longest candidate marker (which
-    # bounds the width under any marker; the write filters on the actual
-    # width, so the cap holds): rows and widest row per class, as plain
-    # sums and maxes in the same aggregate.
-    bound_width = width[lengths[-1]]
-    for b in WIDTH_CLASS_BOUNDS:
-        aggs.append(F.sum((bound_width > F.lit(b)).cast("long")).alias(f"over{b}"))
-        aggs.append(F.max(F.when(bound_width <= F.lit(b), bound_width)).alias(f"max{b}"))
     aggs += [F.max(f"_m{j}").alias(f"m{j}") for j in range(len(candidates))]
     stats = per_row.agg(*aggs).first()
     chosen = next((m for j, m in enumerate(candidates) if not stats[f"m{j}"]), None)
@@ -166,23 +139,12 @@ def size_export(df: DataFrame, cap: int = DEFAULT_FILE_CAP, null_marker: str | N
         )
     k = len(chosen.encode("utf-8"))
     widest = int(stats[f"w{k}"] or 1)
-    rows = int(stats["rows"])
-    ordinary = widest
-    for b in WIDTH_CLASS_BOUNDS:
-        if stats[f"max{b}"] is not None and stats[f"over{b}"] <= rows * (1 - ORDINARY_WIDTH_QUANTILE):
-            ordinary = min(int(stats[f"max{b}"]), widest)
-            break
-    per_file = max(1, cap // widest)
-    ordinary_per_file = max(1, cap // ordinary)
-    split = ordinary < widest and ordinary_per_file >= SPLIT_GAIN * per_file
     return ExportPlan(
-        rows=rows,
+        rows=int(stats["rows"]),
         null_marker=chosen,
         max_record_bytes=widest,
-        records_per_file=per_file,
+        records_per_file=max(1, cap // widest),
         cap=cap,
-        ordinary_record_bytes=ordinary if split else None,
-        ordinary_records_per_file=ordinary_per_file if split else None,
         has_nul=bool(stats["nul"]),
     )
 
@@ -222,41 +184,96 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+# Width classes are powers of two from 2**MIN_CLASS bytes; a row of class c
+# is at most 2**c bytes wide, so a file holding at most cap // 2**c rows of
+# class c stays within the cap.
+MIN_CLASS = 7
+SLOT_COLUMN = "slot"
+_ROW_INDEX_MASK = (1 << 33) - 1
+
+
+def _class_bound(c: Column) -> Column:
+    """2**c as an exact long (c stays far below 53)."""
+    return F.pow(F.lit(2.0), c).cast("long")
+
+
+def _width_class(width: Column) -> Column:
+    """Smallest power-of-two exponent whose bound is at least ``width``."""
+    guess = F.greatest(F.lit(MIN_CLASS), F.ceil(F.log2(width)).cast("int"))
+    return F.when(_class_bound(guess) < width, guess + 1).otherwise(guess)
+
+
 def export_sized_files(
     df: DataFrame, path: str, cap: int = DEFAULT_FILE_CAP, null_marker: str | None = None
 ) -> ExportPlan:
-    """Export with every file capped at ``cap`` bytes (unless it holds a single record).
-
-    A source spread by ``spread`` is kept (memory, then disk) between the
-    sizing pass and the write, so it is read and shuffled once.
+    """Export in one pass, every file at most ``cap`` bytes unless it holds a single record.
+
+    Each row gets a width class (the power of two bounding its record), each
+    task orders its rows by class (a local sort, no shuffle), and each run of
+    ``cap // 2**class`` consecutive rows of a class goes to its own file,
+    under ``slot=<class>-<task>-<n>/``. Rows of a class are contiguous, so
+    files fill up to the cap whatever the mix of widths. Row count, widest
+    record and whether text holds NUL are observed during the write.
+
+    ``null_marker=None`` tries ``AUTO_NULL_MARKERS`` in order: a text value
+    equal to the marker fails the write, and the next marker is tried. A
+    given marker that collides raises ``NullMarkerCollision``.
     """
-    spread_df = spread(df)
-    if spread_df is df:
-        return _export_sized(df, path, cap, null_marker)
-    kept = spread_df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _export_sized(kept, path, cap, null_marker)
-    finally:
-        kept.unpersist()
+    candidates = AUTO_NULL_MARKERS if null_marker is None else (null_marker,)
+    source = spread(df)
+    for marker in candidates:
+        try:
+            return _write_sized(source, path, cap, marker)
+        except Exception as exc:
+            if "equals the null marker" not in str(exc):
+                raise
+    raise NullMarkerCollision(f"every null marker candidate {list(candidates)!r} equals some text value")
 
 
-def _export_sized(df: DataFrame, path: str, cap: int, null_marker: str | None) -> ExportPlan:
-    plan = size_export(df, cap, null_marker)
-    if not plan.split:
-        write_records(df, path, plan.null_marker, records_per_file=plan.records_per_file)
-        return plan
-    records = export_records(df, plan.null_marker)
-    width = F.octet_length("record") + F.lit(1)
-    ordinary = records.filter(width <= F.lit(plan.ordinary_record_bytes))
-    wide = records.filter(width > F.lit(plan.ordinary_record_bytes))
+def _write_sized(df: DataFrame, path: str, cap: int, marker: str) -> ExportPlan:
+    texts = _text_fields(df)
+    nul = F.lit(False)
+    for f in texts:
+        nul = nul | F.coalesce(F.contains(F.col(f"`{f.name}`"), F.lit(NUL)), F.lit(False))
+    rendered = df.select(record(df.schema, marker).alias("record"), nul.alias("_nul"))
+    classed = rendered.select(
+        "record", "_nul", (F.octet_length("record") + F.lit(1)).alias("_w")
+    ).withColumn("_c", _width_class(F.col("_w")))
+    per_file = F.greatest(F.lit(1).cast("long"), F.floor(F.lit(cap) / _class_bound(F.col("_c"))))
+    index = F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_INDEX_MASK))
+    slotted = classed.sortWithinPartitions("_c").withColumn(
+        SLOT_COLUMN,
+        F.concat_ws(
+            "-",
+            F.lpad(F.col("_c").cast("string"), 2, "0"),
+            F.spark_partition_id().cast("string"),
+            F.floor(index / per_file).cast("string"),
+        ),
+    )
+    observed = Observation("export")
     (
-        ordinary.write.mode("overwrite")
+        slotted.observe(
+            observed,
+            F.count(F.lit(1)).alias("rows"),
+            F.max("_w").alias("widest"),
+            F.max("_nul").alias("nul"),
+        )
+        .select("record", SLOT_COLUMN)
+        .write.mode("overwrite")
+        .partitionBy(SLOT_COLUMN)
         .option("compression", "none")
-        .option("maxRecordsPerFile", plan.ordinary_records_per_file)
         .text(path)
     )
-    wide.write.mode("append").option("compression", "none").option("maxRecordsPerFile", plan.records_per_file).text(path)
-    return plan
+    stats = observed.get
+    widest = int(stats["widest"] or 1)
+    return ExportPlan(
+        rows=int(stats["rows"]),
+        null_marker=marker,
+        max_record_bytes=widest,
+        records_per_file=max(1, cap // widest),
+        cap=cap,
+        has_nul=bool(stats["nul"]),
+    )
 
 
 def read_export(
@@ -297,11 +314,15 @@ def read_export(
 
 
 def export_file_report(spark: SparkSession, path: str) -> DataFrame:
-    """One row per non-empty export file: its name, size in bytes and record count."""
-    files = spark.read.option("pathGlobFilter", "part-*").text(path, wholetext=True)
+    """One row per non-empty export file: its name (with its slot folder), size in bytes and record count."""
+    files = (
+        spark.read.option("pathGlobFilter", "part-*")
+        .option("recursiveFileLookup", "true")
+        .text(path, wholetext=True)
+    )
     found = F.size(F.regexp_extract_all("value", F.lit(FILE_RECORD), 1)) - 1
     return files.select(
-        F.col("_metadata.file_name").alias("file"),
+        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1).alias("file"),
         F.col("_metadata.file_size").alias("size_bytes"),
         found.cast("long").alias("records"),
     ).filter(F.col("size_bytes") > 0)

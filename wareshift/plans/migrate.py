@@ -166,6 +166,7 @@ def _stage_files(spark: SparkSession, path: str) -> tuple[int, int]:
     listing = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "part-*")
+        .option("recursiveFileLookup", "true")
         .load(path)
         .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
         .first()
