@@ -209,3 +209,17 @@ def test_shared_tables_round_trip(spark, data_dir, table):
         back = ex.read_export(spark, path, df.schema, plan.null_marker, exact=exact)
         assert back.exceptAll(df).count() == 0, (table, exact)
         assert df.exceptAll(back).count() == 0, (table, exact)
+
+
+def test_rerun_replaces_the_prefix_even_in_dynamic_overwrite_mode(spark):
+    path = _scratch("rerun")
+    wide = spark.createDataFrame([(i, "y" * (i % 3000)) for i in range(300)], "id long, txt string")
+    narrow = spark.createDataFrame([(1, "a")], "id long, txt string")
+    ex.export_sized_files(wide, path, cap=4096)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        plan = ex.export_sized_files(narrow, path, cap=4096)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    back = ex.read_export(spark, path, narrow.schema, plan.null_marker, exact=plan.has_nul)
+    assert back.collect() == narrow.collect()

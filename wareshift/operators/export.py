@@ -260,6 +260,8 @@ def _write_sized(df: DataFrame, path: str, cap: int, marker: str) -> ExportPlan:
         )
         .select("record", SLOT_COLUMN)
         .write.mode("overwrite")
+        # The whole prefix is replaced, whatever the session's overwrite mode.
+        .option("partitionOverwriteMode", "static")
         .partitionBy(SLOT_COLUMN)
         .option("compression", "none")
         .text(path)

@@ -47,6 +47,7 @@ def stage_folder(spark: SparkSession, shared_folder: str, stage_prefix: str, tab
         .sortWithinPartitions(OBJECT_COLUMN, "record_no")
         .select("record", OBJECT_COLUMN)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(OBJECT_COLUMN)
         .option("compression", "none")
         .text(stage_prefix)
