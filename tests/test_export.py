@@ -193,10 +193,10 @@ def test_interval_zoned_and_small_types_round_trip(spark):
 
 
 def test_spread_only_touches_few_partition_sources(spark):
-    parallelism = spark.sparkContext.defaultParallelism
+    width = min(spark.sparkContext.defaultParallelism, ex.MAX_SPREAD)
     few = spark.range(100).coalesce(1)
-    many = spark.range(100).repartition(parallelism * 2)
-    assert ex.spread(few).rdd.getNumPartitions() == parallelism
+    many = spark.range(100).repartition(width * 2)
+    assert ex.spread(few).rdd.getNumPartitions() == width
     assert ex.spread(many) is many
 
 

@@ -169,18 +169,24 @@ def export_csv(df: DataFrame, path: str, null_marker: str = DEFAULT_NULL_MARKER)
     write_records(df, path, null_marker)
 
 
+# Most partitions a source in few pieces is spread over: the width of a
+# parallel export (16 sessions), so a small table on a large cluster is not
+# cut into thousands of tiny files.
+MAX_SPREAD = 16
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over the session's parallelism when its scan has fewer partitions.
+    """``df`` spread over up to ``MAX_SPREAD`` partitions when its scan has fewer.
 
     A large source already has a partition per file split and is returned as
     is. A source in few unsplittable pieces (one file, one row group) pays
-    one round-robin shuffle, so rendering and writing use every core and the
+    one round-robin shuffle, so rendering and writing run in parallel and the
     load reads as many files in parallel. Spark sorts rows before a
     round-robin split, so a retried task gets the same rows.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
+    width = min(df.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD)
+    if df.rdd.getNumPartitions() < width:
+        return df.repartition(width)
     return df
 
 
