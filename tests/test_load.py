@@ -160,6 +160,7 @@ def test_all_or_nothing_keeps_old_target(spark):
 
 
 def test_files_are_cut_into_records(spark):
+    # Staged files made up for the test: CRLF records, a quoted line feed, a blank line, a decoy name.
     folder = tempfile.mkdtemp(prefix="wareshift-files-")
     os.makedirs(os.path.join(folder, "sub"))
     with open(os.path.join(folder, "AUTH_export-1.csv"), "w", newline="") as fh:
@@ -346,6 +347,7 @@ def test_small_table_reasons(spark):
     spec = TableSpec(
         "D", "S", (ColumnSpec(1, "i", "I", "INTEGER", "int", 4, None), ColumnSpec(2, "v", "CV", "VARCHAR(2)", "varchar(2)", 2, None))
     )
+    # Records made up for the test: good, mistyped, too few and too many fields, too long.
     records = ['"1","a"', "2,b", '"x","c"', '"4"', '"5","e","f"', '"6","abc"']
     df = spark.createDataFrame([("S_export.csv", i + 1, r) for i, r in enumerate(records)], "object_key string, record_no long, record string")
     got = [(r["record_no"], r["reason"], r["i"], r["v"]) for r in ld.parse_records(df, spec).orderBy("record_no").collect()]
@@ -363,6 +365,7 @@ def test_oversized_staged_file_is_refused(spark):
     from wareshift.sources.stage import StagedFileTooLarge
 
     folder = tempfile.mkdtemp(prefix="wareshift-big-")
+    # A staged file made up for the test.
     with open(os.path.join(folder, "AUTH_export-1.csv"), "w") as fh:
         fh.write('"1","x"\n' * 100)
     with pytest.raises(StagedFileTooLarge):
