@@ -223,3 +223,14 @@ def test_rerun_replaces_the_prefix_even_in_dynamic_overwrite_mode(spark):
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     back = ex.read_export(spark, path, narrow.schema, plan.null_marker, exact=plan.has_nul)
     assert back.collect() == narrow.collect()
+
+
+def test_width_class_bounds_every_width_tightly(spark):
+    from pyspark.sql import functions as F
+
+    widths = [1, 127, 128, 129, 255, 256, 257, 4095, 4096, 4097, (1 << 20) - 1, 1 << 20, (1 << 20) + 1, (1 << 30) + 5]
+    df = spark.createDataFrame([(w,) for w in widths], "w long")
+    got = df.select("w", ex._class_bound(ex._width_class(F.col("w"))).alias("bound")).collect()
+    for r in got:
+        assert r["bound"] >= r["w"]
+        assert r["bound"] == 1 << ex.MIN_CLASS or r["bound"] // 2 < r["w"]
