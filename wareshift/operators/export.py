@@ -210,7 +210,12 @@ def _width_class(width: Column) -> Column:
 
 
 def export_sized_files(
-    df: DataFrame, path: str, cap: int = DEFAULT_FILE_CAP, null_marker: str | None = None
+    df: DataFrame,
+    path: str,
+    cap: int = DEFAULT_FILE_CAP,
+    null_marker: str | None = None,
+    *,
+    prefer_marker: str | None = None,
 ) -> ExportPlan:
     """Export in one pass, every file at most ``cap`` bytes unless it holds a single record.
 
@@ -223,9 +228,12 @@ def export_sized_files(
 
     ``null_marker=None`` tries ``AUTO_NULL_MARKERS`` in order: a text value
     equal to the marker fails the write, and the next marker is tried. A
-    given marker that collides raises ``NullMarkerCollision``.
+    given marker that collides raises ``NullMarkerCollision``. ``prefer_marker``
+    (say, the marker an earlier export of the table settled on) is tried first.
     """
     candidates = AUTO_NULL_MARKERS if null_marker is None else (null_marker,)
+    if null_marker is None and prefer_marker is not None:
+        candidates = (prefer_marker,) + tuple(m for m in candidates if m != prefer_marker)
     source = spread(df)
     for marker in candidates:
         try:

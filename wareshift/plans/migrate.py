@@ -227,13 +227,15 @@ def migrate_table(
     ok("describe")
 
     path = stage_prefix(stage_root, table)
-    reuse = read_manifest(spark, stage_root, table) if resume_from in ("stage", "create", "load") else None
+    previous = read_manifest(spark, stage_root, table)
+    reuse = previous if resume_from in ("stage", "create", "load") else None
     if reuse is not None:
         plan = reuse
     else:
         try:
             bound = apply_schema(_land_if_unstable(spark, src, source), spec)
-            plan = export_sized_files(bound, path, cap, null_marker)
+            prefer = previous.null_marker if previous is not None else None
+            plan = export_sized_files(bound, path, cap, null_marker, prefer_marker=prefer)
             write_manifest(spark, stage_root, table, plan)
         except Exception as exc:
             raise fail("export", exc) from exc
