@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wareshift.llm import quality, simhash
+from wareshift.llm import decontaminate, lines, mix, quality, simhash
 from wareshift.llm.common import stored
 from wareshift.session import read_table
 
@@ -20,19 +20,37 @@ def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return quality.accepted(docs)
 
 
+def line_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Removes passages that occurred before; documents of which nothing is left go."""
+    return lines.without_repeats(docs)
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates."""
     return simhash.keep_one(docs)
 
 
+def benchmark_decontamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drops documents that hold a passage of the ``benchmark`` table."""
+    return decontaminate.decontaminated(docs, read_table(spark, root, "benchmark"))
+
+
+def source_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The mix of all sources to target weights: a row for each time a document is taken."""
+    return mix.mixed(docs)
+
+
 STAGES = [
     ("quality rules", quality_rules),
+    ("line dedup", line_dedup),
     ("near-duplicates", near_duplicates),
+    ("benchmark decontamination", benchmark_decontamination),
+    ("source mix", source_mix),
 ]
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """The corpus that all stages leave of the ``documents`` table."""
+    """The mixed corpus that all stages leave of the ``documents`` table."""
     docs = read_table(spark, root, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, root), name.replace(" ", "-"))
