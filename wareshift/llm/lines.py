@@ -47,16 +47,17 @@ def repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
 
     Chunks are counted by their hashes; only the text of those that repeat is
     gathered, and a chunk goes if it equals the first occurrence byte by byte.
+    The joined tables grow with the corpus, so they are merged, never broadcast.
     """
     rows = _chunked(docs, id_column, text_column)
     keys = rows.select(F.explode(F.transform(_long("chunks"), lambda c: F.struct(*_keys(F.col("hashes"), c)))).alias("c")).select("c.key", "c.key2")
     repeated = stored(keys.groupBy("key", "key2").count().where("count > 1").select("key", "key2"), "repeated-chunks")
     passage = lambda c: F.array_join(F.slice("lines", c["first"] + 1, c["count"]), "\n").alias("passage")
     found = rows.select("id", "mark", F.explode(F.transform(_long("chunks"), lambda c: F.struct(c["first"].alias("first"), *_keys(F.col("hashes"), c), passage(c)))).alias("c"))
-    found = stored(found.select("id", "mark", "c.*").join(repeated, ["key", "key2"], "left_semi"), "occurrences")
+    found = stored(found.select("id", "mark", "c.*").join(repeated.hint("merge"), ["key", "key2"], "left_semi"), "occurrences")
     place = F.struct(F.col("id").isNull().alias("none"), "id", "mark", "first")
     originals = stored(found.groupBy("key", "key2").agg(F.min(F.struct(place.alias("place"), "passage")).alias("original")), "originals")
-    later = found.join(originals, ["key", "key2"]).where((F.col("original.passage") == F.col("passage")) & ~place.eqNullSafe(F.col("original.place")))
+    later = found.join(originals.hint("merge"), ["key", "key2"]).where((F.col("original.passage") == F.col("passage")) & ~place.eqNullSafe(F.col("original.place")))
     return later.groupBy("id", "mark").agg(F.collect_set("first").alias("gone"))
 
 
@@ -69,7 +70,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     are treated alike; single lines stay even if they repeat; NULL and empty
     texts are unchanged; an empty table gives an empty result.
     """
-    gone = stored(repeats(docs, id_column, text_column), "gone").select(F.col("id").alias("_id"), F.col("mark").alias("_mark"), "gone")
+    gone = stored(repeats(docs, id_column, text_column), "gone").select(F.col("id").alias("_id"), F.col("mark").alias("_mark"), "gone").hint("merge")
     rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("mark"))
     rows = rows.join(gone, F.col("id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark")), "left").select("row", "gone")
     chunked = _chunked(rows.select("row.*", F.col("gone").alias("_gone")), id_column, text_column)
