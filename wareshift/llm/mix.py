@@ -141,7 +141,7 @@ def mixed(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     streamed = stored(_streamed(docs, id_column, text_column, source_column, seed), "stream")
     shares = stored(targets(streamed), "shares")
     # Rows equal in id and text are alike, so what is taken of them may be spread over them in any way.
-    taken = _taken(streamed, shares).where("taken > 0").groupBy("id", "mark", "source").agg(F.min("slot").alias("slot"), F.max("size").alias("size"), F.sum("taken").alias("taken"))
+    taken = _taken(streamed, shares).where("taken > 0").groupBy("id", "mark", "source").agg(F.min("slot").alias("slot"), F.max("size").alias("size"), F.sum("taken").alias("taken")).hint("merge")
     keys = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("_id"), F.xxhash64(text_column).alias("_mark"), F.col(source_column).alias("_source"))
     keys = keys.dropDuplicates(["_id", "_mark", "_source"])
     both = keys.join(taken, F.col("_id").eqNullSafe(F.col("id")) & (F.col("_mark") == F.col("mark")) & F.col("_source").eqNullSafe(F.col("source")))

@@ -169,6 +169,6 @@ def keep_one(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     """
     marked = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), fingerprint(F.col(text_column), shingle).alias("fingerprint"))
     prints = stored(marked.select("id", "fingerprint"), "simhash")
-    kept = _classes(prints).where("fingerprint = chosen").select("chosen", "component_id")
+    kept = _classes(prints).where("fingerprint = chosen").select("chosen", "component_id").hint("merge")
     one = marked.join(kept, (F.col("fingerprint") == F.col("chosen")) & F.col("id").eqNullSafe(F.col("component_id")), "left_semi")
     return one.dropDuplicates(["fingerprint", "id"]).select("row.*")
