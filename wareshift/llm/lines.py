@@ -43,7 +43,9 @@ def _keys(hashes: Column, chunk: Column) -> list[Column]:
 
 
 def repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, mark, gone): for each document with repeated chunks the first lines of those to remove.
+    """(id, mark, gone, emptied): for each document with repeated chunks the first lines of those to remove.
+
+    ``emptied`` tells whether these are all its chunks.
 
     Chunks are counted by their hashes; only the text of those that repeat is
     gathered, and a chunk goes if it equals the first occurrence byte by byte.
@@ -53,12 +55,13 @@ def repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     keys = rows.select(F.explode(F.transform(_long("chunks"), lambda c: F.struct(*_keys(F.col("hashes"), c)))).alias("c")).select("c.key", "c.key2")
     repeated = stored(keys.groupBy("key", "key2").count().where("count > 1").select("key", "key2"), "repeated-chunks")
     passage = lambda c: F.array_join(F.slice("lines", c["first"] + 1, c["count"]), "\n").alias("passage")
-    found = rows.select("id", "mark", F.explode(F.transform(_long("chunks"), lambda c: F.struct(c["first"].alias("first"), *_keys(F.col("hashes"), c), passage(c)))).alias("c"))
-    found = stored(found.select("id", "mark", "c.*").join(repeated.hint("merge"), ["key", "key2"], "left_semi"), "occurrences")
+    found = rows.select("id", "mark", F.size("chunks").alias("chunks"), F.explode(F.transform(_long("chunks"), lambda c: F.struct(c["first"].alias("first"), *_keys(F.col("hashes"), c), passage(c)))).alias("c"))
+    found = stored(found.select("id", "mark", "chunks", "c.*").join(repeated.hint("merge"), ["key", "key2"], "left_semi"), "occurrences")
     place = F.struct(F.col("id").isNull().alias("none"), "id", "mark", "first")
     originals = stored(found.groupBy("key", "key2").agg(F.min(F.struct(place.alias("place"), "passage")).alias("original")), "originals")
     later = found.join(originals.hint("merge"), ["key", "key2"]).where((F.col("original.passage") == F.col("passage")) & ~place.eqNullSafe(F.col("original.place")))
-    return later.groupBy("id", "mark").agg(F.collect_set("first").alias("gone"))
+    gone = later.groupBy("id", "mark").agg(F.collect_set("first").alias("gone"), F.max("chunks").alias("chunks"))
+    return gone.select("id", "mark", "gone", (F.size("gone") == F.col("chunks")).alias("emptied"))
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", removed: str | None = None) -> DataFrame:
@@ -70,9 +73,10 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     are treated alike; single lines stay even if they repeat; NULL and empty
     texts are unchanged; an empty table gives an empty result.
     """
-    gone = stored(repeats(docs, id_column, text_column), "gone").select(F.col("id").alias("_id"), F.col("mark").alias("_mark"), "gone").hint("merge")
+    gone = stored(repeats(docs, id_column, text_column), "gone").select(F.col("id").alias("_id"), F.col("mark").alias("_mark"), "gone", "emptied").hint("merge")
     rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("mark"))
-    rows = rows.join(gone, F.col("id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark")), "left").select("row", "gone")
+    rows = rows.join(gone, F.col("id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark")), "left")
+    rows = (rows if removed else rows.where(~F.coalesce("emptied", F.lit(False)))).select("row", "gone")
     chunked = _chunked(rows.select("row.*", F.col("gone").alias("_gone")), id_column, text_column)
     left = F.filter("chunks", lambda c: ~F.array_contains(F.col("row._gone"), c["first"]))
     chunked = chunked.withColumn("left", F.when(F.col("row._gone").isNotNull(), left))
@@ -82,4 +86,4 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     columns = [F.when(changed, text).otherwise(F.col("row")[c]).alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns if c != removed]
     if removed:
         return chunked.select(*columns, F.when(changed, F.size("lines") - lines).otherwise(F.lit(0)).cast("long").alias(removed))
-    return chunked.where(~changed | (F.size("left") > 0)).select(*columns)
+    return chunked.select(*columns)

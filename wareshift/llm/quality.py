@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wareshift.llm.common import BLANKS, stored, words
+from wareshift.llm.common import BLANKS, same, stored, words
 
 #: Transformed statistics, and the least spread each is taken to have (counts of clean texts are often all zero).
 FEATURES = {"word_length": 0.10, "symbols": 0.05, "repeated_lines": 0.10, "repeated_words": 0.10, "capitals": 0.05}
@@ -191,12 +191,15 @@ def judged(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     return _judge(statistics, estimates(statistics)).drop("language", "source").withColumnRenamed("id", id_column)
 
 
-def accepted(docs: DataFrame, text_column: str = "text", groups: tuple[str, str] = ("lang", "source")) -> DataFrame:
+def accepted(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", groups: tuple[str, str] = ("lang", "source")) -> DataFrame:
     """The rows of ``docs`` that ``judged`` keeps, with all their columns.
 
-    The counts are taken twice, for the estimates and for the verdict, which
-    costs less than joining verdicts to whole texts.
+    Rows equal in id, text, language and source are alike and share a verdict.
     """
+    key = lambda language, source, row: [row[id_column].alias("id"), F.xxhash64(row[text_column]).alias("mark"), F.col(language).alias("language"), F.col(source).alias("source")]
     statistics = text_statistics(docs, text_column, groups)
-    found = estimates(stored(statistics.drop("row"), "quality"))
-    return _judge(statistics, found).where("kept").select("row.*")
+    statistics = stored(statistics.select(*key("language", "source", F.col("row")), *statistics.columns[3:]), "quality")
+    rejected = stored(_judge(statistics, estimates(statistics)).where("not kept").select("id", "mark", "language", "source").distinct(), "rejected")
+    rows = docs.select(F.struct("*").alias("row")).select("row", *key(f"row.{groups[0]}", f"row.{groups[1]}", F.col("row")))
+    # Verdicts grow with the corpus, so they are merged with the texts, never broadcast.
+    return rows.join(rejected.hint("merge"), same(rows, rejected, ["id", "mark", "language", "source"]), "left_anti").select("row.*")
