@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wareshift.llm.common import stored
+
 #: Bytes of a window. Shorter ones are filled with zeros.
 WINDOW = 192
 WIDTHS = (2, 3, 4)
@@ -129,7 +131,7 @@ def labelled_windows(docs: DataFrame, text_column: str = "text", language_column
     Texts are chosen, and a place in each, by a hash of the text, so reruns agree.
     """
     texts = docs.select(F.col(text_column).alias("text"), F.col(language_column).alias("language")).where(r"language is not null and text rlike '\\p{L}'")
-    counts = texts.groupBy("language").agg(F.count("*").alias("n"))
+    counts = stored(texts.groupBy("language").agg(F.count("*").alias("n")), "languages")
     picked = F.pmod(F.xxhash64(F.lit(1), "text"), F.lit(1_000_000)) < F.lit(1_000_000.0) * most / F.col("n")
     start = F.pmod(F.xxhash64(F.lit(2), "text"), F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1)
     found = texts.join(counts, "language").where(picked).select("language", F.substring("text", start.cast("int") + 1, F.lit(WINDOW)).alias("text"))
