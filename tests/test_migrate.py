@@ -112,11 +112,11 @@ def test_failed_load_keeps_the_old_target(spark):
     source, df = _source(spark, ROWS)
     work, targets, log = _env(spark)
     first = migrate_table(spark, _config(spark), _catalog(spark), source, "ORDERS", f"{work}/stage", targets, log)
-    # A code longer than CHAR(3) cannot be loaded.
+    # A code longer than CHAR(3) is refused before anything is exported.
     bad_source, _ = _source(spark, ROWS + [(4, "TOOLONG", None, None, None)])
     with pytest.raises(StepFailed) as err:
         migrate_table(spark, _config(spark), _catalog(spark), bad_source, "ORDERS", f"{work}/stage", targets, log)
-    assert err.value.step == "load"
+    assert err.value.step == "export"
     back = targets.table(first.target).toDF(*df.columns)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
     assert [t.name for t in spark.catalog.listTables(first.target.database)] == ["orders"]

@@ -48,6 +48,12 @@ def is_text(dt: T.DataType) -> bool:
     return isinstance(dt, (T.StringType, T.CharType, T.VarcharType))
 
 
+def _local_time_text(c: Column) -> Column:
+    """A zoneless timestamp with six fraction digits, whatever the session's time zone."""
+    text = c.cast("string")
+    return F.concat(F.regexp_extract(text, r"^[^.]*", 0), F.lit("."), F.rpad(F.regexp_extract(text, r"\.(\d+)$", 1), 6, "0"))
+
+
 def value_text(c: Column, dt: T.DataType) -> Column:
     """The value of ``c`` (of type ``dt``) as export text, before quoting."""
     if is_text(dt):
@@ -55,9 +61,12 @@ def value_text(c: Column, dt: T.DataType) -> Column:
     if isinstance(dt, T.DateType):
         return F.date_format(c, DATE_FORMAT)
     if isinstance(dt, T.TimestampNTZType):
-        return F.date_format(c, TIMESTAMP_NTZ_FORMAT)
+        return _local_time_text(c)
     if isinstance(dt, T.TimestampType):
-        return F.date_format(c, TIMESTAMP_FORMAT)
+        # Written in UTC: an offset's text has no room for the seconds of offsets before standard time.
+        seconds = (F.unix_micros(c).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+        utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+        return F.concat(_local_time_text(utc), F.lit("Z"))
     if isinstance(dt, T.BinaryType):
         return F.hex(c)
     if isinstance(dt, (T.ArrayType, T.StructType, T.MapType)):

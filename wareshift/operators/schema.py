@@ -8,6 +8,7 @@ metadata, bounded by the source's column limit per table.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -246,7 +247,8 @@ def apply_schema(df: DataFrame, spec: TableSpec) -> DataFrame:
 
     Fails when the column counts differ. A column whose source type differs
     from its catalog type is cast, and any value the cast would change or
-    drop fails the job instead of being silently altered.
+    drop fails the job instead of being silently altered, as does a text
+    longer than declared (an insert would cut its trailing blanks).
     """
     if len(df.columns) != len(spec.columns):
         raise ValueError(
@@ -256,6 +258,11 @@ def apply_schema(df: DataFrame, spec: TableSpec) -> DataFrame:
     for field, col_spec in zip(df.schema.fields, spec.columns):
         src = F.col(f"`{field.name}`")
         target = col_spec.frame_type
+        declared = re.fullmatch(r"(?:var)?char\((\d+)\)", (col_spec.table_type or "").lower())
+        if declared and isinstance(field.dataType, T.StringType):
+            too_long = F.raise_error(F.lit(f"value of {field.name} is longer than {col_spec.table_type}"))
+            out.append(F.when(F.length(src) > int(declared[1]), too_long).otherwise(src).alias(col_spec.name))
+            continue
         if field.dataType == target:
             out.append(src.alias(col_spec.name))
             continue

@@ -210,7 +210,7 @@ def migrate_table(
     redact = getattr(source, "redact", lambda text: text)
 
     def fail(step: str, exc: BaseException) -> StepFailed:
-        message = redact(f"{type(exc).__name__}: {exc}")[:4000]
+        message = redact(f"{type(exc).__name__}: {exc}")
         rows.append(log.row(db, table, step, FAILED, message=message))
         log.append(rows)
         return StepFailed(step, exc, db or None, message)
@@ -257,7 +257,7 @@ def migrate_table(
 
     try:
         staged = read_export(spark, path, spec.struct(), plan.null_marker, exact=plan.has_nul)
-        loaded = targets.commit(fresh, target, staged)
+        loaded = targets.commit(fresh, target, staged, expected=plan.rows)
     except Exception as exc:
         raise fail("load", exc) from exc
     ok("load", loaded)
@@ -303,7 +303,7 @@ def resume_stopped(
             target = f"{m['target_database']}.{m['target_schema']}.{m['target_table']}"
             outcomes.append((row["name"], m["source_database"], target, OK, None, res.rows_loaded, None))
         except StepFailed as exc:
-            outcomes.append((row["name"], exc.source_database, None, FAILED, exc.step, None, exc.message[:4000]))
+            outcomes.append((row["name"], exc.source_database, None, FAILED, exc.step, None, exc.message))
     return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
 
 
@@ -377,7 +377,7 @@ def migrate_all_mapped(
             target = f"{m['target_database']}.{m['target_schema']}.{m['target_table']}"
             return (name, m["source_database"], target, OK, None, res.rows_loaded, None)
         except StepFailed as exc:
-            return (name, exc.source_database, None, FAILED, exc.step, None, exc.message[:4000])
+            return (name, exc.source_database, None, FAILED, exc.step, None, exc.message)
 
     def run_group(names: list[str]) -> list[tuple]:
         return [run(n) for n in names]

@@ -34,6 +34,10 @@ def _plain(part: str) -> str:
     return _IDENT.sub("_", part.strip()).strip("_").lower() or "_"
 
 
+class IncompleteLoad(RuntimeError):
+    """The stage doesn't hold the rows that were exported."""
+
+
 @dataclass(frozen=True)
 class TargetName:
     catalog: str | None
@@ -109,16 +113,19 @@ class TargetCatalog:
         self._create(fresh, spec)
         return fresh
 
-    def commit(self, fresh: TargetName, target: TargetName, rows: DataFrame) -> int:
+    def commit(self, fresh: TargetName, target: TargetName, rows: DataFrame, expected: int | None = None) -> int:
         """Insert ``rows`` (by position) into ``fresh`` and swap it in as ``target``.
 
         On any failure the prepared table is dropped and ``target`` keeps its
-        rows. Returns the number of rows loaded.
+        rows; with ``expected`` given, another number of rows is a failure.
+        Returns the number of rows loaded.
         """
         observed = Observation("load")
         try:
             rows.observe(observed, F.count(F.lit(1)).alias("rows")).write.insertInto(fresh.sql)
             loaded = int(observed.get["rows"])
+            if expected is not None and loaded != expected:
+                raise IncompleteLoad(f"{loaded} rows were staged for {target.table}, {expected} were exported")
             self._swap_in(fresh, target)
         except Exception:
             self._drop(fresh)
