@@ -141,6 +141,11 @@ def normalised(archives: DataFrame, folder: str) -> DataFrame:
     return archives.mapInPandas(rewrite, "path string")
 
 
+def _spread(archives: DataFrame) -> DataFrame:
+    """A task for each archive; left alone, Spark would put the short list of paths into one."""
+    return archives.repartition(max(1, archives.count()))
+
+
 def _page(value: str | None) -> str | None:
     if value is None:
         return None
@@ -204,9 +209,9 @@ def archived_pages(
     original = F.when(~F.col("last").eqNullSafe(F.col("id")), F.col("last").cast("string"))
     records = records.join(repeated, "digest", "left").select("page", "url", "digest", "length", original.alias("original"), F.when(original.isNull(), F.col("payload")).alias("payload"))
     folder = new_work_dir(pages.sparkSession, "archives")
-    whole = stored(write_archives(records, folder, date), "archives").repartition("path")
-    single = stored(normalised(whole, folder), "archives").repartition("path")
+    whole = stored(write_archives(records, folder, date), "archives")
+    single = stored(normalised(_spread(whole), folder), "archives")
     kind = pages.schema[id_column].dataType
-    return read_archives(single).select(
+    return read_archives(_spread(single)).select(
         F.col("page").cast(kind).alias(id_column), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to")
     )
