@@ -121,7 +121,8 @@ def _estimate(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     """One concentration step: centre and scatter of each group's core, by the distances of the last estimate."""
     names = list(FEATURES)
     measured = _with_distance(rows, estimates).select("group", *names, "distance")
-    limits = measured.groupBy("group").agg(F.percentile_approx("distance", F.lit(CORE), F.lit(1000)).alias("limit"))
+    # A row per group: stored, its size is known, so Spark sends it to all tasks and no group's rows meet in one.
+    limits = stored(measured.groupBy("group").agg(F.percentile_approx("distance", F.lit(CORE), F.lit(1000)).alias("limit")), "limits")
     core = measured.join(limits, "group").where("distance <= limit")
     scatter = [
         (F.covar_pop(names[i], names[j]) + (F.lit(FEATURES[names[i]] ** 2) if i == j else F.lit(0.0))).alias(f"s_{i}_{j}")
