@@ -25,11 +25,12 @@ def _norm(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, decimal.Decimal):
-        return ("num", float(v))
+        return ("num", int(v) if v == v.to_integral_value() else float(v))
     if isinstance(v, float):
-        return ("num", float(f"{v:.12g}"))
+        short = float(f"{v:.12g}")
+        return ("num", int(short) if short.is_integer() else short)
     if isinstance(v, int):
-        return ("num", float(v))
+        return ("num", v)
     if isinstance(v, (dt.datetime, dt.date)):
         return v
     return v

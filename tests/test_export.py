@@ -192,12 +192,10 @@ def test_interval_zoned_and_small_types_round_trip(spark):
     assert sorted(str(r["m"]) for r in back.select("m").collect()) == sorted(str(r["m"]) for r in df.select("m").collect())
 
 
-def test_spread_only_touches_few_partition_sources(spark):
-    width = min(spark.sparkContext.defaultParallelism, ex.MAX_SPREAD)
-    few = spark.range(100).coalesce(1)
-    many = spark.range(100).repartition(width * 2)
-    assert ex.spread(few).rdd.getNumPartitions() == width
-    assert ex.spread(many) is many
+def test_rows_are_dealt_to_the_given_partitions(spark):
+    path = _scratch("partitions")
+    ex.export_sized_files(spark.range(100).coalesce(1), path, partitions=4)
+    assert ex.export_file_report(spark, path).count() == 4
 
 
 @pytest.mark.parametrize("table", ["nation", "customer", "orders", "events", "documents", "pages", "embeddings", "conversations", "lineitem"])

@@ -146,6 +146,11 @@ def spark_type_mapping(spark: SparkSession, root: str) -> DataFrame:
     return sch.spark_type_mapping(_columns(spark, root))
 
 
+def target_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded targets whose columns no longer match what their source's catalog implies, so that they need a re-create."""
+    return sch.target_drift(_config(spark, root), read_table(spark, root, "catalog_columns"), read_table(spark, root, "target_columns"))
+
+
 def unsupported_columns(spark: SparkSession, root: str) -> DataFrame:
     """Catalog columns no built-in Spark type carries, with the reason, so overrides can be supplied before migrating."""
     return sch.unsupported_columns(_columns(spark, root))

@@ -1,8 +1,9 @@
 """Jobs that move rows: extract, export, stage, create, load, and check the result.
 
-Each run works in a fresh folder under the session's work root and puts
-targets in session-catalog databases prefixed with that run's id, so runs
-never share files or tables.
+By default a run works in a fresh folder under the session's work root and puts
+targets in session-catalog databases prefixed with that run's id, so runs never
+share files or tables. Jobs with a ``work`` parameter load the mapped targets
+themselves when it is given; stage and step log are then kept in that folder.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from wareshift.operators import profile as prof
 from wareshift.operators import reconcile as rec
 from wareshift.operators import schema as sch
 from wareshift.operators.config import config_scan
-from wareshift.operators.runlog import RunLog
+from wareshift.operators.runlog import RunLog, resume_after_stop
 from wareshift.plans import migrate as plan
 from wareshift.plans.targets import TargetCatalog
 from wareshift.session import lower_names, new_work_dir, read_table
@@ -39,7 +40,10 @@ class Workspace:
     log: RunLog
 
 
-def workspace(spark: SparkSession, label: str) -> Workspace:
+def workspace(spark: SparkSession, label: str, folder: str | None = None) -> Workspace:
+    """A throwaway workspace, or with ``folder`` the permanent one: the mapped targets, with stage and log in ``folder``."""
+    if folder:
+        return Workspace(root=folder, stage_root=f"{folder}/stage", targets=TargetCatalog(spark), log=RunLog(spark, f"{folder}/run_log"))
     work = new_work_dir(spark, label)
     prefix = f"ws{uuid.uuid4().hex[:8]}_"
     return Workspace(
@@ -62,23 +66,45 @@ def _bound_source(spark: SparkSession, root: str, source_table: str) -> tuple[Da
     return sch.apply_schema(src, spec), spec
 
 
-def _run_migration(spark: SparkSession, root: str, source_table: str = DEFAULT_TABLE) -> tuple[Workspace, plan.MigrationResult]:
+def _run_migration(spark: SparkSession, root: str, source_table: str = DEFAULT_TABLE, work: str | None = None) -> tuple[Workspace, plan.MigrationResult]:
     config, catalog, source = _inputs(spark, root)
-    ws = workspace(spark, "migrate")
+    ws = workspace(spark, "migrate", work)
     result = plan.migrate_table(spark, config, catalog, source, source_table, ws.stage_root, ws.targets, ws.log)
     return ws, result
 
 
-def migrate_table(spark: SparkSession, root: str, source_table: str = DEFAULT_TABLE) -> DataFrame:
+def migrate_table(spark: SparkSession, root: str, source_table: str = DEFAULT_TABLE, work: str | None = None) -> DataFrame:
     """Full refresh of the table's mapped target; returns the loaded target (lower-case column names)."""
-    ws, result = _run_migration(spark, root, source_table)
+    ws, result = _run_migration(spark, root, source_table, work)
     return lower_names(ws.targets.table(result.target))
 
 
-def migrate_all_mapped(spark: SparkSession, root: str, parallelism: int = 2) -> DataFrame:
+def cutover_wave(spark: SparkSession, root: str, source_tables: str = "LEDGER_ENTRIES,CARD_AUTH", work: str | None = None) -> DataFrame:
+    """Refresh the permanent targets of related tables together, all or none; one row per table compares it with its source."""
+    config, catalog, source = _inputs(spark, root)
+    ws = workspace(spark, "cutover", work or new_work_dir(spark, "cutover"))
+    results = plan.migrate_together(spark, config, catalog, source, source_tables.split(","), ws.stage_root, ws.targets, ws.log)
+    rows = []
+    for name, done in zip(source_tables.split(","), results):
+        bound = sch.apply_schema(source.read(done.mapping["source_database"], done.mapping["source_table"]), done.spec)
+        loaded = ws.targets.table(done.target)
+        counts = rec.row_counts(bound, loaded, name).first()
+        target_name = ".".join(done.mapping[c] for c in ("target_database", "target_schema", "target_table"))
+        rows.append((name, target_name, counts["source_rows"], counts["target_rows"], rec.roundtrip_diff(bound, loaded, bound.columns[0]).isEmpty()))
+    return spark.createDataFrame(rows, "source_table string, target_name string, source_rows bigint, target_rows bigint, same_rows boolean")
+
+
+def rerun_stopped(spark: SparkSession, root: str, work: str) -> DataFrame:
+    """Rerun every mapped table that the step log in ``work`` shows as not fully loaded, from the step it stopped at."""
+    config, catalog, source = _inputs(spark, root)
+    ws = workspace(spark, "rerun", work)
+    return plan.resume_stopped(spark, config, catalog, source, ws.stage_root, ws.targets, ws.log, resume_after_stop(ws.log.read(), config))
+
+
+def migrate_all_mapped(spark: SparkSession, root: str, parallelism: int = 2, work: str | None = None) -> DataFrame:
     """Full refresh of every mapped source table, tables sharing a target one after another; one outcome row per table."""
     config, catalog, source = _inputs(spark, root)
-    ws = workspace(spark, "migrate-all")
+    ws = workspace(spark, "migrate-all", work)
     return plan.migrate_all_mapped(
         spark, config, catalog, source, ws.stage_root, ws.targets, ws.log, parallelism=parallelism,
         indices=read_table(spark, root, "catalog_indices"),

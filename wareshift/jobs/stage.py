@@ -8,10 +8,13 @@ from wareshift.jobs.migration import workspace
 from wareshift.operators import load as ld
 from wareshift.operators import stage as stg
 from wareshift.operators.config import config_scan, resolve_mapping
-from wareshift.operators.schema import resolve_table
+from wareshift.operators.reconcile import record_differences
+from wareshift.operators.runlog import OK
+from wareshift.operators.schema import apply_schema, resolve_table
 from wareshift.plans.load import load_staged_table
 from wareshift.session import lower_names, new_work_dir, read_table
 from wareshift.sources.stage import distinct_records, table_objects
+from wareshift.sources.tables import FolderSource
 
 DEFAULT_STAGED_TABLE = "CARD_AUTH"
 DEFAULT_STAGED_DATABASE = "PAYMENTS"
@@ -76,12 +79,12 @@ def _mapped_spec(spark: SparkSession, root: str, table: str):
     return mapping, spec
 
 
-def load_stage_with_rejects(spark: SparkSession, root: str, table: str = DEFAULT_STAGED_TABLE) -> DataFrame:
-    """Load a table's staged objects into its target, quarantining bad records; returns the target (lower-case names)."""
+def _load_with_rejects(spark: SparkSession, root: str, table: str, work: str | None):
+    """Workspace, target and column spec after ``table``'s staged objects were loaded."""
     mapping, spec = _mapped_spec(spark, root, table)
-    ws = workspace(spark, "load-rejects")
+    ws = workspace(spark, "load-rejects", work)
     target = ws.targets.name(mapping["target_database"], mapping["target_schema"], mapping["target_table"])
-    result = load_staged_table(
+    load_staged_table(
         spark,
         _records(spark, root),
         mapping["source_table"],
@@ -92,16 +95,41 @@ def load_stage_with_rejects(spark: SparkSession, root: str, table: str = DEFAULT
         log=ws.log,
         source_database=mapping["source_database"],
     )
-    return lower_names(ws.targets.table(result.target))
+    return ws, target, spec
+
+
+def load_stage_with_rejects(spark: SparkSession, root: str, table: str = DEFAULT_STAGED_TABLE, work: str | None = None) -> DataFrame:
+    """Load a table's staged objects into its target, quarantining bad records; returns the target (lower-case names)."""
+    ws, target, _ = _load_with_rejects(spark, root, table, work)
+    return lower_names(ws.targets.table(target))
+
+
+def _current_rows(spark: SparkSession, root: str, spec) -> DataFrame:
+    return apply_schema(FolderSource(spark, root).read(spec.database, spec.table), spec)
+
+
+def delta_load(spark: SparkSession, root: str, table: str = DEFAULT_STAGED_TABLE, key: str = "AUTH_ID", work: str | None = None) -> DataFrame:
+    """Bring the target that the staged objects filled up to date with its source, keeping rows the source has purged."""
+    ws, target, spec = _load_with_rejects(spark, root, table, work)
+    renewed = ws.targets.renew(target, spec, _current_rows(spark, root, spec), key)
+    ws.log.write(spec.database, spec.table, "load", OK, row_count=renewed)
+    return lower_names(ws.targets.table(target))
+
+
+def source_target_diff(spark: SparkSession, root: str, table: str = DEFAULT_STAGED_TABLE, key: str = "AUTH_ID") -> DataFrame:
+    """Every record that differs between a source and the target its staged objects filled, and how."""
+    ws, target, spec = _load_with_rejects(spark, root, table, None)
+    return record_differences(_current_rows(spark, root, spec), ws.targets.table(target), key)
 
 
-def load_csv(spark: SparkSession, root: str, table: str = DEFAULT_DIMENSION) -> DataFrame:
-    """All-or-nothing load of a table's staged objects into its existing target; returns the target."""
+def load_csv(spark: SparkSession, root: str, table: str = DEFAULT_DIMENSION, work: str | None = None) -> DataFrame:
+    """All-or-nothing insert of a table's staged objects into its target, created if absent; returns the target."""
     mapping, spec = _mapped_spec(spark, root, table)
-    ws = workspace(spark, "load")
+    ws = workspace(spark, "load", work)
     target = ws.targets.name(mapping["target_database"], mapping["target_schema"], mapping["target_table"])
-    ws.targets.replace_empty(target, spec)
-    result = load_staged_table(
+    if not ws.targets.exists(target):
+        ws.targets.replace_empty(target, spec)
+    load_staged_table(
         spark,
         _records(spark, root),
         mapping["source_table"],
@@ -110,8 +138,9 @@ def load_csv(spark: SparkSession, root: str, table: str = DEFAULT_DIMENSION) ->
         target,
         log=ws.log,
         source_database=mapping["source_database"],
+        keep_rows=True,
     )
-    return ws.targets.table(result.target)
+    return ws.targets.table(target)
 
 
 # --- DuckDB statements of what the jobs above return --------------------------

@@ -17,6 +17,7 @@ writing, for planning.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -36,8 +37,8 @@ from wareshift.sources.stage import read_stage_records
 
 DEFAULT_FILE_CAP = 52_428_800  # 50 MiB per export file
 
-# Null markers tried in order when the caller lets the export choose one:
-# the first that no text value equals is used.
+# Null markers that sizing tries in order when the caller gives none: the
+# first that no text value equals is used.
 AUTO_NULL_MARKERS = ("\\N", "\\N\\N", "\\NULL\\N", "␀")
 
 # Options under which Spark's CSV reader reads the export dialect back
@@ -169,27 +170,6 @@ def export_csv(df: DataFrame, path: str, null_marker: str = DEFAULT_NULL_MARKER)
     write_records(df, path, null_marker)
 
 
-# Most partitions a source in few pieces is spread over: the width of a
-# parallel export (16 sessions), so a small table on a large cluster is not
-# cut into thousands of tiny files.
-MAX_SPREAD = 16
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over up to ``MAX_SPREAD`` partitions when its scan has fewer.
-
-    A large source already has a partition per file split and is returned as
-    is. A source in few unsplittable pieces (one file, one row group) pays
-    one round-robin shuffle, so rendering and writing run in parallel and the
-    load reads as many files in parallel. Spark sorts rows before a
-    round-robin split, so a retried task gets the same rows.
-    """
-    width = min(df.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD)
-    if df.rdd.getNumPartitions() < width:
-        return df.repartition(width)
-    return df
-
-
 # Width classes are powers of two from 2**MIN_CLASS bytes; a row of class c
 # is at most 2**c bytes wide, so a file holding at most cap // 2**c rows of
 # class c stays within the cap.
@@ -209,13 +189,18 @@ def _width_class(width: Column) -> Column:
     return F.when(_class_bound(guess) < width, guess + 1).otherwise(guess)
 
 
+def new_null_marker() -> str:
+    """A null marker for one export, which text meets by an unlikely chance only."""
+    return f"{DEFAULT_NULL_MARKER}{uuid.uuid4().hex[:8]}"
+
+
 def export_sized_files(
     df: DataFrame,
     path: str,
     cap: int = DEFAULT_FILE_CAP,
     null_marker: str | None = None,
     *,
-    prefer_marker: str | None = None,
+    partitions: int | None = None,
 ) -> ExportPlan:
     """Export in one pass, every file at most ``cap`` bytes unless it holds a single record.
 
@@ -226,22 +211,17 @@ def export_sized_files(
     files fill up to the cap whatever the mix of widths. Row count, widest
     record and whether text holds NUL are observed during the write.
 
-    ``null_marker=None`` tries ``AUTO_NULL_MARKERS`` in order: a text value
-    equal to the marker fails the write, and the next marker is tried. A
-    given marker that collides raises ``NullMarkerCollision``. ``prefer_marker``
-    (say, the marker an earlier export of the table settled on) is tried first.
+    Without ``null_marker`` the export makes one of its own. A text value equal
+    to the marker raises ``NullMarkerCollision``. ``partitions`` deals the rows
+    to so many tasks first, for a source in few files that can't be split.
     """
-    candidates = AUTO_NULL_MARKERS if null_marker is None else (null_marker,)
-    if null_marker is None and prefer_marker is not None:
-        candidates = (prefer_marker,) + tuple(m for m in candidates if m != prefer_marker)
-    source = spread(df)
-    for marker in candidates:
-        try:
-            return _write_sized(source, path, cap, marker)
-        except Exception as exc:
-            if "equals the null marker" not in str(exc):
-                raise
-    raise NullMarkerCollision(f"every null marker candidate {list(candidates)!r} equals some text value")
+    marker = null_marker or new_null_marker()
+    try:
+        return _write_sized(df.repartition(partitions) if partitions else df, path, cap, marker)
+    except Exception as exc:
+        if "equals the null marker" in str(exc):
+            raise NullMarkerCollision(f"a text value equals the null marker {marker!r}") from exc
+        raise
 
 
 def _write_sized(df: DataFrame, path: str, cap: int, marker: str) -> ExportPlan:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def row_counts(source: DataFrame, target: DataFrame, source_table: str) -> DataFrame:
@@ -14,12 +15,20 @@ def row_counts(source: DataFrame, target: DataFrame, source_table: str) -> DataF
     )
 
 
+def _narrow(c: Column, dt: T.DataType) -> Column:
+    """A value of at most 16 bytes that stands for ``c`` when distinct values are counted: two hashes for wide types."""
+    if not isinstance(dt, (T.StringType, T.BinaryType, T.ArrayType, T.StructType)):
+        return c
+    return F.when(c.isNotNull(), F.struct(F.xxhash64(c).alias("a"), F.xxhash64(F.lit(1), c).alias("b")))
+
+
 def _column_counts(df: DataFrame, prefix: str) -> DataFrame:
     fields = df.columns
+    narrow = df.select(*[_narrow(F.col(f"`{f.name}`"), f.dataType).alias(f"v{i}") for i, f in enumerate(df.schema.fields)])
     aggs = []
-    for i, c in enumerate(fields):
-        aggs += [F.count(F.col(f"`{c}`")).alias(f"n{i}"), F.count_distinct(F.col(f"`{c}`")).alias(f"d{i}")]
-    stats = df.agg(*aggs)
+    for i in range(len(fields)):
+        aggs += [F.count(f"v{i}").alias(f"n{i}"), F.count_distinct(f"v{i}").alias(f"d{i}")]
+    stats = narrow.agg(*aggs)
     stack = ", ".join(f"'{c.replace(chr(39), chr(39) * 2)}', n{i}, d{i}" for i, c in enumerate(fields))
     return stats.selectExpr(
         f"stack({len(fields)}, {stack}) as (column_name, {prefix}_non_null, {prefix}_distinct)"
@@ -66,3 +75,32 @@ def roundtrip_diff(source: DataFrame, back: DataFrame, key: str) -> DataFrame:
         F.col(f"`{key}`"),
         F.abs(F.col("_ns") - F.col("_nf")).cast("long").alias("copies"),
     )
+
+
+def record_differences(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """Every key whose target rows differ from its source row: (key, difference, target_rows, changed_columns).
+
+    ``source`` has a row per key and no NULL keys; ``target`` has the same
+    columns by position. ``difference`` is ``missing`` (source only), ``extra``
+    (target only), ``changed`` (some target row differs; ``changed_columns``
+    names where, in column order) or ``repeated`` (several rows, all equal to the
+    source's). NULL equals NULL only. Target rows without a key are one ``extra`` group.
+    """
+    target = target.toDF(*source.columns)
+    others = [c for c in source.columns if c.lower() != key.lower()]
+    pack = lambda df, name: df.select(F.col(key).alias("_key"), F.struct(*[F.col(f"`{c}`") for c in others]).alias(name))
+    ours, theirs = pack(source, "_s"), pack(target, "_t")
+    differs = [(~F.col("_s")[c].eqNullSafe(F.col("_t")[c])).alias(f"_{i}") for i, c in enumerate(others)]
+    # Rows without a key pair with nothing; kept out of the join, they can't gather in one task.
+    paired = theirs.where(F.col("_key").isNotNull()).join(ours, "_key", "left").select("_key", F.col("_s").isNotNull().alias("_known"), *differs)
+    found = paired.groupBy("_key").agg(
+        F.count(F.lit(1)).alias("target_rows"), F.max("_known").alias("_known"), *[F.max(f"_{i}").alias(f"_{i}") for i in range(len(others))]
+    )
+    changed = F.filter(F.array(*[F.when(F.col(f"_{i}"), F.lit(c.lower())) for i, c in enumerate(others)]), lambda c: c.isNotNull())
+    kind = F.when(~F.col("_known"), "extra").when(F.size(changed) > 0, "changed").when(F.col("target_rows") > 1, "repeated")
+    found = found.select("_key", kind.alias("difference"), "target_rows", F.when(kind == "changed", changed).alias("changed_columns")).where("difference is not null")
+    none = F.lit(None).cast("array<string>").alias("changed_columns")
+    missing = ours.select("_key").join(theirs.select("_key"), "_key", "left_anti").select("_key", F.lit("missing").alias("difference"), F.lit(0).cast("long").alias("target_rows"), none)
+    keyless = theirs.where(F.col("_key").isNull()).agg(F.count(F.lit(1)).alias("target_rows")).where("target_rows > 0")
+    keyless = keyless.select(F.lit(None).cast(source.schema[key].dataType).alias("_key"), F.lit("extra").alias("difference"), "target_rows", none)
+    return found.unionByName(missing).unionByName(keyless).withColumnRenamed("_key", key.lower())

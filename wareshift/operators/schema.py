@@ -127,6 +127,45 @@ def target_ddl(config: DataFrame, columns: DataFrame) -> DataFrame:
     return joined.select("source_table", "source_database", ddl.alias("ddl"))
 
 
+def _type_key(c: str) -> Column:
+    """A type's text without regard to case, blanks and the two names of int."""
+    return F.regexp_replace(F.regexp_replace(F.lower(c), r"\s+", ""), r"\binteger\b", "int")
+
+
+def target_drift(config: DataFrame, columns: DataFrame, target_columns: DataFrame) -> DataFrame:
+    """Mapped targets whose columns differ from what their source's catalog implies, one row per source and target.
+
+    Counts the columns that only one side has and those of another type, and
+    tells whether the shared ones stand in another order. Columns that need a
+    type override fit any type. Sources or targets without columns are left out.
+    """
+    source, target = ["source_database", "source_table"], ["target_database", "target_schema", "target_table"]
+    pairs = config.select(name_key("source_database").alias("source_database"), name_key("source_table").alias("source_table"), *target).distinct()
+    free = type_code().isin(*UDT_CODES)
+    wanted = columns.select(
+        name_key("database_name").alias("source_database"),
+        name_key("table_name").alias("source_table"),
+        name_key("column_name").alias("name"),
+        F.struct("column_id", "column_name", F.when(~F.coalesce(free, F.lit(False)), spark_type_sql()).alias("type")).alias("s"),
+    )
+    wanted = wanted.groupBy(*source, "name").agg(F.min("s").alias("s"))
+    present = target_columns.select(*target, name_key("column_name").alias("name"), F.struct("column_position", "column_name", F.col("data_type").alias("type")).alias("t"))
+    present = present.groupBy(*target, "name").agg(F.min("t").alias("t"))
+    known = pairs.join(wanted.select(*source).distinct(), source, "left_semi").join(present.select(*target).distinct(), target, "left_semi")
+    both = known.join(wanted, source).join(known.join(present, target), [*source, *target, "name"], "full")
+    shared = F.col("s").isNotNull() & F.col("t").isNotNull()
+    count = lambda condition: F.count(F.when(condition, 1))
+    # A table's columns are few, so those of one pair are ordered together.
+    places = F.transform(F.array_sort(F.collect_list(F.when(shared, F.struct("s.column_id", F.col("s.column_name").alias("n"), "t.column_position")))), lambda x: x["column_position"])
+    drift = both.groupBy(*source, *target).agg(
+        count(F.col("t").isNull()).alias("missing_columns"),
+        count(F.col("s").isNull()).alias("extra_columns"),
+        count(shared & (_type_key("s.type") != _type_key("t.type"))).alias("retyped_columns"),
+        (places != F.array_sort(places)).alias("reordered"),
+    )
+    return drift.where("missing_columns + extra_columns + retyped_columns > 0 or reordered")
+
+
 # --- one table, on the driver -------------------------------------------------
 
 

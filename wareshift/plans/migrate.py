@@ -12,7 +12,7 @@
 5. *load*: read the stage back by position into the new table and swap it
    in for the target.
 
-Each step's outcome goes to the run log (one append per table run); the
+Each step's outcome goes to the run log as the step ends; the
 first failing step logs ``FAILED`` and stops the run before the target is
 touched. Failure messages are redacted by the source (connection options
 never reach the log). Only the mapping row and the table's column list reach
@@ -101,6 +101,11 @@ def write_manifest(spark: SparkSession, stage_root: str, source_table: str, plan
     )
 
 
+def clear_manifest(spark: SparkSession, stage_root: str, source_table: str) -> None:
+    """Forget the table's last finished export, whose files a new one is about to replace."""
+    spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("overwrite").json(manifest_path(stage_root, source_table))
+
+
 def read_manifest(spark: SparkSession, stage_root: str, source_table: str) -> ExportPlan | None:
     """The plan of the table's last finished export, or None when there is none."""
     try:
@@ -152,12 +157,13 @@ def export_table(
     overrides: dict[str, str] | None = None,
     null_marker: str | None = None,
     cap: int = DEFAULT_FILE_CAP,
+    partitions: int | None = None,
 ) -> ExportResult:
     """Export-only run: mapping and columns resolved, rows written under ``<SOURCE_TABLE>_export/``."""
     mapping, spec, src = describe_for_export(config, catalog, source, source_table, overrides)
     rows = apply_schema(_land_if_unstable(spark, src, source), spec)
     path = stage_prefix(export_root, mapping["source_table"])
-    plan = export_sized_files(rows, path, cap, null_marker)
+    plan = export_sized_files(rows, path, cap, null_marker, partitions=partitions)
     return ExportResult(mapping, spec, path, plan)
 
 
@@ -174,7 +180,32 @@ def _stage_files(spark: SparkSession, path: str) -> tuple[int, int]:
     return int(listing["files"]), int(listing["bytes"] or 0)
 
 
-def migrate_table(
+class _Steps:
+    """Logs the steps of one table's run as they end."""
+
+    def __init__(self, log: RunLog, source, source_table: str):
+        self.log, self.database, self.table = log, "", source_table
+        self.redact = getattr(source, "redact", lambda text: text)
+
+    def ok(self, step: str, row_count: int | None = None) -> None:
+        self.log.write(self.database, self.table, step, OK, row_count)
+
+    def failed(self, step: str, exc: BaseException) -> StepFailed:
+        message = self.redact(f"{type(exc).__name__}: {exc}")
+        self.log.write(self.database, self.table, step, FAILED, message=message)
+        return StepFailed(step, exc, self.database or None, message)
+
+
+@dataclass(frozen=True)
+class _Filled:
+    """A table filled with all exported rows, ready to take its target's place."""
+
+    fresh: TargetName
+    result: MigrationResult
+    steps: _Steps
+
+
+def _fill_new_table(
     spark: SparkSession,
     config: DataFrame,
     catalog: DataFrame,
@@ -188,81 +219,123 @@ def migrate_table(
     cap: int = DEFAULT_FILE_CAP,
     resume_from: str = "describe",
     split_on: str | None = None,
-) -> MigrationResult:
-    """Full refresh of the target mapped to ``source_table``; see the module docstring for the steps.
-
-    The table's log rows are appended in one write when the run ends, with
-    or without a failure; a run cut off before that leaves no rows, so a
-    resume starts the table over, which a full refresh makes safe.
-
-    ``resume_from`` (a step name) restarts a stopped run: with ``stage``,
-    ``create`` or ``load`` the export of the earlier run is reused when its
-    manifest says it finished, and the run goes on from there; otherwise the
-    table is exported again. Describe always runs, as it is cheap and the
-    later steps need its column list.
-    """
-    db, table = "", source_table
-    rows: list[tuple] = []
-
-    def ok(step: str, row_count: int | None = None) -> None:
-        rows.append(log.row(db, table, step, OK, row_count))
-
-    redact = getattr(source, "redact", lambda text: text)
-
-    def fail(step: str, exc: BaseException) -> StepFailed:
-        message = redact(f"{type(exc).__name__}: {exc}")
-        rows.append(log.row(db, table, step, FAILED, message=message))
-        log.append(rows)
-        return StepFailed(step, exc, db or None, message)
-
+    partitions: int | None = None,
+) -> _Filled:
+    """All steps of a full refresh but the last: the target isn't touched yet."""
+    steps = _Steps(log, source, source_table)
     try:
         first = resolve_mapping(config, source_table)
-        db, table = first["source_database"], first["source_table"]
+        steps.database, steps.table = first["source_database"], first["source_table"]
         mapping, spec, src = describe_for_export(
             config, catalog, source, source_table, overrides, mapping=first, split_on=split_on
         )
         target = targets.name(mapping["target_database"], mapping["target_schema"], mapping["target_table"])
     except Exception as exc:
-        raise fail("describe", exc) from exc
-    ok("describe")
+        raise steps.failed("describe", exc) from exc
+    steps.ok("describe")
 
+    table = steps.table
     path = stage_prefix(stage_root, table)
-    previous = read_manifest(spark, stage_root, table)
-    reuse = previous if resume_from in ("stage", "create", "load") else None
-    if reuse is not None:
-        plan = reuse
-    else:
-        try:
+    try:
+        plan = read_manifest(spark, stage_root, table) if resume_from in ("stage", "create", "load") else None
+        reused = plan is not None
+        if not reused:
+            # Without a manifest nobody loads the files of an export that didn't finish.
+            clear_manifest(spark, stage_root, table)
             bound = apply_schema(_land_if_unstable(spark, src, source), spec)
-            prefer = previous.null_marker if previous is not None else None
-            plan = export_sized_files(bound, path, cap, null_marker, prefer_marker=prefer)
+            plan = export_sized_files(bound, path, cap, null_marker, partitions=partitions)
             write_manifest(spark, stage_root, table, plan)
-        except Exception as exc:
-            raise fail("export", exc) from exc
-        ok("export", plan.rows)
+    except Exception as exc:
+        raise steps.failed("export", exc) from exc
+    if not reused:
+        steps.ok("export", plan.rows)
 
     try:
         files, _ = _stage_files(spark, path)
         if plan.rows and not files:
-            raise RuntimeError(f"no export files under the stage prefix for {db}.{table}")
+            raise RuntimeError(f"no export files under the stage prefix for {steps.database}.{table}")
     except Exception as exc:
-        raise fail("stage", exc) from exc
-    ok("stage")
+        raise steps.failed("stage", exc) from exc
+    steps.ok("stage")
 
     try:
         fresh = targets.prepare(target, spec)
     except Exception as exc:
-        raise fail("create", exc) from exc
-    ok("create")
+        raise steps.failed("create", exc) from exc
+    steps.ok("create")
 
     try:
         staged = read_export(spark, path, spec.struct(), plan.null_marker, exact=plan.has_nul)
-        loaded = targets.commit(fresh, target, staged, expected=plan.rows)
+        loaded = targets.fill(fresh, staged, expected=plan.rows)
+    except Exception as exc:
+        targets.abandon(fresh)
+        raise steps.failed("load", exc) from exc
+    return _Filled(fresh, MigrationResult(mapping, spec, target, path, plan, loaded, files), steps)
+
+
+def _replace_targets(targets: TargetCatalog, filled: list[_Filled]) -> None:
+    """Swap all filled tables in, or none, and log their loads."""
+    try:
+        targets.swap_in([(f.fresh, f.result.target) for f in filled])
     except Exception as exc:
-        raise fail("load", exc) from exc
-    ok("load", loaded)
-    log.append(rows)
-    return MigrationResult(mapping, spec, target, path, plan, loaded, files)
+        for f in filled:
+            targets.abandon(f.fresh)
+        raise [f.steps.failed("load", exc) for f in filled][0] from exc
+    for f in filled:
+        f.steps.ok("load", f.result.rows_loaded)
+
+
+def migrate_table(
+    spark: SparkSession,
+    config: DataFrame,
+    catalog: DataFrame,
+    source,
+    source_table: str,
+    stage_root: str,
+    targets: TargetCatalog,
+    log: RunLog,
+    **options,
+) -> MigrationResult:
+    """Full refresh of the target mapped to ``source_table``; see the module docstring for the steps.
+
+    Options: ``overrides`` (column types by name), ``null_marker``, ``cap``
+    (bytes of an export file), ``partitions`` (tasks that the rows are dealt to
+    before the export), ``split_on`` (column of parallel source reads) and
+    ``resume_from``.
+
+    ``resume_from`` (a step name) restarts a stopped run: with ``stage``,
+    ``create`` or ``load`` the export of the earlier run is reused when its
+    manifest says it finished, and the run goes on from there; otherwise the
+    table is exported again. Describe always runs, as it is cheap and the
+    later steps need its column list.
+    """
+    filled = _fill_new_table(spark, config, catalog, source, source_table, stage_root, targets, log, **options)
+    _replace_targets(targets, [filled])
+    return filled.result
+
+
+def migrate_together(
+    spark: SparkSession,
+    config: DataFrame,
+    catalog: DataFrame,
+    source,
+    source_tables: list[str],
+    stage_root: str,
+    targets: TargetCatalog,
+    log: RunLog,
+) -> list[MigrationResult]:
+    """Full refresh of several tables whose targets are replaced together, once all are loaded, or not at all."""
+    filled: list[_Filled] = []
+    try:
+        for name in source_tables:
+            filled.append(_fill_new_table(spark, config, catalog, source, name, stage_root, targets, log))
+    except StepFailed as exc:
+        for f in filled:
+            targets.abandon(f.fresh)
+            f.steps.failed("load", RuntimeError(f"not replaced, as {exc.step} of another table failed"))
+        raise
+    _replace_targets(targets, filled)
+    return [f.result for f in filled]
 
 
 def resume_stopped(
@@ -378,6 +451,8 @@ def migrate_all_mapped(
             return (name, m["source_database"], target, OK, None, res.rows_loaded, None)
         except StepFailed as exc:
             return (name, exc.source_database, None, FAILED, exc.step, None, exc.message)
+        except Exception as exc:
+            return (name, None, None, FAILED, None, None, getattr(source, "redact", str)(f"{type(exc).__name__}: {exc}"))
 
     def run_group(names: list[str]) -> list[tuple]:
         return [run(n) for n in names]

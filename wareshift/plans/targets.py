@@ -57,8 +57,9 @@ class TargetCatalog:
     """Where mapped targets live, and the operations a full refresh needs.
 
     ``location`` (optional) is the folder under which session-catalog
-    databases are created; ``prefix`` is put in front of their names, so
-    separate environments (or test runs) do not share tables.
+    databases are created, otherwise a new one in the session's warehouse;
+    ``prefix`` is put in front of their names, so separate environments (or
+    test runs) do not share tables.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None, prefix: str = ""):
@@ -79,9 +80,13 @@ class TargetCatalog:
         if target.catalog:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(target.catalog)}.{_quote(target.database)}")
             return
-        path = f"{self.location}/{target.database}.db".replace("\\", "\\\\").replace("'", "\\'")
-        location = f" LOCATION '{path}'" if self.location else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(target.database)}{location}")
+        # Folders of a database that an earlier, forgotten catalog held are left alone.
+        path = f"{self.location}/{target.database}.db" if self.location else f"{self._warehouse()}/{target.database}-{uuid.uuid4().hex[:12]}.db"
+        quoted = path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(target.database)} LOCATION '{quoted}'")
+
+    def _warehouse(self) -> str:
+        return self.spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
     def exists(self, target: TargetName) -> bool:
         return self.spark.catalog.tableExists(target.sql)
@@ -101,7 +106,7 @@ class TargetCatalog:
         fresh = target.sibling(f"{target.table}__new_{uuid.uuid4().hex[:8]}")
         self._create(fresh, spec)
         try:
-            self._swap_in(fresh, target)
+            self.swap_in([(fresh, target)])
         except Exception:
             self._drop(fresh)
             raise
@@ -113,6 +118,15 @@ class TargetCatalog:
         self._create(fresh, spec)
         return fresh
 
+    def fill(self, fresh: TargetName, rows: DataFrame, expected: int | None = None) -> int:
+        """Insert ``rows`` (by position) into a prepared table; returns their number, which must be ``expected`` if given."""
+        observed = Observation("load")
+        rows.observe(observed, F.count(F.lit(1)).alias("rows")).write.insertInto(fresh.sql)
+        loaded = int(observed.get["rows"])
+        if expected is not None and loaded != expected:
+            raise IncompleteLoad(f"{loaded} rows were staged for {fresh.table}, {expected} were exported")
+        return loaded
+
     def commit(self, fresh: TargetName, target: TargetName, rows: DataFrame, expected: int | None = None) -> int:
         """Insert ``rows`` (by position) into ``fresh`` and swap it in as ``target``.
 
@@ -120,18 +134,33 @@ class TargetCatalog:
         rows; with ``expected`` given, another number of rows is a failure.
         Returns the number of rows loaded.
         """
-        observed = Observation("load")
         try:
-            rows.observe(observed, F.count(F.lit(1)).alias("rows")).write.insertInto(fresh.sql)
-            loaded = int(observed.get["rows"])
-            if expected is not None and loaded != expected:
-                raise IncompleteLoad(f"{loaded} rows were staged for {target.table}, {expected} were exported")
-            self._swap_in(fresh, target)
+            loaded = self.fill(fresh, rows, expected)
+            self.swap_in([(fresh, target)])
         except Exception:
             self._drop(fresh)
             raise
         return loaded
 
+    def insert(self, target: TargetName, rows: DataFrame) -> int:
+        """Add ``rows`` (by position) to an existing target, which keeps its own; returns their number."""
+        return self.fill(target, rows)
+
+    def renew(self, target: TargetName, spec: TableSpec, rows: DataFrame, key: str) -> int:
+        """Replace the target's rows that share a key with ``rows`` by these; all its other rows stay.
+
+        A NULL key matches nothing. The new contents go to a table of their own
+        that is swapped in, so a failure leaves the target as it was. Returns the
+        number of ``rows`` loaded.
+        """
+        current = self.table(target)
+        matched = rows.select(F.col(key).alias("_key"))
+        others = current.where(F.col(key).isNotNull()).join(matched, F.col(key) == F.col("_key"), "left_anti")
+        observed = Observation("renewed")
+        renewed = rows.observe(observed, F.count(F.lit(1)).alias("rows"))
+        self.commit(self.prepare(target, spec), target, renewed.union(others).union(current.where(F.col(key).isNull())))
+        return int(observed.get["rows"])
+
     def abandon(self, fresh: TargetName) -> None:
         """Drop a prepared table that will not be committed."""
         self._drop(fresh)
@@ -145,18 +174,25 @@ class TargetCatalog:
         """
         return self.commit(self.prepare(target, spec), target, rows)
 
-    def _swap_in(self, fresh: TargetName, target: TargetName) -> None:
-        if not self.exists(target):
-            self._rename(fresh, target)
-            return
-        retired = target.sibling(f"{target.table}__old_{uuid.uuid4().hex[:8]}")
-        self._rename(target, retired)
+    def swap_in(self, pairs: list[tuple[TargetName, TargetName]]) -> None:
+        """Put each filled table (first) in its target's place (second): all of them, or none if a rename fails."""
+        done: list[tuple[TargetName, TargetName]] = []
+        retired = []
         try:
-            self._rename(fresh, target)
+            for fresh, target in pairs:
+                if self.exists(target):
+                    old = target.sibling(f"{target.table}__old_{uuid.uuid4().hex[:8]}")
+                    self._rename(target, old)
+                    done.append((target, old))
+                    retired.append(old)
+                self._rename(fresh, target)
+                done.append((fresh, target))
         except Exception:
-            self._rename(retired, target)
+            for before, now in reversed(done):
+                self._rename(now, before)
             raise
-        self._drop(retired)
+        for old in retired:
+            self._drop(old)
 
     def ensure_batched(self, target: TargetName, spec: TableSpec, batch_column: str) -> None:
         """Create ``target`` (if absent) with the spec's columns plus a ``batch_column`` partition.

@@ -67,9 +67,11 @@ def current_progress(spark: SparkSession, output_path: str) -> DataFrame:
     return latest_per_key(batches, "run_id", PROGRESS_COLUMNS)
 
 
-def log_stream(spark: SparkSession, folder: str, glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def log_stream(spark: SparkSession, folder: str, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Step-log files arriving in ``folder`` as a stream."""
-    reader = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(LOG_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(folder)
