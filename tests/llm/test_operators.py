@@ -165,13 +165,19 @@ def test_url_rules(spark):
 
 def test_repeated_passages_go_once(spark, nothing):
     rng = random.Random(2)
-    passage = [sentence(rng, 15) for _ in range(12)]
-    texts = ["\n".join([sentence(rng, 9) for _ in range(6)] + passage + [sentence(rng, 9) for _ in range(6)]) for _ in range(6)] + [None, "", "one line"]
-    found = {r.doc_id: r for r in lines.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), removed="removed").collect()}
-    assert found[0].text == texts[0] and [found[i].text for i in (6, 7, 8)] == texts[6:]
-    for i in range(1, 6):
-        left = found[i].text.split("\n")
-        assert found[i].removed > 0 and set(texts[i].split("\n")) - set(left) <= set(passage)
+    passages = [[sentence(rng, 15) for _ in range(n)] for n in (3, 4, 12)] + [[". ".join(sentence(rng, 9) for _ in range(7)) + "."]]
+    own = [[sentence(rng, 9) for _ in range(12)] for _ in range(12)]
+    texts = ["\n".join(o[:6] + passages[i % 4] + o[6:]) for i, o in enumerate(own)]
+    others = [None, "", "one line", "short\nlines", "short\nlines", texts[0], "\n".join(passages[1])]
+    table = spark.createDataFrame(list(enumerate(texts + others)) + [(None, texts[0]), (5, texts[5])], "doc_id long, text string")
+    found = lines.without_repeats(table, removed="removed").collect()
+    assert len(found) == len(texts + others) + 2
+    left = {r.doc_id: r.text for r in found}
+    assert [left[i] for i in range(4)] == texts[:4]
+    assert [left[i] for i in range(4, 12)] == ["\n".join(o) for o in own[4:]]
+    assert [left[i] for i in range(12, 19)] == others[:5] + ["", ""] and left[None] == ""
+    kept = lines.without_repeats(table)
+    assert kept.columns == table.columns and kept.count() == len(found) - 3
     assert lines.without_repeats(nothing).count() == 0
 
 

@@ -1,89 +1,134 @@
 """Removal of repeated passages by content-defined chunks of lines.
 
-A rolling hash over the hashes of two consecutive lines decides where a chunk
-ends. Boundaries so depend on nearby lines only, and a passage is cut alike
-wherever it stands, whatever precedes it. Of a chunk of several lines that
-occurs again, in the same or another document, the first occurrence stays.
+Long lines are wrapped at sentence ends, so that a paragraph on one line counts
+as several. Every line starts a chunk of two to four lines; a rolling hash over
+the hashes of neighbouring lines, or enough text, ends it. Where a chunk lies so
+depends on its own lines only, and a passage is cut alike whatever surrounds it.
+Lines of chunks that occurred before go, if together they are long enough and
+equal the earlier ones byte by byte.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wareshift.llm.common import stored
 
-#: A chunk ends after a line with a chance of one in so many.
+#: Characters after which a line is wrapped at the next sentence end.
+WRAP = 150
+LINE_ENDS = rf"(?<=\n)|(?<=[.!?] )(?<=[^\n]{{{WRAP}}})"
+#: The rolling hash ends a chunk after one line in so many.
 ENDS = 3
+#: Lines of the longest chunk.
+LONGEST = 4
+#: Characters that end a chunk of two lines or more, and that a passage must have to be removed.
+LEAST = 200
 
 
-def _chunked(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """(row, id, mark, lines, chunks): ``chunks`` holds each chunk's first line and number of lines; ``mark`` is the text's hash."""
-    rows = docs.select(
-        F.struct("*").alias("row"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("mark"), F.split(F.coalesce(text_column, F.lit("")), "\n").alias("lines")
-    )
-    rows = rows.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
-    turned = lambda h: F.shiftleft(h, 1).bitwiseOR(F.shiftrightunsigned(h, 63))
-    rolling = lambda h, i: h.bitwiseXOR(turned(F.coalesce(F.get("hashes", i - 1), F.lit(0).cast("long"))))
-    rows = rows.withColumn("rolled", F.transform("hashes", rolling))
-    ends = F.filter(F.sequence(F.lit(1), F.size("lines")), lambda i: (i == F.size("lines")) | (F.pmod(F.get("rolled", i - 1), F.lit(ENDS)) == 0))
-    rows = rows.withColumn("ends", ends)
-    chunk = lambda end, i: F.struct(F.coalesce(F.get("ends", i - 1), F.lit(0)).alias("first"), (end - F.coalesce(F.get("ends", i - 1), F.lit(0))).alias("count"))
-    return rows.withColumn("chunks", F.transform("ends", chunk)).drop("rolled", "ends")
+def _lines(text: Column) -> Column:
+    """The wrapped lines with the signs that end them; joined they give the text again."""
+    return F.split(F.coalesce(text, F.lit("")), LINE_ENDS)
 
 
-def _long(chunks: str) -> Column:
-    return F.filter(chunks, lambda c: c["count"] > 1)
+def _bare(line: Column) -> Column:
+    return F.rtrim(line, F.lit(" \r\n"))
 
 
-def _keys(hashes: Column, chunk: Column) -> list[Column]:
-    """Two independent hashes of a chunk's line hashes."""
-    own = F.slice(hashes, chunk["first"] + 1, chunk["count"])
-    return [F.xxhash64(own).alias("key"), F.xxhash64(F.lit(1), own).alias("key2")]
+def _chunks(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """(key, key2, place, filled, sizes) for every chunk.
 
+    The keys are two hashes of its lines' hashes, ``place`` names the document
+    (id and the text's hash) and the first line, ``sizes`` are the lines'
+    lengths, and ``filled`` counts the document's lines that aren't blank.
+    """
+    rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("mark"), F.transform(_lines(F.col(text_column)), _bare).alias("lines"))
+    rows = rows.select("id", "mark", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"), F.transform("lines", lambda line: F.length(line)).alias("sizes"))
+    turned = lambda h: F.shiftleft(h, 1).bitwiseOR(F.shiftrightunsigned(h, 63))
+    ends = lambda at: F.pmod(F.get("hashes", at).bitwiseXOR(turned(F.get("hashes", at - 1))), F.lit(ENDS)) == 0
+    total = lambda at, n: reduce(lambda a, b: a + b, [F.get("sizes", at + i) for i in range(n)])
+    count = lambda at: reduce(lambda longer, n: F.when(ends(at + n - 1) | (total(at, n) >= LEAST), n).otherwise(longer), range(LONGEST - 1, 1, -1), F.lit(LONGEST))
+    span = lambda at: F.struct(at.alias("first"), count(at).alias("count"))
+    starts = F.when(F.size("hashes") > 1, F.sequence(F.lit(0), F.size("hashes") - 2))
+    filled = F.size(F.filter("sizes", lambda n: n > 0)).alias("filled")
+    spans = rows.select("id", "mark", "hashes", "sizes", filled, F.explode(F.transform(starts, span)).alias("span"))
+    own = lambda values: F.slice(values, F.col("span.first") + 1, F.col("span.count"))
+    place = F.struct(F.col("id").isNull().alias("none"), "id", "mark", F.col("span.first").alias("line"))
+    return spans.select(F.xxhash64(own("hashes")).alias("key"), F.xxhash64(F.lit(1), own("hashes")).alias("key2"), place.alias("place"), "filled", own("sizes").alias("sizes"))
 
-def repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, mark, gone, emptied): for each document with repeated chunks the first lines of those to remove.
 
-    ``emptied`` tells whether these are all its chunks.
+def repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(id, mark, passages, emptied): for each document with repeated passages the first line and the lines of each.
 
-    Chunks are counted by their hashes; only the text of those that repeat is
-    gathered, and a chunk goes if it equals the first occurrence byte by byte.
-    The joined tables grow with the corpus, so they are merged, never broadcast.
+    The lines are those of the earlier occurrence. ``emptied`` tells whether the
+    passages hold all lines that aren't blank. Chunks are counted by their
+    hashes; text is gathered only for lines that repeat. The joined tables grow
+    with the corpus, so they are merged, never broadcast.
     """
-    rows = _chunked(docs, id_column, text_column)
-    keys = rows.select(F.explode(F.transform(_long("chunks"), lambda c: F.struct(*_keys(F.col("hashes"), c)))).alias("c")).select("c.key", "c.key2")
-    repeated = stored(keys.groupBy("key", "key2").count().where("count > 1").select("key", "key2"), "repeated-chunks")
-    passage = lambda c: F.array_join(F.slice("lines", c["first"] + 1, c["count"]), "\n").alias("passage")
-    found = rows.select("id", "mark", F.size("chunks").alias("chunks"), F.explode(F.transform(_long("chunks"), lambda c: F.struct(c["first"].alias("first"), *_keys(F.col("hashes"), c), passage(c)))).alias("c"))
-    found = stored(found.select("id", "mark", "chunks", "c.*").join(repeated.hint("merge"), ["key", "key2"], "left_semi"), "occurrences")
-    place = F.struct(F.col("id").isNull().alias("none"), "id", "mark", "first")
-    originals = stored(found.groupBy("key", "key2").agg(F.min(F.struct(place.alias("place"), "passage")).alias("original")), "originals")
-    later = found.join(originals.hint("merge"), ["key", "key2"]).where((F.col("original.passage") == F.col("passage")) & ~place.eqNullSafe(F.col("original.place")))
-    gone = later.groupBy("id", "mark").agg(F.collect_set("first").alias("gone"), F.max("chunks").alias("chunks"))
-    return gone.select("id", "mark", "gone", (F.size("gone") == F.col("chunks")).alias("emptied"))
+    chunks = _chunks(docs, id_column, text_column)
+    counted = chunks.groupBy("key", "key2").agg(F.count("*").alias("n"), F.min("place").alias("origin"))
+    repeated = stored(counted.where("n > 1").drop("n"), "repeated-chunks")
+    later = chunks.join(repeated.hint("merge"), ["key", "key2"]).where("place != origin or (place.id is null and place.mark != origin.mark)")
+    lines = later.select("place", "origin", "filled", F.posexplode("sizes").alias("i", "size"))
+    origin = F.struct("origin.none", "origin.id", "origin.mark", (F.col("origin.line") + F.col("i")).alias("line"))
+    lines = lines.groupBy("place.id", "place.mark", (F.col("place.line") + F.col("i")).alias("line")).agg(
+        F.min(origin).alias("origin"), F.max("size").alias("size"), F.max("filled").alias("filled")
+    )
+    # Consecutive lines share the difference of line number and rank.
+    rank = F.row_number().over(Window.partitionBy("id", "mark").orderBy("line"))
+    lines = lines.withColumn("passage", F.col("line") - rank)
+    lines = lines.withColumn("length", F.sum("size").over(Window.partitionBy("id", "mark", "passage"))).where(F.col("length") >= LEAST)
+    lines = stored(lines.select("id", "mark", "passage", "line", "size", "filled", F.col("origin.id").alias("o_id"), F.col("origin.mark").alias("o_mark"), F.col("origin.line").alias("o_line")), "repeated-lines")
+
+    wanted = lines.groupBy("o_id", "o_mark").agg(F.collect_set("o_line").alias("wanted")).hint("merge")
+    texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("mark"), F.col(text_column).alias("text"))
+    found = texts.join(wanted, F.col("id").eqNullSafe(F.col("o_id")) & (F.col("mark") == F.col("o_mark")))
+    found = found.select("o_id", "o_mark", "wanted", _lines(F.col("text")).alias("lines"))
+    found = found.select("o_id", "o_mark", F.explode(F.transform("wanted", lambda at: F.struct(at.alias("o_line"), _bare(F.get("lines", at)).alias("text")))).alias("line"))
+    # Rows equal in id and text give the same lines.
+    originals = found.groupBy(F.col("o_id").alias("_id"), F.col("o_mark").alias("_mark"), F.col("line.o_line").alias("_line")).agg(F.min("line.text").alias("text"))
+    same = F.col("o_id").eqNullSafe(F.col("_id")) & (F.col("o_mark") == F.col("_mark")) & (F.col("o_line") == F.col("_line"))
+    both = lines.join(originals.hint("merge"), same)
+    passages = both.groupBy("id", "mark", "passage").agg(
+        F.min("line").alias("first"), F.sort_array(F.collect_list(F.struct("line", "text"))).alias("lines"), F.count_if(F.col("size") > 0).alias("n"), F.max("filled").alias("filled")
+    )
+    passages = passages.withColumn("lines", F.transform("lines", lambda x: x["text"]))
+    gathered = passages.groupBy("id", "mark").agg(F.sort_array(F.collect_list(F.struct("first", "lines"))).alias("passages"), F.sum("n").alias("n"), F.max("filled").alias("filled"))
+    return gathered.select("id", "mark", "passages", (F.col("n") == F.col("filled")).alias("emptied"))
+
+
+def _without(lines: Column, passages: Column) -> Column:
+    """The text of ``lines`` without ``passages``; a line cut short by one ends there."""
+    start = lambda k: F.coalesce(F.get(passages, k - 1)["first"] + F.size(F.get(passages, k - 1)["lines"]), F.lit(0))
+    end = lambda k: F.coalesce(F.get(passages, k)["first"], F.size(lines))
+    part = lambda k: F.array_join(F.slice(lines, start(k) + 1, end(k) - start(k)), "")
+    closed = lambda text, k: F.when((k < F.size(passages)) & text.rlike(r"[^\n]\z"), F.concat(_bare(text), F.lit("\n"))).otherwise(text)
+    parts = F.transform(F.sequence(F.lit(0), F.size(passages)), part)
+    return F.array_join(F.transform(parts, closed), "")
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", removed: str | None = None) -> DataFrame:
     """``docs`` without repeated passages of two lines or more; documents of which nothing is left are dropped.
 
-    With ``removed`` given, a column of that name counts the lines taken out, and
-    emptied documents stay. The first occurrence is that with the least id, NULL
-    last. Defined results: rows equal in id and text count as one document and
-    are treated alike; single lines stay even if they repeat; NULL and empty
-    texts are unchanged; an empty table gives an empty result.
+    With ``removed`` given, a column of that name counts the lines taken out
+    (wrapped ones, see above), and emptied documents stay. The first occurrence
+    is that with the least id, NULL last. Defined results: rows equal in id and
+    text count as one document and are treated alike; single lines and passages
+    of under ``LEAST`` characters stay even if they repeat; NULL and empty texts
+    are unchanged; an empty table gives an empty result.
     """
-    gone = stored(repeats(docs, id_column, text_column), "gone").select(F.col("id").alias("_id"), F.col("mark").alias("_mark"), "gone", "emptied").hint("merge")
+    gone = stored(repeats(docs, id_column, text_column), "gone").select(F.col("id").alias("_id"), F.col("mark").alias("_mark"), "passages", "emptied").hint("merge")
     rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("mark"))
     rows = rows.join(gone, F.col("id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark")), "left")
-    rows = (rows if removed else rows.where(~F.coalesce("emptied", F.lit(False)))).select("row", "gone")
-    chunked = _chunked(rows.select("row.*", F.col("gone").alias("_gone")), id_column, text_column)
-    left = F.filter("chunks", lambda c: ~F.array_contains(F.col("row._gone"), c["first"]))
-    chunked = chunked.withColumn("left", F.when(F.col("row._gone").isNotNull(), left))
-    text = F.array_join(F.flatten(F.transform("left", lambda c: F.slice("lines", c["first"] + 1, c["count"]))), "\n")
-    lines = F.aggregate("left", F.lit(0), lambda n, c: n + c["count"])
-    changed = F.col("left").isNotNull()
-    columns = [F.when(changed, text).otherwise(F.col("row")[c]).alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns if c != removed]
+    rows = rows if removed else rows.where(~F.coalesce("emptied", F.lit(False)))
+    rows = rows.select("row", "passages", F.when(F.col("passages").isNotNull(), _lines(F.col("row")[text_column])).alias("lines"))
+    equal = lambda p: F.transform(F.slice("lines", p["first"] + 1, F.size(p["lines"])), _bare) == p["lines"]
+    rows = rows.select("row", "lines", F.filter("passages", equal).alias("passages"))
+    text = F.when(F.size("passages") > 0, _without(F.col("lines"), F.col("passages"))).otherwise(F.col("row")[text_column])
+    columns = [text.alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns if c != removed]
     if removed:
-        return chunked.select(*columns, F.when(changed, F.size("lines") - lines).otherwise(F.lit(0)).cast("long").alias(removed))
-    return chunked.select(*columns)
+        count = F.aggregate("passages", F.lit(0), lambda n, p: n + F.size(p["lines"]))
+        columns.append(F.coalesce(count, F.lit(0)).cast("long").alias(removed))
+    return rows.select(*columns)
