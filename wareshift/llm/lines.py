@@ -67,7 +67,7 @@ def repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     hashes; text is gathered only for lines that repeat. The joined tables grow
     with the corpus, so they are merged, never broadcast.
     """
-    chunks = _chunks(docs, id_column, text_column)
+    chunks = stored(_chunks(docs, id_column, text_column), "chunks")
     counted = chunks.groupBy("key", "key2").agg(F.count("*").alias("n"), F.min("place").alias("origin"))
     repeated = stored(counted.where("n > 1").drop("n"), "repeated-chunks")
     later = chunks.join(repeated.hint("merge"), ["key", "key2"]).where("place != origin or (place.id is null and place.mark != origin.mark)")
