@@ -107,6 +107,14 @@ def test_quality_rejects_what_lies_outside_the_bulk(spark):
     assert rejected == {r[0] for r in odd}
 
 
+def test_quality_rejects_a_large_minority_of_odd_texts(spark):
+    rng = random.Random(6)
+    plain = [(i, sentence(rng, 120), "en", "a", "", "") for i in range(200)]
+    odd = [(500 + i, " ".join(w.upper() + "***" for w in sentence(rng, 120).split()), "en", "a", "", "") for i in range(120)]
+    rejected = {r.doc_id for r in quality.judged(spark.createDataFrame(plain + odd, DOCS)).where("not kept").collect()}
+    assert rejected == {r[0] for r in odd}
+
+
 def test_mix_meets_targets(docs, rows, nothing):
     found = mix.mixture(docs).collect()
     assert len(found) == len(rows) and all(0 <= r.taken <= 3 * r.size for r in found)

@@ -2,9 +2,9 @@
 
 Each text is summed up in a few counts. Documents that pass the fixed rules are
 then compared with the bulk of their language and source: a minimum-covariance-
-determinant estimate (centre and scatter of the three quarters of the documents
-that lie closest together) gives each a Mahalanobis distance, and those far
-outside are rejected.
+determinant estimate (centre and scatter of the half of the documents that lie
+closest together) gives each a Mahalanobis distance, and those far outside are
+rejected. Odd documents can't shape the estimate while they are the minority.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from wareshift.llm.common import BLANKS, same, stored, words
 #: Transformed statistics, and the least spread each is taken to have (counts of clean texts are often all zero).
 FEATURES = {"word_length": 0.10, "symbols": 0.05, "repeated_lines": 0.10, "repeated_words": 0.10, "capitals": 0.05}
 #: Share of a group's documents that the estimate rests on.
-CORE = 0.75
-#: Concentration steps after the first estimate from medians and quartiles.
+CORE = 0.5
+#: Concentration steps after the first estimate from medians and median deviations.
 STEPS = 3
 #: Sources with fewer documents of a language are pooled; a pool smaller than this isn't judged.
 LEAST_ROWS = 40
@@ -133,12 +133,15 @@ def _estimate(rows: DataFrame, estimates: DataFrame) -> DataFrame:
 
 
 def _first_estimate(rows: DataFrame) -> DataFrame:
-    """Medians as the centre and quartile ranges as a diagonal scatter."""
+    """Medians as the centre and median absolute deviations as a diagonal scatter."""
     names = list(FEATURES)
-    quartiles = rows.groupBy("group").agg(*[F.percentile_approx(n, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(1000)).alias(n) for n in names])
-    spread = lambda n: F.greatest((F.col(n)[2] - F.col(n)[0]) / 1.349, F.lit(FEATURES[n]))
+    median = lambda value, name: F.percentile_approx(value, F.lit(0.5), F.lit(1000)).alias(name)
+    centres = stored(rows.groupBy("group").agg(*[median(F.col(n), f"c_{n}") for n in names]), "centres")
+    away = rows.join(centres, "group").groupBy("group").agg(*[median(F.abs(F.col(n) - F.col(f"c_{n}")), n) for n in names])
+    # A normal bulk's standard deviation is 1.4826 times its median absolute deviation.
+    spread = lambda n: F.greatest(1.4826 * F.col(n), F.lit(FEATURES[n]))
     lower = [(spread(names[i]) if i == j else F.lit(0.0)).alias(f"l_{i}_{j}") for i in range(len(names)) for j in range(i + 1)]
-    return stored(quartiles.select("group", *[F.col(n)[1].alias(f"c_{n}") for n in names], *lower), "scatter")
+    return stored(away.join(centres, "group").select("group", *[f"c_{n}" for n in names], *lower), "scatter")
 
 
 def _group(source: Column) -> Column:
