@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
+import math
 import os
 import random
 import re
@@ -201,6 +203,22 @@ def test_benchmark_passages_with_changed_words_are_found(spark, docs, nothing):
     assert decontaminate.contaminated(nothing, benchmark).count() == 0
 
 
+def test_every_overlap_of_four_words_in_five_gives_a_seed():
+    for length in range(decontaminate.SPAN, decontaminate.OVERLAP + 1):
+        for changed in itertools.combinations(range(length), length - math.ceil(length * decontaminate.AGREEING)):
+            windows = [[start + i in changed for i in range(decontaminate.SPAN)] for start in range(length - decontaminate.SPAN + 1)]
+            assert any(not any(c and m == "1" for c, m in zip(window, mask)) for window in windows for mask in decontaminate.MASKS), (length, changed)
+
+
+def test_a_passage_with_every_fifth_word_changed_is_found(spark):
+    rng = random.Random(7)
+    item = sentence(rng, 40).split()
+    text = " ".join("other" if i % 5 == 4 else w for i, w in enumerate(item))
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    table = spark.createDataFrame([(0, text), (1, sentence(rng, 300))], "doc_id long, text string")
+    assert [(r.id, r["items"]) for r in decontaminate.contaminated(table, benchmark).collect()] == [(0, [7])]
+
+
 def test_languages_of_unseen_texts(spark, nothing):
     rng = random.Random(5)
     vocabulary = {"x": "the of and that with from this".split(), "y": "der und das nicht über ein für".split()}

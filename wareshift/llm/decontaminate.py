@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from wareshift.llm.common import stored
 
-#: Places of a window that count (1) and that are ignored (0).
-MASKS = ("1101100111", "1110010111")
+#: Places of a window that count (1) and that are ignored (0). Any two places are ignored together by some mask, and
+#: however the words that may differ are spread over a compared stretch, some mask at some place of it misses them all.
+MASKS = ("0010110101", "1000111100", "0101010110", "0111100010", "1101001001", "1010001011")
 SPAN = len(MASKS[0])
 #: Words that are compared at a time around a hit, and the share of them that must agree.
 OVERLAP = 16
