@@ -191,6 +191,14 @@ def test_repeated_passages_go_once(spark, nothing):
     assert lines.without_repeats(nothing).count() == 0
 
 
+def test_lines_are_cut_alike_whatever_stands_before(spark):
+    rng = random.Random(8)
+    passage = [sentence(rng, 6) + ". " for _ in range(6)]
+    texts = [before + "".join(passage) for before in ("", "One. ", sentence(rng, 12) + ". ", sentence(rng, 30) + "! ")]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select(lines._lines(F.col("text")).alias("lines")).collect()
+    assert all([x for x in r["lines"] if x][-6:] == passage for r in found)
+
+
 def test_benchmark_passages_with_changed_words_are_found(spark, docs, nothing):
     rng = random.Random(4)
     item = sentence(rng, 40).split()

@@ -1,7 +1,7 @@
 """Removal of repeated passages by content-defined chunks of lines.
 
-Long lines are wrapped at sentence ends, so that a paragraph on one line counts
-as several. Every line starts a chunk of two to four lines; a rolling hash over
+Lines are wrapped at every sentence end, so that a paragraph on one line counts
+as several, cut alike whatever stands before it. Every line starts a chunk of two to four lines; a rolling hash over
 the hashes of neighbouring lines, or enough text, ends it. Where a chunk lies so
 depends on its own lines only, and a passage is cut alike whatever surrounds it.
 Lines of chunks that occurred before go, if together they are long enough and
@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from wareshift.llm.common import stored
 
-#: Characters after which a line is wrapped at the next sentence end.
-WRAP = 150
-LINE_ENDS = rf"(?<=\n)|(?<=[.!?] )(?<=[^\n]{{{WRAP}}})"
+#: Where lines end: after a line feed and after a sentence.
+LINE_ENDS = r"(?<=\n)|(?<=[.!?] )"
 #: The rolling hash ends a chunk after one line in so many.
 ENDS = 3
 #: Lines of the longest chunk.
