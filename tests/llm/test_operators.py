@@ -191,6 +191,20 @@ def test_repeated_passages_go_once(spark, nothing):
     assert lines.without_repeats(nothing).count() == 0
 
 
+def test_repeated_passages_go_from_their_first_line_to_their_last(spark):
+    rng = random.Random(9)
+    passages = [[sentence(rng, n) for _ in range(count)] for n, count in ((14, 3), (8, 5), (4, 10)) for _ in range(40)]
+    own = [[sentence(rng, 9) for _ in range(4)] for _ in range(2 * len(passages))]
+    blank = lambda i, text: text.replace("\n", "\n\n") if i % 2 else text
+    texts = [blank(i, "\n".join(o[:2] + passages[i % len(passages)] + o[2:])) for i, o in enumerate(own)]
+    single = "\n\n".join([sentence(rng, 60), sentence(rng, 60)])
+    texts += [single, *(sentence(rng, 9) + "\n\n" + line + "\n\n" + sentence(rng, 9) for line in single.split("\n\n"))]
+    texts.append("\n".join(sentence(rng, 3) for _ in range(20_000)))
+    left = {r.doc_id: r.text for r in lines.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    later = range(len(passages), len(own))
+    assert left == dict(enumerate(texts)) | {i: blank(i, "\n".join(own[i])) for i in later}
+
+
 def test_lines_are_cut_alike_whatever_stands_before(spark):
     rng = random.Random(8)
     passage = [sentence(rng, 6) + ". " for _ in range(6)]

@@ -1,29 +1,23 @@
-"""Removal of repeated passages by content-defined chunks of lines.
+"""Removal of repeated passages by pairs of neighbouring lines.
 
 Lines are wrapped at every sentence end, so that a paragraph on one line counts
-as several, cut alike whatever stands before it. Every line starts a chunk of two to four lines; a rolling hash over
-the hashes of neighbouring lines, or enough text, ends it. Where a chunk lies so
-depends on its own lines only, and a passage is cut alike whatever surrounds it.
-Lines of chunks that occurred before go, if together they are long enough and
-equal the earlier ones byte by byte.
+as several, cut alike whatever stands before it. Every two neighbouring lines
+make a pair, and blank lines belong to the line before them. A passage that
+occurred before consists of pairs that did, from its first line to its last, so
+it is found whole whatever surrounds it. Lines of such pairs go, if together
+they are long enough and equal the earlier ones byte by byte.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wareshift.llm.common import stored
 
-#: Where lines end: after a line feed and after a sentence.
-LINE_ENDS = r"(?<=\n)|(?<=[.!?] )"
-#: The rolling hash ends a chunk after one line in so many.
-ENDS = 3
-#: Lines of the longest chunk.
-LONGEST = 4
-#: Characters that end a chunk of two lines or more, and that a passage must have to be removed.
+#: Where lines end: after a line feed and after a sentence, but not before a blank line.
+LINE_ENDS = r"(?<=\n|[.!?] )(?=[ \r]*[^ \r\n])"
+#: Characters that a passage must have to be removed.
 LEAST = 200
 
 
@@ -36,40 +30,38 @@ def _bare(line: Column) -> Column:
     return F.rtrim(line, F.lit(" \r\n"))
 
 
-def _chunks(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """(key, key2, place, filled, sizes) for every chunk.
+def _pairs(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """(key, key2, place, filled, sizes) for every two neighbouring lines.
 
-    The keys are two hashes of its lines' hashes, ``place`` names the document
+    The keys are two hashes of the lines' hashes, ``place`` names the document
     (id and the text's hash) and the first line, ``sizes`` are the lines'
     lengths, and ``filled`` counts the document's lines that aren't blank.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("mark"), F.transform(_lines(F.col(text_column)), _bare).alias("lines"))
-    rows = rows.select("id", "mark", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"), F.transform("lines", lambda line: F.length(line)).alias("sizes"))
-    turned = lambda h: F.shiftleft(h, 1).bitwiseOR(F.shiftrightunsigned(h, 63))
-    ends = lambda at: F.pmod(F.get("hashes", at).bitwiseXOR(turned(F.get("hashes", at - 1))), F.lit(ENDS)) == 0
-    total = lambda at, n: reduce(lambda a, b: a + b, [F.get("sizes", at + i) for i in range(n)])
-    count = lambda at: reduce(lambda longer, n: F.when(ends(at + n - 1) | (total(at, n) >= LEAST), n).otherwise(longer), range(LONGEST - 1, 1, -1), F.lit(LONGEST))
-    span = lambda at: F.struct(at.alias("first"), count(at).alias("count"))
-    starts = F.when(F.size("hashes") > 1, F.sequence(F.lit(0), F.size("hashes") - 2))
-    filled = F.size(F.filter("sizes", lambda n: n > 0)).alias("filled")
-    spans = rows.select("id", "mark", "hashes", "sizes", filled, F.explode(F.transform(starts, span)).alias("span"))
-    own = lambda values: F.slice(values, F.col("span.first") + 1, F.col("span.count"))
-    place = F.struct(F.col("id").isNull().alias("none"), "id", "mark", F.col("span.first").alias("line"))
-    return spans.select(F.xxhash64(own("hashes")).alias("key"), F.xxhash64(F.lit(1), own("hashes")).alias("key2"), place.alias("place"), "filled", own("sizes").alias("sizes"))
+    rows = rows.select("id", "mark", F.transform("lines", lambda line: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("size"))).alias("lines"))
+    # Counted before the lines are dealt out, or each of a text's pairs would carry all its lines.
+    rows = rows.withColumn("filled", F.size(F.filter("lines", lambda line: line["size"] > 0)))
+    # The outer form, as Spark would otherwise cut and hash each text once more to see whether it has lines.
+    rows = rows.select("id", "mark", "filled", F.posexplode_outer(F.arrays_zip(F.col("lines").alias("a"), F.slice("lines", 2, F.size("lines")).alias("b"))).alias("line", "pair"))
+    # Only a text's first line can be blank.
+    rows = rows.where("pair.a.size > 0 and pair.b is not null")
+    place = F.struct(F.col("id").isNull().alias("none"), "id", "mark", "line")
+    hashes = [F.col("pair.a.hash"), F.col("pair.b.hash")]
+    return rows.select(F.xxhash64(*hashes).alias("key"), F.xxhash64(F.lit(1), *hashes).alias("key2"), place.alias("place"), "filled", F.array("pair.a.size", "pair.b.size").alias("sizes"))
 
 
 def repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, mark, passages, emptied): for each document with repeated passages the first line and the lines of each.
 
     The lines are those of the earlier occurrence. ``emptied`` tells whether the
-    passages hold all lines that aren't blank. Chunks are counted by their
+    passages hold all lines that aren't blank. Pairs are counted by their
     hashes; text is gathered only for lines that repeat. The joined tables grow
     with the corpus, so they are merged, never broadcast.
     """
-    chunks = stored(_chunks(docs, id_column, text_column), "chunks")
-    counted = chunks.groupBy("key", "key2").agg(F.count("*").alias("n"), F.min("place").alias("origin"))
-    repeated = stored(counted.where("n > 1").drop("n"), "repeated-chunks")
-    later = chunks.join(repeated.hint("merge"), ["key", "key2"]).where("place != origin or (place.id is null and place.mark != origin.mark)")
+    pairs = stored(_pairs(docs, id_column, text_column), "pairs")
+    counted = pairs.groupBy("key", "key2").agg(F.count("*").alias("n"), F.min("place").alias("origin"))
+    repeated = stored(counted.where("n > 1").drop("n"), "repeated-pairs")
+    later = pairs.join(repeated.hint("merge"), ["key", "key2"]).where("place != origin or (place.id is null and place.mark != origin.mark)")
     lines = later.select("place", "origin", "filled", F.posexplode("sizes").alias("i", "size"))
     origin = F.struct("origin.none", "origin.id", "origin.mark", (F.col("origin.line") + F.col("i")).alias("line"))
     lines = lines.groupBy("place.id", "place.mark", (F.col("place.line") + F.col("i")).alias("line")).agg(
