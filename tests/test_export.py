@@ -232,3 +232,14 @@ def test_width_class_bounds_every_width_tightly(spark):
     for r in got:
         assert r["bound"] >= r["w"]
         assert r["bound"] == 1 << ex.MIN_CLASS or r["bound"] // 2 < r["w"]
+
+
+def test_exported_csv_is_read_back_from_capped_files(spark, tmp_path):
+    from wareshift.jobs import migration
+
+    spark.range(2000).selectExpr("id", "if(id % 7 = 0, null, concat('row ', id)) as name").coalesce(1).write.parquet(str(tmp_path / "notes.parquet"))
+    found = migration.export_csv(spark, str(tmp_path), "notes", cap=4096)
+    files = [f.removeprefix("file://") for f in found.inputFiles()]
+    assert len(files) > 1 and all(os.path.getsize(f) <= 4096 for f in files)
+    want = [f'"{i}",' + ("\\N" if i % 7 == 0 else f'"row {i}"') for i in range(2000)]
+    assert sorted(r.record for r in found.collect()) == sorted(want)

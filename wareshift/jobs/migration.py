@@ -152,10 +152,10 @@ def dates_to_text(spark: SparkSession, root: str, table: str = "ledger_entries")
     return sch.dates_to_text(read_table(spark, root, table))
 
 
-def export_csv(spark: SparkSession, root: str, table: str = "run_log") -> DataFrame:
-    """Export a table as quoted CSV (null marker \\N) and return the records written."""
+def export_csv(spark: SparkSession, root: str, table: str = "run_log", cap: int = ex.DEFAULT_FILE_CAP) -> DataFrame:
+    """Export a table as quoted CSV (null marker \\N) in files of at most ``cap`` bytes and return the records written."""
     path = new_work_dir(spark, "export-csv")
-    ex.export_csv(read_table(spark, root, table), path)
+    ex.export_sized_files(read_table(spark, root, table), path, cap, ex.DEFAULT_NULL_MARKER)
     return read_stage_records(spark, path, glob="part-*").select("record")
 
 
