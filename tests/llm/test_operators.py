@@ -205,6 +205,27 @@ def test_repeated_passages_go_from_their_first_line_to_their_last(spark):
     assert left == dict(enumerate(texts)) | {i: blank(i, "\n".join(own[i])) for i in later}
 
 
+def test_text_gathered_from_several_documents_stays(spark):
+    rng = random.Random(12)
+    whole = [sentence(rng, 6) for _ in range(8)]
+    texts = ["\n".join([sentence(rng, 9), *whole[i : i + 2], sentence(rng, 9)]) for i in range(7)] + ["\n".join(whole)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in lines.without_repeats(table).collect()} == dict(enumerate(texts))
+
+
+def test_most_passages_of_over_fifty_words_go_wherever_they_stand(spark):
+    rng = random.Random(13)
+    clause = lambda: sentence(rng, rng.randrange(3, 16)) + rng.choice([". ", ", ", ". ", "; ", ".\n"])
+    prose = lambda words: "".join(clause() for _ in range(words // 6)).rstrip()
+    passages = [" ".join((prose(90)).split(" ")[: rng.randrange(51, 80)]) for _ in range(100)]
+    texts = [f"{prose(60)[: rng.randrange(50, 200)]} {passages[i % 100]} {prose(60)}" for i in range(300)]
+    left = {r.doc_id: r.text for r in lines.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert all(left[i] == texts[i] for i in range(100))
+    gone = [len(texts[i]) - len(left[i]) > len(passages[i % 100]) / 2 for i in range(100, 300)]
+    assert sum(gone) >= 0.9 * len(gone)
+    assert all(len(texts[i]) - len(left[i]) <= len(passages[i % 100]) for i in range(100, 300))
+
+
 def test_lines_are_cut_alike_whatever_stands_before(spark):
     rng = random.Random(8)
     passage = [sentence(rng, 6) + ". " for _ in range(6)]
@@ -218,13 +239,36 @@ def test_benchmark_passages_with_changed_words_are_found(spark, docs, nothing):
     item = sentence(rng, 40).split()
     changed = ["other" if i % 13 == 6 else w for i, w in enumerate(item)]
     texts = [sentence(rng, 30) + " " + " ".join(x) + " " + sentence(rng, 700) for x in (item, changed)] + [sentence(rng, 700), " ".join(item[:8]), None]
-    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, "too short"), (9, None)], "item_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, "not there"), (9, None)], "item_id long, text string")
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert sorted((r.id, r["items"]) for r in decontaminate.contaminated(table, benchmark).collect()) == [(0, [7]), (1, [7])]
     assert decontaminate.decontaminated(table, benchmark).count() == 3
+    assert decontaminate.decontaminated(table, benchmark.limit(0)).count() == 5
     assert decontaminate.contaminated(nothing, benchmark).count() == 0
 
 
+def test_benchmark_passages_match_all_pairs(spark):
+    rng = random.Random(14)
+    word = lambda: rng.choice("abcdefgh")
+    items = {i: [word() for _ in range(n)] for i, n in enumerate([1, 2, 3, 5, 7, 9, 10, 12, 15, 16, 20, 30] * 2) if i}
+    items[0] = ["zz"]
+    texts = []
+    for i in range(120):
+        held = [w if rng.random() < 0.9 else "x" for w in items[i % len(items)]]
+        texts.append([rng.choice("pqrstuvw") + str(rng.randrange(99)) for _ in range(rng.choice([0, 3, 500, 505, 1030]))] + held + ["end"])
+
+    def holds(text: list, item: list) -> bool:
+        least = lambda n: n if n < decontaminate.SPAN else math.ceil(n * decontaminate.AGREEING)
+        n = min(len(item), decontaminate.OVERLAP)
+        parts = [item[i : i + n] for i in range(len(item) - n + 1)]
+        return any(sum(a == b for a, b in zip(text[at : at + n], part)) >= least(n) for part in parts for at in range(len(text) - n + 1))
+
+    want = {(i, k) for i, text in enumerate(texts) for k, item in items.items() if holds(text, item)}
+    benchmark = spark.createDataFrame([(k, " ".join(v)) for k, v in items.items()], "item_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {(r.id, k) for r in decontaminate.contaminated(table, benchmark).collect() for k in r["items"]} == want
+
+
 def test_every_overlap_of_four_words_in_five_gives_a_seed():
     for length in range(decontaminate.SPAN, decontaminate.OVERLAP + 1):
         for changed in itertools.combinations(range(length), length - math.ceil(length * decontaminate.AGREEING)):

@@ -1,28 +1,37 @@
-"""Removal of repeated passages by pairs of neighbouring lines.
-
-Lines are wrapped at every sentence end, so that a paragraph on one line counts
-as several, cut alike whatever stands before it. Every two neighbouring lines
-make a pair, and blank lines belong to the line before them. A passage that
-occurred before consists of pairs that did, from its first line to its last, so
-it is found whole whatever surrounds it. Lines of such pairs go, if together
-they are long enough and equal the earlier ones byte by byte.
+"""Removal of repeated passages by content-defined chunks of lines.
+
+Texts are cut into lines at line feeds and punctuation, whatever stands before.
+A rolling hash over the hashes of neighbouring lines chooses where chunks begin:
+wherever it is the least of ``WINDOW`` in a row, and at long lines. The choice
+depends on the lines alone, so a passage is cut alike wherever it stands. Chunks that begin like one
+of an earlier document are laid beside that document, and the lines around are
+compared byte by byte: runs of equal lines go if they are long enough.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wareshift.llm.common import stored
 
-#: Where lines end: after a line feed and after a sentence, but not before a blank line.
-LINE_ENDS = r"(?<=\n|[.!?] )(?=[ \r]*[^ \r\n])"
-#: Characters that a passage must have to be removed.
-LEAST = 200
+#: Where lines end: after a line feed and after punctuation, but not before a blank line.
+LINE_ENDS = r"(?<=\n|[.!?,;:] |[。！？，；])(?=[ \r]*[^ \r\n])"
+#: A chunk begins in every ``WINDOW`` neighbouring places, and wherever two lines have ``LONG`` characters.
+WINDOW = 4
+LONG = 120
+#: Lines that are compared beyond the chunks that match; equal lines further off hold a chunk of their own.
+REACH = WINDOW + 1
+#: Characters that a passage must have to be removed, unless the caller says otherwise.
+LEAST = 150
+#: The lines of a much-repeated document are sent out in so many copies, to spread those that ask for them.
+COPIES = 16
+#: Documents that hold earlier passages are first told by a remainder; no more than so many exist.
+REMAINDERS = 1 << 20
 
 
 def _lines(text: Column) -> Column:
-    """The wrapped lines with the signs that end them; joined they give the text again."""
+    """The lines with the signs that end them; joined they give the text again."""
     return F.split(F.coalesce(text, F.lit("")), LINE_ENDS)
 
 
@@ -30,96 +39,117 @@ def _bare(line: Column) -> Column:
     return F.rtrim(line, F.lit(" \r\n"))
 
 
-def _pairs(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """(key, key2, place, filled, sizes) for every two neighbouring lines.
+def _mark(id_column: str, text_column: str) -> Column:
+    """A number for a document. Should two documents share it, the comparison of their lines tells them apart."""
+    return F.xxhash64(F.col(id_column), F.col(text_column))
 
-    The keys are two hashes of the lines' hashes, ``place`` names the document
-    (id and the text's hash) and the first line, ``sizes`` are the lines'
-    lengths, and ``filled`` counts the document's lines that aren't blank.
-    """
-    rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("mark"), F.transform(_lines(F.col(text_column)), _bare).alias("lines"))
-    rows = rows.select("id", "mark", F.transform("lines", lambda line: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("size"))).alias("lines"))
-    # Counted before the lines are dealt out, or each of a text's pairs would carry all its lines.
-    rows = rows.withColumn("filled", F.size(F.filter("lines", lambda line: line["size"] > 0)))
+
+def _chunks(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """(key, id, mark, line) for every chunk: hash of its first two lines, document and number of its first line."""
+    hashed = lambda line: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("size"))
+    lines = F.transform(F.transform(_lines(F.col(text_column)), _bare), hashed)
+    rows = docs.select(F.col(id_column).alias("id"), _mark(id_column, text_column).alias("mark"), lines.alias("lines"))
     # The outer form, as Spark would otherwise cut and hash each text once more to see whether it has lines.
-    rows = rows.select("id", "mark", "filled", F.posexplode_outer(F.arrays_zip(F.col("lines").alias("a"), F.slice("lines", 2, F.size("lines")).alias("b"))).alias("line", "pair"))
-    # Only a text's first line can be blank.
-    rows = rows.where("pair.a.size > 0 and pair.b is not null")
-    place = F.struct(F.col("id").isNull().alias("none"), "id", "mark", "line")
-    hashes = [F.col("pair.a.hash"), F.col("pair.b.hash")]
-    return rows.select(F.xxhash64(*hashes).alias("key"), F.xxhash64(F.lit(1), *hashes).alias("key2"), place.alias("place"), "filled", F.array("pair.a.size", "pair.b.size").alias("sizes"))
+    places = F.when(F.size("lines") > 1, F.sequence(F.lit(0), F.size("lines") - 2))
+    rows = rows.select("id", "mark", "lines", F.explode_outer(places).alias("line"))
+    at = lambda i: F.get("lines", F.col("line") + i)
+    rolling = lambda i: F.when(at(i).isNotNull() & at(i + 1).isNotNull(), F.xxhash64(at(i)["hash"], at(i + 1)["hash"]))
+    begins = at(0)["size"] + at(1)["size"] >= LONG
+    for first in range(1 - WINDOW, 1):
+        begins = begins | (F.least(*[rolling(i) for i in range(first, first + WINDOW)]) == rolling(0))
+    return rows.where(begins).select(rolling(0).alias("key"), "id", "mark", "line")
 
 
-def repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, mark, passages, emptied): for each document with repeated passages the first line and the lines of each.
+def _matches(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """(mark, at, origin, start, n, copy): lines of a document that may equal ``n`` lines of an earlier one from ``start``.
 
-    The lines are those of the earlier occurrence. ``emptied`` tells whether the
-    passages hold all lines that aren't blank. Pairs are counted by their
-    hashes; text is gathered only for lines that repeat. The joined tables grow
-    with the corpus, so they are merged, never broadcast.
+    Chunks are counted by their hashes. Joined tables grow with the corpus, so
+    they are merged, never broadcast.
     """
-    pairs = stored(_pairs(docs, id_column, text_column), "pairs")
-    counted = pairs.groupBy("key", "key2").agg(F.count("*").alias("n"), F.min("place").alias("origin"))
-    repeated = stored(counted.where("n > 1").drop("n"), "repeated-pairs")
-    later = pairs.join(repeated.hint("merge"), ["key", "key2"]).where("place != origin or (place.id is null and place.mark != origin.mark)")
-    lines = later.select("place", "origin", "filled", F.posexplode("sizes").alias("i", "size"))
-    origin = F.struct("origin.none", "origin.id", "origin.mark", (F.col("origin.line") + F.col("i")).alias("line"))
-    lines = lines.groupBy("place.id", "place.mark", (F.col("place.line") + F.col("i")).alias("line")).agg(
-        F.min(origin).alias("origin"), F.max("size").alias("size"), F.max("filled").alias("filled")
-    )
-    # Consecutive lines share the difference of line number and rank.
-    rank = F.row_number().over(Window.partitionBy("id", "mark").orderBy("line"))
-    lines = lines.withColumn("passage", F.col("line") - rank)
-    lines = lines.withColumn("length", F.sum("size").over(Window.partitionBy("id", "mark", "passage"))).where(F.col("length") >= LEAST)
-    lines = stored(lines.select("id", "mark", "passage", "line", "size", "filled", F.col("origin.id").alias("o_id"), F.col("origin.mark").alias("o_mark"), F.col("origin.line").alias("o_line")), "repeated-lines")
-
-    wanted = lines.groupBy("o_id", "o_mark").agg(F.collect_set("o_line").alias("wanted")).hint("merge")
-    texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("mark"), F.col(text_column).alias("text"))
-    found = texts.join(wanted, F.col("id").eqNullSafe(F.col("o_id")) & (F.col("mark") == F.col("o_mark")))
-    found = found.select("o_id", "o_mark", "wanted", _lines(F.col("text")).alias("lines"))
-    found = found.select("o_id", "o_mark", F.explode(F.transform("wanted", lambda at: F.struct(at.alias("o_line"), _bare(F.get("lines", at)).alias("text")))).alias("line"))
-    # Rows equal in id and text give the same lines.
-    originals = found.groupBy(F.col("o_id").alias("_id"), F.col("o_mark").alias("_mark"), F.col("line.o_line").alias("_line")).agg(F.min("line.text").alias("text"))
-    same = F.col("o_id").eqNullSafe(F.col("_id")) & (F.col("o_mark") == F.col("_mark")) & (F.col("o_line") == F.col("_line"))
-    both = lines.join(originals.hint("merge"), same)
-    passages = both.groupBy("id", "mark", "passage").agg(
-        F.min("line").alias("first"), F.sort_array(F.collect_list(F.struct("line", "text"))).alias("lines"), F.count_if(F.col("size") > 0).alias("n"), F.max("filled").alias("filled")
-    )
-    passages = passages.withColumn("lines", F.transform("lines", lambda x: x["text"]))
-    gathered = passages.groupBy("id", "mark").agg(F.sort_array(F.collect_list(F.struct("first", "lines"))).alias("passages"), F.sum("n").alias("n"), F.max("filled").alias("filled"))
-    return gathered.select("id", "mark", "passages", (F.col("n") == F.col("filled")).alias("emptied"))
-
-
-def _without(lines: Column, passages: Column) -> Column:
-    """The text of ``lines`` without ``passages``; a line cut short by one ends there."""
-    start = lambda k: F.coalesce(F.get(passages, k - 1)["first"] + F.size(F.get(passages, k - 1)["lines"]), F.lit(0))
-    end = lambda k: F.coalesce(F.get(passages, k)["first"], F.size(lines))
+    chunks = stored(_chunks(docs, id_column, text_column), "chunks")
+    repeated = chunks.groupBy("key").agg(F.count("*").alias("count"), F.min("id").alias("least")).where("count > 1").drop("count")
+    again = stored(chunks.join(repeated.hint("merge"), "key"), "repeated-chunks")
+    first = again.where("id <=> least").groupBy("key").agg(F.min(F.struct("mark", "line")).alias("first"))
+    later = again.join(first.select("key", F.col("first.mark").alias("origin"), F.col("first.line").alias("first")).hint("merge"), "key")
+    # Chunks of one passage lie equally far from those of the earlier one.
+    beside = later.where("mark != origin or line != first").groupBy("mark", "origin", (F.col("line") - F.col("first")).alias("shift"))
+    beside = beside.agg(F.min("first").alias("low"), F.max("first").alias("high"))
+    start = F.greatest(F.lit(0), -F.col("shift"), F.col("low") - REACH)
+    found = beside.select("mark", (start + F.col("shift")).alias("at"), "origin", start.alias("start"), (F.col("high") + 2 + REACH - start).alias("n"), F.pmod("mark", F.lit(COPIES)).alias("copy"))
+    return stored(found, "matches")
+
+
+def _earlier_lines(docs: DataFrame, matches: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """(origin, start, n, copy, lines): the bare lines that ``matches`` ask for."""
+    wanted = matches.groupBy("origin", "start", "n").agg(F.collect_set("copy").alias("copies"))
+    wanted = wanted.groupBy("origin").agg(F.collect_list(F.struct("start", "n", "copies")).alias("wanted"))
+    remainder = lambda c: F.pmod(F.col(c), F.lit(REMAINDERS)).alias("remainder")
+    texts = docs.select(_mark(id_column, text_column).alias("mark"), F.col(text_column).alias("text")).withColumn("remainder", remainder("mark"))
+    texts = texts.join(F.broadcast(matches.select(remainder("origin")).distinct()), "remainder", "left_semi")
+    found = texts.join(wanted.hint("merge"), F.col("mark") == F.col("origin")).select("origin", "wanted", _lines(F.col("text")).alias("lines"))
+    found = found.select("origin", "lines", F.explode("wanted").alias("part"))
+    found = found.select("origin", "part", F.transform(F.slice("lines", F.col("part.start") + 1, F.col("part.n")), _bare).alias("lines"))
+    return found.select("origin", "part.start", "part.n", F.explode("part.copies").alias("copy"), "lines")
+
+
+def _equal_runs(lines: Column, beside: Column, least: int) -> Column:
+    """(first, end) of every run of two lines or more of ``lines`` that equals its place in ``beside`` and has ``least`` characters."""
+    state = lambda runs, first, size: F.struct(runs.alias("runs"), first.alias("first"), size.alias("size"))
+    none = F.array().cast("array<struct<first:int,end:int>>")
+    closed = lambda s, at: F.when((s["size"] >= least) & (at - s["first"] > 1), F.concat(s["runs"], F.array(F.struct(s["first"].alias("first"), at.alias("end"))))).otherwise(s["runs"])
+
+    def step(s: Column, i: Column) -> Column:
+        line = _bare(F.get(lines, beside["at"] + i))
+        equal = line == F.get(beside["lines"], i)
+        return F.when(equal, state(s["runs"], s["first"], s["size"] + F.length(line))).otherwise(state(closed(s, beside["at"] + i), beside["at"] + i + 1, F.lit(0)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(beside["lines"]) - 1), state(none, beside["at"], F.lit(0)), step, lambda s: closed(s, beside["at"] + F.size(beside["lines"])))
+
+
+def _joined(runs: Column) -> Column:
+    """``runs`` in order, those that overlap or touch as one."""
+    last = lambda found: F.get(found, F.size(found) - 1)
+    longer = lambda found, r: F.concat(F.slice(found, 1, F.size(found) - 1), F.array(F.struct(last(found)["first"].alias("first"), F.greatest(last(found)["end"], r["end"]).alias("end"))))
+    step = lambda found, r: F.when(F.coalesce(r["first"] <= last(found)["end"], F.lit(False)), longer(found, r)).otherwise(F.concat(found, F.array(r)))
+    return F.aggregate(F.sort_array(runs), F.array().cast("array<struct<first:int,end:int>>"), step)
+
+
+def _without(lines: Column, runs: Column) -> Column:
+    """The text of ``lines`` without ``runs``; a line cut short by one ends there."""
+    start = lambda k: F.coalesce(F.get(runs, k - 1)["end"], F.lit(0))
+    end = lambda k: F.coalesce(F.get(runs, k)["first"], F.size(lines))
     part = lambda k: F.array_join(F.slice(lines, start(k) + 1, end(k) - start(k)), "")
-    closed = lambda text, k: F.when((k < F.size(passages)) & text.rlike(r"[^\n]\z"), F.concat(_bare(text), F.lit("\n"))).otherwise(text)
-    parts = F.transform(F.sequence(F.lit(0), F.size(passages)), part)
-    return F.array_join(F.transform(parts, closed), "")
+    closed = lambda text, k: F.when((k < F.size(runs)) & text.rlike(r"[^\n]\z"), F.concat(_bare(text), F.lit("\n"))).otherwise(text)
+    return F.array_join(F.transform(F.transform(F.sequence(F.lit(0), F.size(runs)), part), closed), "")
 
 
-def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", removed: str | None = None) -> DataFrame:
+def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", removed: str | None = None, least: int = LEAST) -> DataFrame:
     """``docs`` without repeated passages of two lines or more; documents of which nothing is left are dropped.
 
-    With ``removed`` given, a column of that name counts the lines taken out
-    (wrapped ones, see above), and emptied documents stay. The first occurrence
-    is that with the least id, NULL last. Defined results: rows equal in id and
-    text count as one document and are treated alike; single lines and passages
-    of under ``LEAST`` characters stay even if they repeat; NULL and empty texts
-    are unchanged; an empty table gives an empty result.
+    A passage goes where one earlier document holds all of it; that with the
+    least id is the first, NULL last. With ``removed`` given, a column of
+    that name counts the lines taken out, and emptied documents stay. Defined
+    results: rows equal in id and text count as one document and are treated
+    alike; single lines and passages of under ``least`` characters stay even if
+    they repeat; NULL and empty texts are unchanged; an empty table gives an
+    empty result.
     """
-    gone = stored(repeats(docs, id_column, text_column), "gone").select(F.col("id").alias("_id"), F.col("mark").alias("_mark"), "passages", "emptied").hint("merge")
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("mark"))
-    rows = rows.join(gone, F.col("id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark")), "left")
-    rows = rows if removed else rows.where(~F.coalesce("emptied", F.lit(False)))
-    rows = rows.select("row", "passages", F.when(F.col("passages").isNotNull(), _lines(F.col("row")[text_column])).alias("lines"))
-    equal = lambda p: F.transform(F.slice("lines", p["first"] + 1, F.size(p["lines"])), _bare) == p["lines"]
-    rows = rows.select("row", "lines", F.filter("passages", equal).alias("passages"))
-    text = F.when(F.size("passages") > 0, _without(F.col("lines"), F.col("passages"))).otherwise(F.col("row")[text_column])
-    columns = [text.alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns if c != removed]
+    matches = _matches(docs, id_column, text_column)
+    earlier = _earlier_lines(docs, matches, id_column, text_column)
+    beside = matches.join(earlier.hint("merge"), ["origin", "start", "n", "copy"]).groupBy("mark").agg(F.collect_set(F.struct("at", "lines")).alias("beside"))
+    rows = docs.select(F.struct("*").alias("row"), _mark(id_column, text_column).alias("_of"))
+    rows = rows.join(beside.hint("merge"), F.col("_of") == F.col("mark"), "left")
+    rows = rows.select("row", "beside", F.when(F.col("beside").isNotNull(), _lines(F.col("row")[text_column])).alias("lines"))
+    runs = _joined(F.flatten(F.transform("beside", lambda b: _equal_runs(F.col("lines"), b, least))))
+    # Exploded, as a filter on the new text would have Spark work it out twice.
+    rows = rows.select("row", "lines", F.explode(F.array(runs)).alias("runs"))
+    text = F.when(F.size("runs") > 0, _without(F.col("lines"), F.col("runs"))).otherwise(F.col("row")[text_column])
+    left = F.array(text)
+    if not removed:
+        left = F.filter(left, lambda t: F.coalesce(F.size("runs") <= 0, F.lit(True)) | t.rlike(r"[^ \r\n]"))
+    rows = rows.select("row", "runs", F.explode(left).alias("text"))
+    columns = [F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns if c != removed]
     if removed:
-        count = F.aggregate("passages", F.lit(0), lambda n, p: n + F.size(p["lines"]))
+        count = F.aggregate("runs", F.lit(0), lambda n, r: n + r["end"] - r["first"])
         columns.append(F.coalesce(count, F.lit(0)).cast("long").alias(removed))
     return rows.select(*columns)
