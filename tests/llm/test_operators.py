@@ -230,8 +230,14 @@ def test_lines_are_cut_alike_whatever_stands_before(spark):
     rng = random.Random(8)
     passage = [sentence(rng, 6) + ". " for _ in range(6)]
     texts = [before + "".join(passage) for before in ("", "One. ", sentence(rng, 12) + ". ", sentence(rng, 30) + "! ")]
-    found = spark.createDataFrame([(t,) for t in texts], "text string").select(lines._lines(F.col("text")).alias("lines")).collect()
-    assert all([x for x in r["lines"] if x][-6:] == passage for r in found)
+    odd = ["", "\n", "\n\na", "a\n \n\nb. \n c!", "a。b，c. ", "x\r\ny", ". . , a.b "]
+    table = spark.createDataFrame([(t,) for t in texts + odd + [t + "\x01" for t in texts + odd]], "text string")
+    found = table.select("text", lines._lines(F.col("text")).alias("lines"), lines._lines(F.col("text"), bare=True).alias("bare")).collect()
+    assert all("".join(r["lines"]) == r.text and len(r["lines"]) == len(r.bare) for r in found)
+    assert all(line.startswith(bare) and not line[len(bare) :].strip() for r in found for line, bare in zip(r["lines"], r.bare))
+    assert all([x for x in r["lines"] if x][-6:] == passage for r in found[: len(texts)])
+    half = len(found) // 2
+    assert [r["lines"][:-1] + [r["lines"][-1] + "\x01"] for r in found[:half]] == [r["lines"] for r in found[half:]]
 
 
 def test_benchmark_passages_with_changed_words_are_found(spark, docs, nothing):

@@ -10,13 +10,19 @@ compared byte by byte: runs of equal lines go if they are long enough.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wareshift.llm.common import stored
 
-#: Where lines end: after a line feed and after punctuation, but not before a blank line.
-LINE_ENDS = r"(?<=\n|[.!?,;:] |[。！？，；])(?=[ \r]*[^ \r\n])"
+#: Where lines end: at a line feed and after punctuation (the groups), with the blank lines that follow. Wide punctuation needs no blank.
+ENDS = r"(?:([.!?,;:]) |\n|([。！？，；]))\n*"
+#: The same places, as found between two characters.
+BETWEEN = r"(?<=\n|[.!?,;:] |[。！？，；])(?!\n)"
+#: Put where lines end, as texts are cut much faster at a single character.
+CUT = "\x01"
 #: A chunk begins in every ``WINDOW`` neighbouring places, and wherever two lines have ``LONG`` characters.
 WINDOW = 4
 LONG = 120
@@ -30,13 +36,12 @@ COPIES = 16
 REMAINDERS = 1 << 20
 
 
-def _lines(text: Column) -> Column:
-    """The lines with the signs that end them; joined they give the text again."""
-    return F.split(F.coalesce(text, F.lit("")), LINE_ENDS)
-
-
-def _bare(line: Column) -> Column:
-    return F.rtrim(line, F.lit(" \r\n"))
+def _lines(text: Column, bare: bool = False) -> Column:
+    """The lines of a text; joined they give the text again, unless they are ``bare`` of what parts them."""
+    text = F.coalesce(text, F.lit(""))
+    cut = F.split(F.regexp_replace(text, ENDS, ("$1$2" if bare else "$0") + CUT), CUT)
+    slow = F.split(text, BETWEEN)
+    return F.when(F.contains(text, F.lit(CUT)), F.transform(slow, lambda line: F.regexp_replace(line, r" ?\n*\z", "")) if bare else slow).otherwise(cut)
 
 
 def _mark(id_column: str, text_column: str) -> Column:
@@ -46,18 +51,20 @@ def _mark(id_column: str, text_column: str) -> Column:
 
 def _chunks(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """(key, id, mark, line) for every chunk: hash of its first two lines, document and number of its first line."""
-    hashed = lambda line: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("size"))
-    lines = F.transform(F.transform(_lines(F.col(text_column)), _bare), hashed)
+    lines = _lines(F.col(text_column), bare=True)
     rows = docs.select(F.col(id_column).alias("id"), _mark(id_column, text_column).alias("mark"), lines.alias("lines"))
+    rows = rows.select("id", "mark", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"), F.transform("lines", F.length).alias("sizes"))
+    rolling = F.zip_with("hashes", F.slice("hashes", 2, F.size("hashes")), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
+    rows = rows.select("id", "mark", "sizes", rolling.alias("keys"))
     # The outer form, as Spark would otherwise cut and hash each text once more to see whether it has lines.
-    places = F.when(F.size("lines") > 1, F.sequence(F.lit(0), F.size("lines") - 2))
-    rows = rows.select("id", "mark", "lines", F.explode_outer(places).alias("line"))
-    at = lambda i: F.get("lines", F.col("line") + i)
-    rolling = lambda i: F.when(at(i).isNotNull() & at(i + 1).isNotNull(), F.xxhash64(at(i)["hash"], at(i + 1)["hash"]))
-    begins = at(0)["size"] + at(1)["size"] >= LONG
-    for first in range(1 - WINDOW, 1):
-        begins = begins | (F.least(*[rolling(i) for i in range(first, first + WINDOW)]) == rolling(0))
-    return rows.where(begins).select(rolling(0).alias("key"), "id", "mark", "line")
+    rows = rows.select("id", "mark", "sizes", "keys", F.posexplode_outer("keys").alias("line", "key"))
+    size = lambda i: F.get("sizes", F.col("line") + i)
+    least = lambda i: F.coalesce(F.col("key") <= F.get("keys", F.col("line") + i), F.lit(True))
+    begins = size(0) + size(1) >= LONG
+    for before in range(WINDOW):
+        around = [least(i) for i in range(-before, WINDOW - before) if i]
+        begins = begins | reduce(Column.__and__, around)
+    return rows.where(F.col("key").isNotNull() & begins).select("key", "id", "mark", "line")
 
 
 def _matches(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -86,9 +93,9 @@ def _earlier_lines(docs: DataFrame, matches: DataFrame, id_column: str, text_col
     remainder = lambda c: F.pmod(F.col(c), F.lit(REMAINDERS)).alias("remainder")
     texts = docs.select(_mark(id_column, text_column).alias("mark"), F.col(text_column).alias("text")).withColumn("remainder", remainder("mark"))
     texts = texts.join(F.broadcast(matches.select(remainder("origin")).distinct()), "remainder", "left_semi")
-    found = texts.join(wanted.hint("merge"), F.col("mark") == F.col("origin")).select("origin", "wanted", _lines(F.col("text")).alias("lines"))
+    found = texts.join(wanted.hint("merge"), F.col("mark") == F.col("origin")).select("origin", "wanted", _lines(F.col("text"), bare=True).alias("lines"))
     found = found.select("origin", "lines", F.explode("wanted").alias("part"))
-    found = found.select("origin", "part", F.transform(F.slice("lines", F.col("part.start") + 1, F.col("part.n")), _bare).alias("lines"))
+    found = found.select("origin", "part", F.slice("lines", F.col("part.start") + 1, F.col("part.n")).alias("lines"))
     return found.select("origin", "part.start", "part.n", F.explode("part.copies").alias("copy"), "lines")
 
 
@@ -99,7 +106,7 @@ def _equal_runs(lines: Column, beside: Column, least: int) -> Column:
     closed = lambda s, at: F.when((s["size"] >= least) & (at - s["first"] > 1), F.concat(s["runs"], F.array(F.struct(s["first"].alias("first"), at.alias("end"))))).otherwise(s["runs"])
 
     def step(s: Column, i: Column) -> Column:
-        line = _bare(F.get(lines, beside["at"] + i))
+        line = F.get(lines, beside["at"] + i)
         equal = line == F.get(beside["lines"], i)
         return F.when(equal, state(s["runs"], s["first"], s["size"] + F.length(line))).otherwise(state(closed(s, beside["at"] + i), beside["at"] + i + 1, F.lit(0)))
 
@@ -119,7 +126,7 @@ def _without(lines: Column, runs: Column) -> Column:
     start = lambda k: F.coalesce(F.get(runs, k - 1)["end"], F.lit(0))
     end = lambda k: F.coalesce(F.get(runs, k)["first"], F.size(lines))
     part = lambda k: F.array_join(F.slice(lines, start(k) + 1, end(k) - start(k)), "")
-    closed = lambda text, k: F.when((k < F.size(runs)) & text.rlike(r"[^\n]\z"), F.concat(_bare(text), F.lit("\n"))).otherwise(text)
+    closed = lambda text, k: F.when((k < F.size(runs)) & text.rlike(r"[^\n]\z"), F.concat(F.rtrim(text), F.lit("\n"))).otherwise(text)
     return F.array_join(F.transform(F.transform(F.sequence(F.lit(0), F.size(runs)), part), closed), "")
 
 
@@ -139,8 +146,9 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     beside = matches.join(earlier.hint("merge"), ["origin", "start", "n", "copy"]).groupBy("mark").agg(F.collect_set(F.struct("at", "lines")).alias("beside"))
     rows = docs.select(F.struct("*").alias("row"), _mark(id_column, text_column).alias("_of"))
     rows = rows.join(beside.hint("merge"), F.col("_of") == F.col("mark"), "left")
-    rows = rows.select("row", "beside", F.when(F.col("beside").isNotNull(), _lines(F.col("row")[text_column])).alias("lines"))
-    runs = _joined(F.flatten(F.transform("beside", lambda b: _equal_runs(F.col("lines"), b, least))))
+    lines = lambda bare: F.when(F.col("beside").isNotNull(), _lines(F.col("row")[text_column], bare))
+    rows = rows.select("row", "beside", lines(False).alias("lines"), lines(True).alias("bare"))
+    runs = _joined(F.flatten(F.transform("beside", lambda b: _equal_runs(F.col("bare"), b, least))))
     # Exploded, as a filter on the new text would have Spark work it out twice.
     rows = rows.select("row", "lines", F.explode(F.array(runs)).alias("runs"))
     text = F.when(F.size("runs") > 0, _without(F.col("lines"), F.col("runs"))).otherwise(F.col("row")[text_column])
