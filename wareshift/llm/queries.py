@@ -1,7 +1,7 @@
-"""The corpus operators applied to a folder of tables (``documents``, ``pages``, ``benchmark``).
+"""The corpus operators applied to a folder of tables (``documents``, ``pages``, ``benchmark``, ``embeddings``).
 
 Each query takes ``(spark, root)``, works on whole tables and returns one row
-per document or page unless its docstring says otherwise.
+per document, page or vector unless its docstring says otherwise.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wareshift.llm import decontaminate, langid, lines, mix, quality, secrets, simhash, tokens, urls, warc
+from wareshift.llm import decontaminate, langid, lines, mix, quality, secrets, simhash, tokens, urls, vectorcodes, warc
 from wareshift.llm.urls import UrlRule
 from wareshift.session import read_table
 
@@ -89,3 +89,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text counts of every document, whether it fails the fixed rules and whether it is kept."""
     return quality.judged(read_table(spark, root, "documents"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Codes and errors of all embeddings, compressed by codebooks learnt from them."""
+    return vectorcodes.compressed_vectors(read_table(spark, root, "embeddings"))
