@@ -100,14 +100,15 @@ def _earlier_lines(docs: DataFrame, matches: DataFrame, id_column: str, text_col
 
 
 def _equal_runs(lines: Column, beside: Column, least: int) -> Column:
-    """(first, end) of every run of two lines or more of ``lines`` that equals its place in ``beside`` and has ``least`` characters."""
+    """(first, end) of every run of two lines or more that has ``least`` characters and equals its place in ``beside`` but for blanks at line ends."""
     state = lambda runs, first, size: F.struct(runs.alias("runs"), first.alias("first"), size.alias("size"))
     none = F.array().cast("array<struct<first:int,end:int>>")
     closed = lambda s, at: F.when((s["size"] >= least) & (at - s["first"] > 1), F.concat(s["runs"], F.array(F.struct(s["first"].alias("first"), at.alias("end"))))).otherwise(s["runs"])
 
     def step(s: Column, i: Column) -> Column:
-        line = F.get(lines, beside["at"] + i)
-        equal = line == F.get(beside["lines"], i)
+        line, earlier = F.get(lines, beside["at"] + i), F.get(beside["lines"], i)
+        rest = F.substring(line, F.length(earlier) + 1, F.length(line))
+        equal = F.startswith(line, earlier) & (F.trim(F.replace(rest, F.lit("\n"), F.lit(""))) == "")
         return F.when(equal, state(s["runs"], s["first"], s["size"] + F.length(line))).otherwise(state(closed(s, beside["at"] + i), beside["at"] + i + 1, F.lit(0)))
 
     return F.aggregate(F.sequence(F.lit(0), F.size(beside["lines"]) - 1), state(none, beside["at"], F.lit(0)), step, lambda s: closed(s, beside["at"] + F.size(beside["lines"])))
@@ -143,20 +144,19 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     matches = _matches(docs, id_column, text_column)
     earlier = _earlier_lines(docs, matches, id_column, text_column)
-    beside = matches.join(earlier.hint("merge"), ["origin", "start", "n", "copy"]).groupBy("mark").agg(F.collect_set(F.struct("at", "lines")).alias("beside"))
+    beside = matches.join(earlier.hint("merge"), ["origin", "start", "n", "copy"]).groupBy("mark").agg(F.collect_list(F.struct("at", "lines")).alias("beside"))
     rows = docs.select(F.struct("*").alias("row"), _mark(id_column, text_column).alias("_of"))
     rows = rows.join(beside.hint("merge"), F.col("_of") == F.col("mark"), "left")
-    lines = lambda bare: F.when(F.col("beside").isNotNull(), _lines(F.col("row")[text_column], bare))
-    rows = rows.select("row", "beside", lines(False).alias("lines"), lines(True).alias("bare"))
-    runs = _joined(F.flatten(F.transform("beside", lambda b: _equal_runs(F.col("bare"), b, least))))
-    # Exploded, as a filter on the new text would have Spark work it out twice.
-    rows = rows.select("row", "lines", F.explode(F.array(runs)).alias("runs"))
+    rows = rows.select("row", "beside", F.when(F.col("beside").isNotNull(), _lines(F.col("row")[text_column])).alias("lines"))
+    runs = _joined(F.flatten(F.transform("beside", lambda b: _equal_runs(F.col("lines"), b, least))))
+    # Exploded, in the outer form, as Spark would otherwise work out runs and texts once more for a filter.
+    rows = rows.select("row", "lines", F.explode_outer(F.array(runs)).alias("runs"))
     text = F.when(F.size("runs") > 0, _without(F.col("lines"), F.col("runs"))).otherwise(F.col("row")[text_column])
-    left = F.array(text)
+    left = F.array(F.struct(text.alias("text")))
     if not removed:
-        left = F.filter(left, lambda t: F.coalesce(F.size("runs") <= 0, F.lit(True)) | t.rlike(r"[^ \r\n]"))
-    rows = rows.select("row", "runs", F.explode(left).alias("text"))
-    columns = [F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns if c != removed]
+        left = F.filter(left, lambda x: F.coalesce(F.size("runs") <= 0, F.lit(True)) | x["text"].rlike(r"[^ \r\n]"))
+    rows = rows.select("row", "runs", F.explode_outer(left).alias("left")).where("left is not null")
+    columns = [F.col("left.text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns if c != removed]
     if removed:
         count = F.aggregate("runs", F.lit(0), lambda n, r: n + r["end"] - r["first"])
         columns.append(F.coalesce(count, F.lit(0)).cast("long").alias(removed))
