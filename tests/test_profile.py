@@ -41,3 +41,23 @@ def test_split_points_give_equal_shares(spark, data_dir, folder):
         assert value in present
         assert previous is None or value >= previous
         previous = value
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_references_match_all_pairs_of_columns(spark, data_dir, folder):
+    con = duckdb.connect()
+    columns = {}
+    for table in ("region", "nation", "customer", "supplier", "part", "orders", "lineitem"):
+        data = con.execute(f"SELECT * FROM read_parquet('{os.path.join(data_dir, folder, table)}.parquet')").to_arrow_table()
+        columns |= {(table, f.name.lower()): data[f.name].to_pylist() for f in data.schema if str(f.type).startswith("int")}
+    keys = {k: set(v) for k, v in columns.items() if v and None not in v and len(set(v)) == len(v)}
+    want = set()
+    for name, values in columns.items():
+        filled = [v for v in values if v is not None]
+        if name in keys or not filled:
+            continue
+        fits = {k: sum(v not in held for v in filled) for k, held in keys.items() if k[0] != name[0]}
+        fits = {k: n for k, n in fits.items() if 20 * n <= len(filled)}
+        fewest = min((len(keys[k]) for k in fits), default=0)
+        want |= {(*name, *k, len(filled), n, fewest, len(set(filled) & keys[k])) for k, n in fits.items() if len(keys[k]) == fewest}
+    assert {tuple(r) for r in mj.find_references(spark, os.path.join(data_dir, folder)).collect()} == want

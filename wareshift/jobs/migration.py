@@ -10,18 +10,22 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wareshift.functions.names import clean_key
 from wareshift.operators import export as ex
 from wareshift.operators import profile as prof
 from wareshift.operators import reconcile as rec
 from wareshift.operators import schema as sch
+from wareshift.operators.catalog import partitioning_column
 from wareshift.operators.config import config_scan
-from wareshift.operators.runlog import RunLog, resume_after_stop
+from wareshift.operators.runlog import OK, STEPS, RunLog, resume_after_stop
 from wareshift.plans import migrate as plan
-from wareshift.plans.targets import TargetCatalog
-from wareshift.session import lower_names, new_work_dir, read_table
+from wareshift.plans.targets import TargetCatalog, TargetName
+from wareshift.session import checkpointed, lower_names, new_work_dir, read_table
 from wareshift.sources.stage import read_stage_records
 from wareshift.sources.tables import FolderSource, extract_table as extract
 
@@ -41,9 +45,14 @@ class Workspace:
 
 
 def workspace(spark: SparkSession, label: str, folder: str | None = None) -> Workspace:
-    """A throwaway workspace, or with ``folder`` the permanent one: the mapped targets, with stage and log in ``folder``."""
+    """A throwaway workspace, or with ``folder`` the permanent one: the mapped targets, with stage and log in ``folder``.
+
+    Targets that an earlier run with that folder left half swapped are put right first.
+    """
     if folder:
-        return Workspace(root=folder, stage_root=f"{folder}/stage", targets=TargetCatalog(spark), log=RunLog(spark, f"{folder}/run_log"))
+        targets = TargetCatalog(spark, journal=f"{folder}/swaps")
+        targets.recover()
+        return Workspace(root=folder, stage_root=f"{folder}/stage", targets=targets, log=RunLog(spark, f"{folder}/run_log"))
     work = new_work_dir(spark, label)
     prefix = f"ws{uuid.uuid4().hex[:8]}_"
     return Workspace(
@@ -84,10 +93,15 @@ def cutover_wave(spark: SparkSession, root: str, source_tables: str = "LEDGER_EN
     config, catalog, source = _inputs(spark, root)
     ws = workspace(spark, "cutover", work or new_work_dir(spark, "cutover"))
     results = plan.migrate_together(spark, config, catalog, source, source_tables.split(","), ws.stage_root, ws.targets, ws.log)
+    return compared(spark, ws.targets, source, dict(zip(source_tables.split(","), results)))
+
+
+def compared(spark: SparkSession, targets: TargetCatalog, source, results: dict[str, plan.MigrationResult]) -> DataFrame:
+    """One row per migrated table: its name, its target, the rows of both and whether they hold the same rows equally often."""
     rows = []
-    for name, done in zip(source_tables.split(","), results):
+    for name, done in results.items():
         bound = sch.apply_schema(source.read(done.mapping["source_database"], done.mapping["source_table"]), done.spec)
-        loaded = ws.targets.table(done.target)
+        loaded = targets.table(done.target)
         counts = rec.row_counts(bound, loaded, name).first()
         target_name = ".".join(done.mapping[c] for c in ("target_database", "target_schema", "target_table"))
         rows.append((name, target_name, counts["source_rows"], counts["target_rows"], rec.roundtrip_diff(bound, loaded, bound.columns[0]).isEmpty()))
@@ -101,6 +115,59 @@ def rerun_stopped(spark: SparkSession, root: str, work: str) -> DataFrame:
     return plan.resume_stopped(spark, config, catalog, source, ws.stage_root, ws.targets, ws.log, resume_after_stop(ws.log.read(), config))
 
 
+def finish_stopped_run(spark: SparkSession, config: DataFrame, catalog: DataFrame, source, ws: Workspace) -> DataFrame:
+    """Finish the run that the workspace's step log shows as stopped; one row per table with the steps it still took.
+
+    Each table goes on from its first step not done: files of a finished export
+    are loaded as they are, those of a broken one are replaced. The description
+    that the other steps need anew counts only where it was still to do. Source
+    and target are then compared. A table that fails again ends in an error, after the
+    others were done.
+    """
+    todo = checkpointed(resume_after_stop(ws.log.read(), config))
+    found = plan.rerun_each(spark, config, catalog, source, ws.stage_root, ws.targets, ws.log, todo)
+    for done in found.values():
+        if isinstance(done, plan.StepFailed):
+            raise done
+    place = F.array_position(F.array(*[F.lit(s) for s in STEPS]), F.col("step"))
+    described = todo.where(F.col("resume_step") == STEPS[0]).select(F.col("source_table").alias("_table"))
+    logged = ws.log.rows_of_run()
+    logged = logged.where(F.col("step") != STEPS[0]).unionByName(logged.where(F.col("step") == STEPS[0]).join(described, clean_key("source_table") == F.col("_table"), "left_semi"))
+    steps = logged.groupBy("source_table").agg(F.sort_array(F.collect_set(F.struct(place.alias("place"), "step"))).alias("s"))
+    steps = steps.select("source_table", F.transform("s", lambda x: x["step"]).alias("steps_run"))
+    rows = compared(spark, ws.targets, source, found).join(steps, "source_table")
+    return rows.select("source_table", "steps_run", "source_rows", "target_rows", "same_rows")
+
+
+def migrate_databases(spark: SparkSession, config: DataFrame, catalog: DataFrame, source, ws: Workspace) -> DataFrame:
+    """Full refresh of every mapped table of several databases that may share table names; one row compares each with its source."""
+    results = plan.migrate_databases(spark, config, catalog, source, ws.stage_root, ws.targets, ws.log)
+    found = [
+        compared(spark, ws.targets, source, {table: done}).select(F.lit(database).alias("source_database"), "*")
+        for (database, table), done in results.items()
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
+def refreshed_partitions(catalog: DataFrame, rows: DataFrame, spec: sch.TableSpec, ws: Workspace, target: TargetName) -> DataFrame:
+    """Bring the partitioned target up to date with ``rows`` (bound to ``spec``); one row per partition tells what was rewritten.
+
+    The target is created if absent, partitioned as the catalog says. Column
+    names are in lower case.
+    """
+    column = partitioning_column(catalog, spec.database, spec.table)
+    ws.targets.create_partitioned(target, spec, column)
+    found = ws.targets.refresh_partitions(target, rows, column)
+    written = found.where("rewritten").agg(F.coalesce(F.sum("rows_after"), F.lit(0))).first()[0]
+    ws.log.write(spec.database, spec.table, "load", OK, row_count=int(written))
+    return lower_names(found)
+
+
+def find_references(spark: SparkSession, root: str, tables: str = "region,nation,customer,supplier,part,orders,lineitem") -> DataFrame:
+    """Which table each integer column refers to, so that related tables migrate together and orphans are known."""
+    return prof.integer_references({name: read_table(spark, root, name) for name in tables.split(",")})
+
+
 def migrate_all_mapped(spark: SparkSession, root: str, parallelism: int = 2, work: str | None = None) -> DataFrame:
     """Full refresh of every mapped source table, tables sharing a target one after another; one outcome row per table."""
     config, catalog, source = _inputs(spark, root)

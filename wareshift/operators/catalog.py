@@ -206,3 +206,12 @@ def catalog_type_profile(columns: DataFrame) -> DataFrame:
     return per_table.groupBy("database_name", "type_code").agg(
         F.sum("_n").alias("column_count"), F.count(F.lit(1)).alias("table_count")
     )
+
+
+def partitioning_column(columns: DataFrame, database: str, table: str) -> str:
+    """The column that the catalog marks as a table's partitioning column (the first by column id if several)."""
+    marked = catalog_filter(columns, database, table).where(F.upper(F.trim("partitioning_column")) == "Y").orderBy("column_id", "column_name")
+    found = marked.select(F.trim("column_name").alias("name")).take(1)
+    if not found:
+        raise LookupError(f"{database}.{table} has no partitioning column")
+    return found[0]["name"]

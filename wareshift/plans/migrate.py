@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from wareshift.operators.catalog import primary_index_columns
 from wareshift.operators.config import mapping_resolution, resolve_mapping
 from wareshift.operators.export import DEFAULT_FILE_CAP, ExportPlan, export_sized_files, read_export
-from wareshift.operators.runlog import FAILED, OK, RunLog
+from wareshift.operators.runlog import FAILED, OK, STEPS, RunLog
 from wareshift.operators.schema import TableSpec, apply_schema, resolve_table
 from wareshift.plans.targets import TargetCatalog, TargetName
 from wareshift.session import new_work_dir
@@ -181,14 +181,15 @@ def _stage_files(spark: SparkSession, path: str) -> tuple[int, int]:
 
 
 class _Steps:
-    """Logs the steps of one table's run as they end."""
+    """Logs the steps of one table's run as they end, from ``first`` on: a rerun only repeats the description before that."""
 
-    def __init__(self, log: RunLog, source, source_table: str):
-        self.log, self.database, self.table = log, "", source_table
+    def __init__(self, log: RunLog, source, source_table: str, first: str = STEPS[0]):
+        self.log, self.database, self.table, self.first = log, "", source_table, first
         self.redact = getattr(source, "redact", lambda text: text)
 
     def ok(self, step: str, row_count: int | None = None) -> None:
-        self.log.write(self.database, self.table, step, OK, row_count)
+        if step == STEPS[0] or STEPS.index(step) >= STEPS.index(self.first):
+            self.log.write(self.database, self.table, step, OK, row_count)
 
     def failed(self, step: str, exc: BaseException) -> StepFailed:
         message = self.redact(f"{type(exc).__name__}: {exc}")
@@ -217,12 +218,16 @@ def _fill_new_table(
     overrides: dict[str, str] | None = None,
     null_marker: str | None = None,
     cap: int = DEFAULT_FILE_CAP,
-    resume_from: str = "describe",
+    resume_from: str = STEPS[0],
+    source_database: str | None = None,
     split_on: str | None = None,
     partitions: int | None = None,
 ) -> _Filled:
     """All steps of a full refresh but the last: the target isn't touched yet."""
-    steps = _Steps(log, source, source_table)
+    steps = _Steps(log, source, source_table, resume_from)
+    if source_database is not None:
+        config = config.where(F.col("source_database") == source_database)
+        stage_root = f"{stage_root}/{source_database.strip()}"
     try:
         first = resolve_mapping(config, source_table)
         steps.database, steps.table = first["source_database"], first["source_table"]
@@ -240,6 +245,7 @@ def _fill_new_table(
         plan = read_manifest(spark, stage_root, table) if resume_from in ("stage", "create", "load") else None
         reused = plan is not None
         if not reused:
+            steps.first = min(steps.first, "export", key=STEPS.index)
             # Without a manifest nobody loads the files of an export that didn't finish.
             clear_manifest(spark, stage_root, table)
             bound = apply_schema(_land_if_unstable(spark, src, source), spec)
@@ -301,7 +307,8 @@ def migrate_table(
     Options: ``overrides`` (column types by name), ``null_marker``, ``cap``
     (bytes of an export file), ``partitions`` (tasks that the rows are dealt to
     before the export), ``split_on`` (column of parallel source reads) and
-    ``resume_from``.
+    ``resume_from`` and ``source_database`` (to tell tables of the same name
+    apart; their files are then staged in a folder of that database).
 
     ``resume_from`` (a step name) restarts a stopped run: with ``stage``,
     ``create`` or ``load`` the export of the earlier run is reused when its
@@ -338,7 +345,7 @@ def migrate_together(
     return [f.result for f in filled]
 
 
-def resume_stopped(
+def rerun_each(
     spark: SparkSession,
     config: DataFrame,
     catalog: DataFrame,
@@ -348,12 +355,11 @@ def resume_stopped(
     log: RunLog,
     to_resume: DataFrame,
     overrides: Callable[[str], dict[str, str] | None] | None = None,
-) -> DataFrame:
-    """Rerun every table of ``to_resume`` (the output of ``resume_after_stop``) from its step.
+) -> dict[str, MigrationResult | StepFailed]:
+    """Take every table of ``to_resume`` (the output of ``resume_after_stop``) on from its step; what became of each.
 
     A table key (trimmed, upper-cased names) covers every mapping spelling of
-    the table; each is rerun. One outcome row per rerun, as in
-    ``migrate_all_mapped``. The work list is small metadata (mapped tables).
+    the table; each is rerun. The work list is small metadata (mapped tables).
     """
     keyed = config.select(
         "source_table", F.upper(F.trim("source_database")).alias("_db"), F.upper(F.trim("source_table")).alias("_tbl")
@@ -365,21 +371,54 @@ def resume_stopped(
         .orderBy("name")
         .collect()
     )
-    outcomes = []
+    found: dict[str, MigrationResult | StepFailed] = {}
     for row in work:
         try:
-            res = migrate_table(
+            found[row["name"]] = migrate_table(
                 spark, config, catalog, source, row["name"], stage_root, targets, log,
                 overrides=overrides(row["name"]) if overrides else None, resume_from=row["resume_step"],
             )
-            m = res.mapping
-            target = f"{m['target_database']}.{m['target_schema']}.{m['target_table']}"
-            outcomes.append((row["name"], m["source_database"], target, OK, None, res.rows_loaded, None))
         except StepFailed as exc:
-            outcomes.append((row["name"], exc.source_database, None, FAILED, exc.step, None, exc.message))
+            found[row["name"]] = exc
+    return found
+
+
+def resume_stopped(spark: SparkSession, *args, **options) -> DataFrame:
+    """``rerun_each`` with one outcome row per rerun, as in ``migrate_all_mapped``."""
+    outcomes = []
+    for name, done in rerun_each(spark, *args, **options).items():
+        if isinstance(done, StepFailed):
+            outcomes.append((name, done.source_database, None, FAILED, done.step, None, done.message))
+        else:
+            target = ".".join(str(done.mapping[c]) for c in ("target_database", "target_schema", "target_table"))
+            outcomes.append((name, done.mapping["source_database"], target, OK, None, done.rows_loaded, None))
     return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
 
 
+def migrate_databases(
+    spark: SparkSession,
+    config: DataFrame,
+    catalog: DataFrame,
+    source,
+    stage_root: str,
+    targets: TargetCatalog,
+    log: RunLog,
+) -> dict[tuple[str, str], MigrationResult]:
+    """Full refresh of every mapped table of every source database, keyed by (database, table).
+
+    A table is known by both names, so tables of one name in several databases
+    each get the target of their own mapping. The first table that fails ends
+    the run. The work list is small metadata.
+    """
+    tables = config.select("source_database", "source_table").distinct().orderBy("source_database", "source_table").collect()
+    return {
+        (r["source_database"], r["source_table"]): migrate_table(
+            spark, config, catalog, source, r["source_table"], stage_root, targets, log, source_database=r["source_database"]
+        )
+        for r in tables
+    }
+
+
 def primary_split_columns(indices: DataFrame) -> dict[tuple[str, str], str]:
     """First primary index column of every table, keyed by (database, table) upper-cased without trailing blanks.
 

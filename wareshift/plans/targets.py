@@ -4,26 +4,32 @@ A mapping names its target as ``target_database.target_schema.target_table``.
 When the session has a catalog registered under ``target_database``
 (``spark.sql.catalog.<name>``), the target lives there as
 ``<catalog>.<schema>.<table>``. Otherwise it lives in the session catalog, in
-a database named after the target database and schema.
+a database named after the target database and schema; different pairs of them
+never share a database.
 
 Loads never touch an existing target until the new rows are in place: rows
 go into a fresh table first, and only a finished load is swapped in by
 renames. A failed load drops the table it made and leaves the target as it
-was.
+was. A journal of the renames lets the next run finish those that a crash cut
+short.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wareshift.operators.schema import TableSpec
+from wareshift.session import checkpointed
 
 _IDENT = re.compile(r"[^0-9A-Za-z_]+")
+_WORDS = re.compile(r"[a-z0-9]+(?:_[a-z0-9]+)*")
 
 
 def _quote(part: str) -> str:
@@ -34,6 +40,19 @@ def _plain(part: str) -> str:
     return _IDENT.sub("_", part.strip()).strip("_").lower() or "_"
 
 
+def database_name(target_database: str, target_schema: str) -> str:
+    """The session-catalog database of a target database and schema (case and outer blanks don't count).
+
+    Two underscores part the names. Names that hold these themselves, or signs
+    that a database can't, are told apart by a digest at the end.
+    """
+    exact = [target_database.strip().lower(), target_schema.strip().lower()]
+    name = "__".join(_plain(part) for part in exact)
+    if all(_WORDS.fullmatch(part) for part in exact):
+        return name
+    return f"{name}___{hashlib.sha256(chr(0).join(exact).encode()).hexdigest()[:12]}"
+
+
 class IncompleteLoad(RuntimeError):
     """The stage doesn't hold the rows that were exported."""
 
@@ -49,20 +68,63 @@ class TargetName:
         parts = ([self.catalog] if self.catalog else []) + [self.database, self.table]
         return ".".join(_quote(p) for p in parts)
 
+    @property
+    def within_catalog(self) -> str:
+        """The name that a rename takes: without the catalog."""
+        return f"{_quote(self.database)}.{_quote(self.table)}"
+
     def sibling(self, table: str) -> "TargetName":
         return TargetName(self.catalog, self.database, table)
 
 
+class SwapJournal:
+    """Which tables are about to take each other's place, kept as small files under ``path`` until it's done."""
+
+    SCHEMA = "swap string, ended boolean, place int, catalog string, database string, fresh string, target string, old string"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def _write(self, rows: list[tuple]) -> None:
+        self.spark.createDataFrame(rows, self.SCHEMA).coalesce(1).write.mode("append").json(self.path)
+
+    def begin(self, moves: list[tuple[TargetName, TargetName, TargetName]]) -> str:
+        """Note (filled table, its target, the name the earlier target takes) for each; returns the swap's id."""
+        swap = uuid.uuid4().hex
+        self._write([(swap, False, i, t.catalog, t.database, fresh.table, t.table, old.table) for i, (fresh, t, old) in enumerate(moves)])
+        return swap
+
+    def end(self, swap: str) -> None:
+        self._write([(swap, True, None, None, None, None, None, None)])
+
+    def unfinished(self) -> dict[str, list[tuple[TargetName, TargetName, TargetName]]]:
+        """The moves of every swap that began and didn't end."""
+        try:
+            notes = self.spark.read.schema(self.SCHEMA).json(self.path)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc):
+                return {}
+            raise
+        open_ones = notes.where("not ended").join(notes.where("ended").select("swap"), "swap", "left_anti").orderBy("swap", "place")
+        found: dict[str, list] = {}
+        for r in open_ones.collect():
+            found.setdefault(r["swap"], []).append(tuple(TargetName(r["catalog"], r["database"], r[c]) for c in ("fresh", "target", "old")))
+        return found
+
+
 class TargetCatalog:
     """Where mapped targets live, and the operations a full refresh needs.
 
     ``location`` (optional) is the folder under which session-catalog
     databases are created, otherwise a new one in the session's warehouse;
     ``prefix`` is put in front of their names, so separate environments (or
-    test runs) do not share tables.
+    test runs) do not share tables. ``journal`` (optional) is a folder for notes
+    on renames under way; ``recover`` finishes those of a run that crashed.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None = None, prefix: str = ""):
+    def __init__(self, spark: SparkSession, location: str | None = None, prefix: str = "", journal: str | None = None):
+        self.journal = SwapJournal(spark, journal) if journal else None
         self.spark = spark
         self.location = location.rstrip("/") if location else None
         self.prefix = prefix
@@ -73,8 +135,7 @@ class TargetCatalog:
         conf_key = f"spark.sql.catalog.{target_database.strip()}"
         if self.spark.conf.get(conf_key, None):
             return TargetName(target_database.strip(), target_schema.strip(), target_table.strip())
-        database = _plain(f"{self.prefix}{target_database}_{target_schema}")
-        return TargetName(None, database, target_table.strip())
+        return TargetName(None, self.prefix + database_name(target_database, target_schema), target_table.strip())
 
     def _ensure_database(self, target: TargetName) -> None:
         if target.catalog:
@@ -92,17 +153,25 @@ class TargetCatalog:
         return self.spark.catalog.tableExists(target.sql)
 
     def _create(self, target: TargetName, spec: TableSpec) -> None:
-        self.spark.sql(f"CREATE TABLE {target.sql} ({spec.ddl()}) USING parquet")
+        # A configured catalog has its own table format.
+        self.spark.sql(f"CREATE TABLE {target.sql} ({spec.ddl()})" + ("" if target.catalog else " USING parquet"))
 
     def _drop(self, target: TargetName) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {target.sql}")
 
     def _rename(self, src: TargetName, dst: TargetName) -> None:
-        self.spark.sql(f"ALTER TABLE {src.sql} RENAME TO {dst.sql}")
+        self.spark.sql(f"ALTER TABLE {src.sql} RENAME TO {dst.within_catalog}")
 
     def replace_empty(self, target: TargetName, spec: TableSpec) -> None:
-        """Recreate ``target`` empty with the spec's columns, discarding earlier rows and schema."""
+        """Recreate ``target`` empty with the spec's columns, discarding earlier rows and schema.
+
+        A configured catalog replaces it in one step; in the session catalog,
+        which can't, an empty table is swapped in.
+        """
         self._ensure_database(target)
+        if target.catalog:
+            self.spark.sql(f"CREATE OR REPLACE TABLE {target.sql} ({spec.ddl()})")
+            return
         fresh = target.sibling(f"{target.table}__new_{uuid.uuid4().hex[:8]}")
         self._create(fresh, spec)
         try:
@@ -176,23 +245,96 @@ class TargetCatalog:
 
     def swap_in(self, pairs: list[tuple[TargetName, TargetName]]) -> None:
         """Put each filled table (first) in its target's place (second): all of them, or none if a rename fails."""
+        moves = [(fresh, target, target.sibling(f"{target.table}__old_{uuid.uuid4().hex[:8]}")) for fresh, target in pairs]
+        swap = self.journal.begin(moves) if self.journal else None
         done: list[tuple[TargetName, TargetName]] = []
-        retired = []
         try:
-            for fresh, target in pairs:
+            for fresh, target, old in moves:
                 if self.exists(target):
-                    old = target.sibling(f"{target.table}__old_{uuid.uuid4().hex[:8]}")
                     self._rename(target, old)
                     done.append((target, old))
-                    retired.append(old)
                 self._rename(fresh, target)
                 done.append((fresh, target))
         except Exception:
             for before, now in reversed(done):
                 self._rename(now, before)
+            if swap:
+                self.journal.end(swap)
             raise
-        for old in retired:
+        self._retire(moves, swap)
+
+    def _retire(self, moves: list[tuple[TargetName, TargetName, TargetName]], swap: str | None) -> None:
+        for _, _, old in moves:
             self._drop(old)
+        if swap:
+            self.journal.end(swap)
+
+    def recover(self) -> int:
+        """Finish every swap that a crashed run left half done; returns their number.
+
+        The tables to be swapped in were filled and checked before the first
+        rename, so the swap is carried on; a target whose new table is gone gets
+        its earlier rows back. No other run may be loading these targets.
+        """
+        unfinished = self.journal.unfinished() if self.journal else {}
+        for swap, moves in unfinished.items():
+            for fresh, target, old in moves:
+                if self.exists(fresh):
+                    if self.exists(target):
+                        self._rename(target, old)
+                    self._rename(fresh, target)
+                elif not self.exists(target) and self.exists(old):
+                    self._rename(old, target)
+            self._retire(moves, swap)
+        return len(unfinished)
+
+    def create_partitioned(self, target: TargetName, spec: TableSpec, column: str) -> None:
+        """Create ``target``, if absent, with a partition for each value of ``column``."""
+        self._ensure_database(target)
+        source = "" if target.catalog else " USING parquet"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {target.sql} ({spec.ddl()}){source} PARTITIONED BY ({_quote(column)})")
+
+    def refresh_partitions(self, target: TargetName, rows: DataFrame, column: str) -> DataFrame:
+        """Bring a partitioned target up to date with ``rows`` by rewriting only partitions whose rows differ.
+
+        Per partition: its value under the name ``column``, ``rows_before``,
+        ``rows_after`` and ``rewritten``. Contents are compared by counts and two
+        sums of row hashes, so unchanged rows are read but neither shuffled nor
+        written, and their files stay. All new files are put in place when the
+        write has finished; if it fails, the target stays as it was.
+        """
+        current = self.table(target)
+        names = current.columns
+
+        def contents(df: DataFrame, side: str) -> DataFrame:
+            hashes = [F.xxhash64(F.lit(seed), *[F.col(_quote(c)) for c in names]).cast("decimal(20,0)") for seed in (0, 1)]
+            return df.groupBy(F.col(_quote(column)).alias("value")).agg(F.struct(F.count(F.lit(1)).alias("n"), F.sum(hashes[0]).alias("a"), F.sum(hashes[1]).alias("b")).alias(side))
+
+        both = contents(current, "old").withColumn("new", F.lit(None)).unionByName(contents(rows, "new").withColumn("old", F.lit(None)))
+        both = both.groupBy("value").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        count = lambda side: F.coalesce(F.col(side)["n"], F.lit(0)).cast("long")
+        found = checkpointed(both.select("value", count("old").alias("rows_before"), count("new").alias("rows_after"), (~F.col("old").eqNullSafe(F.col("new"))).alias("rewritten")))
+        changed = found.where("rewritten and rows_after > 0").select("value")
+        if not changed.isEmpty():
+            renewed = rows.join(changed, F.col(_quote(column)).eqNullSafe(F.col("value")), "left_semi").select(*[F.col(_quote(c)) for c in names])
+            # Few files for each partition, and several tasks for a large one.
+            renewed = renewed.hint("rebalance", _quote(column))
+            self._overwrite_partitions(target, renewed)
+        for r in found.where("rewritten and rows_after = 0").select(F.col("value").cast("string")).collect():
+            value = "NULL" if r["value"] is None else "'" + r["value"].replace("\\", "\\\\").replace("'", "\\'") + "'"
+            self.spark.sql(f"ALTER TABLE {target.sql} DROP IF EXISTS PARTITION ({_quote(column)} = {value})")
+        return found.withColumnRenamed("value", column)
+
+    def _overwrite_partitions(self, target: TargetName, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` hold and no others."""
+        # Inserts into a table take this from the session alone; as a write option it has no effect.
+        mode = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(mode)
+        self.spark.conf.set(mode, "dynamic")
+        try:
+            rows.write.insertInto(target.sql, overwrite=True)
+        finally:
+            self.spark.conf.set(mode, before)
 
     def ensure_batched(self, target: TargetName, spec: TableSpec, batch_column: str) -> None:
         """Create ``target`` (if absent) with the spec's columns plus a ``batch_column`` partition.

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wareshift.operators.profile import approx_split_points
+
 DEFAULT_MAX_SESSIONS = 16
 
 # Column types JDBC reads can be split on by range.
@@ -68,9 +70,10 @@ class JdbcSource:
     """A database reached over JDBC; connection options come from the caller and are never logged.
 
     ``read`` splits the table on a numeric column into up to
-    ``max_sessions`` parallel range reads. Spark's JDBC partitioning leaves
-    the lowest range open below and the highest open above (NULLs go to the
-    first), so no row is missed or read twice whatever the bounds.
+    ``max_sessions`` parallel range reads. The column alone is read first, in
+    ranges of equal width, to find the values that cut the rows into about
+    equal shares. The lowest range is open below (NULLs go there) and the
+    highest above, so no row is missed or read twice whatever the values.
     """
 
     stable = False
@@ -112,7 +115,7 @@ class JdbcSource:
         )
         if bounds["lo"] is None:
             return whole
-        return (
+        even = (
             self._reader()
             .option("dbtable", qualified)
             .option("partitionColumn", split_on)
@@ -121,6 +124,22 @@ class JdbcSource:
             .option("numPartitions", str(max_sessions))
             .load()
         )
+        points = [r["split_value"] for r in approx_split_points(even.select(split_on), split_on, max_sessions).collect()]
+        return self.spark.read.jdbc(self.url, qualified, predicates=range_predicates(split_on, points), properties=self.properties)
+
+
+def range_predicates(column: str, points: list[int]) -> list[str]:
+    """SQL conditions for parallel reads between ``points``: each row, those with NULL too, meets exactly one.
+
+    Between quantiles of the column the reads get about equal rows however
+    densely its values lie. Repeated points give no empty reads.
+    """
+    name = column if column.isidentifier() else '"' + column.replace('"', '""') + '"'
+    cuts = sorted(set(points))
+    if not cuts:
+        return ["1 = 1"]
+    between = [f"{name} >= {low} AND {name} < {high}" for low, high in zip(cuts, cuts[1:])]
+    return [f"{name} < {cuts[0]} OR {name} IS NULL", *between, f"{name} >= {cuts[-1]}"]
 
 
 def extract_table(source, database: str, table: str, split_on: str | None = None, max_sessions: int = DEFAULT_MAX_SESSIONS) -> DataFrame:
