@@ -26,6 +26,10 @@ def test_timestamps_round_trip_in_any_session_zone(spark, zone):
         back = text.where(text_to_value(F.col("tt"), T.TimestampNTZType()) == F.col("t")).where(text_to_value(F.col("zt"), T.TimestampType()) == F.col("z"))
         assert back.count() == 3
         assert text.select("tt").first()[0] == "2024-03-10 02:30:00.500000"
+        period = F.struct(F.col("z").alias("begin"), F.timestamp_micros(F.lit(1)).alias("end"), F.array("t").alias("local"))
+        nested = zoned.select(period.alias("p"))
+        kind = nested.schema["p"].dataType
+        assert nested.where(text_to_value(value_text(F.col("p"), kind), kind) == F.col("p")).count() == 3
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
 

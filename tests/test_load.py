@@ -12,6 +12,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from wareshift.jobs.stage import stage_files
 from wareshift.operators import load as ld
 from wareshift.operators.schema import ColumnSpec, TableSpec
 from wareshift.plans.targets import TargetCatalog
@@ -217,7 +218,7 @@ def test_exported_files_load_back_through_the_strict_parser(spark):
     assert got[1][1] == "AB "  # CHAR(3) pads, as the target type declares
 
 
-def test_stage_folder_keeps_objects_and_order(spark):
+def test_stage_folder_keeps_objects_and_order(spark, monkeypatch):
     from wareshift.plans.stage import stage_folder
 
     shared = tempfile.mkdtemp(prefix="wareshift-shared-")
@@ -241,10 +242,22 @@ def test_stage_folder_keeps_objects_and_order(spark):
     ]
     # A rerun replaces the prefix instead of adding to it.
     os.remove(os.path.join(shared, "old", "AUTH_export-1.csv"))
+    # Another table's file, however large, does no harm.
+    monkeypatch.setattr(read_stage_records, "__kwdefaults__", {**read_stage_records.__kwdefaults__, "max_file_bytes": 40})
+    with open(os.path.join(shared, "DISAUTH_export-2.csv"), "w") as fh:
+        fh.write('"7","no"\n' * 20)
     again = sorted(tuple(r) for r in stage_folder(spark, shared, stage, "AUTH").collect())
     assert again == staged[:2]
 
 
+def test_staging_again_replaces_the_prefix(spark, data_dir):
+    work = tempfile.mkdtemp(prefix="wareshift-stage-")
+    first = {r.stage_key for r in stage_files(spark, os.path.join(data_dir, "sf0.001"), work=work).collect()}
+    second = stage_files(spark, os.path.join(data_dir, "sf0.001"), source_folder="exports/old/", work=work)
+    assert first and {r.stage_key for r in second.collect()} < {k.replace("/old/", "/") for k in first}
+    assert spark.read.parquet(f"{work}/CARD_AUTH_export").count() == second.count()
+
+
 FIELD = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list('ab ,"\n\r\\N1')), max_size=8))
 
 

@@ -25,8 +25,10 @@ DATE_FORMAT = "yyyy-MM-dd"
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
-# JSON options that keep microseconds and offsets inside arrays and structs.
+# JSON options that keep microseconds inside arrays and structs. Zoned times are written in UTC: an offset's text has no
+# room for the seconds of offsets before standard time.
 JSON_OPTIONS = {
+    "timeZone": "UTC",
     "dateFormat": DATE_FORMAT,
     "timestampFormat": TIMESTAMP_FORMAT,
     "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT,

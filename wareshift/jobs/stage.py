@@ -42,11 +42,11 @@ def stage_duplicate_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_files(
-    spark: SparkSession, root: str, table: str = DEFAULT_STAGED_TABLE, source_folder: str = DEFAULT_SOURCE_FOLDER
+    spark: SparkSession, root: str, table: str = DEFAULT_STAGED_TABLE, source_folder: str = DEFAULT_SOURCE_FOLDER, work: str | None = None
 ) -> DataFrame:
-    """Place one table's export objects under ``<table>_export/`` in the stage; returns the staged records."""
+    """Place one table's export objects under ``<table>_export/`` in the stage, in place of what was there; returns the staged records."""
     staged = stg.stage_files(_records(spark, root), table, source_folder, f"{table}_export/")
-    path = f"{new_work_dir(spark, 'stage')}/{table}_export"
+    path = f"{work or new_work_dir(spark, 'stage')}/{table}_export"
     staged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -287,7 +287,10 @@ def apply_schema(df: DataFrame, spec: TableSpec) -> DataFrame:
     Fails when the column counts differ. A column whose source type differs
     from its catalog type is cast, and any value the cast would change or
     drop fails the job instead of being silently altered, as does a text
-    longer than declared (an insert would cut its trailing blanks).
+    longer than declared (an insert would cut its trailing blanks). A text
+    shorter than its ``CHAR(n)`` is passed on as it is: such columns hold their
+    values padded with blanks, in the source as in the target, which returns
+    it padded.
     """
     if len(df.columns) != len(spec.columns):
         raise ValueError(

@@ -15,6 +15,7 @@ and position.
 
 from __future__ import annotations
 
+import re
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,9 @@ def stage_folder(spark: SparkSession, shared_folder: str, stage_prefix: str, tab
     the shared folder), ``record_no`` and ``record``.
     """
     base = _path_only(shared_folder)
-    records = table_objects(read_stage_records(spark, shared_folder), table)
+    # Only this table's files are listed, so that another's can't be too large to stage it.
+    name = re.sub(r"([\\*?{}\[\]^,])", r"\\\1", table)
+    records = table_objects(read_stage_records(spark, shared_folder, glob=f"{name}_export*.[cC][sS][vV]"), table)
     below = F.expr("substring(object_key, instr(object_key, '{}') + {})".format(base.replace("'", "''"), len(base)))
     (
         records.select(below.alias(OBJECT_COLUMN), "record_no", "record")
