@@ -11,6 +11,7 @@ from wareshift.operators.config import config_scan, resolve_mapping
 from wareshift.operators.reconcile import record_differences
 from wareshift.operators.runlog import OK
 from wareshift.operators.schema import apply_schema, resolve_table
+from wareshift.plans.history import TargetHistory
 from wareshift.plans.load import load_staged_table
 from wareshift.session import lower_names, new_work_dir, read_table
 from wareshift.sources.stage import distinct_records, table_objects
@@ -116,6 +117,21 @@ def delta_load(spark: SparkSession, root: str, table: str = DEFAULT_STAGED_TABLE
     return lower_names(ws.targets.table(target))
 
 
+def load_history(spark: SparkSession, root: str, table: str = DEFAULT_STAGED_TABLE, work: str | None = None) -> DataFrame:
+    """Load a table's staged objects and then its source as it stands now, keeping every version of each row in the target's history.
+
+    Bad records are left out (``load_rejects`` lists them).
+    """
+    mapping, spec = _mapped_spec(spark, root, table)
+    ws = workspace(spark, "history", work)
+    target = ws.targets.name(mapping["target_database"], mapping["target_schema"], mapping["target_table"])
+    history = TargetHistory(ws.targets, target, spec)
+    records = distinct_records(table_objects(_records(spark, root), table))
+    for rows in (ld.good_rows(ld.parse_records(records, spec), spec), _current_rows(spark, root, spec)):
+        ws.log.write(spec.database, spec.table, "load", OK, row_count=history.add(rows))
+    return lower_names(history.versions())
+
+
 def source_target_diff(spark: SparkSession, root: str, table: str = DEFAULT_STAGED_TABLE, key: str = "AUTH_ID") -> DataFrame:
     """Every record that differs between a source and the target its staged objects filled, and how."""
     ws, target, spec = _load_with_rejects(spark, root, table, None)

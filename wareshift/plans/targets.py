@@ -319,13 +319,13 @@ class TargetCatalog:
             renewed = rows.join(changed, F.col(_quote(column)).eqNullSafe(F.col("value")), "left_semi").select(*[F.col(_quote(c)) for c in names])
             # Few files for each partition, and several tasks for a large one.
             renewed = renewed.hint("rebalance", _quote(column))
-            self._overwrite_partitions(target, renewed)
+            self.overwrite_partitions(target, renewed)
         for r in found.where("rewritten and rows_after = 0").select(F.col("value").cast("string")).collect():
             value = "NULL" if r["value"] is None else "'" + r["value"].replace("\\", "\\\\").replace("'", "\\'") + "'"
             self.spark.sql(f"ALTER TABLE {target.sql} DROP IF EXISTS PARTITION ({_quote(column)} = {value})")
         return found.withColumnRenamed("value", column)
 
-    def _overwrite_partitions(self, target: TargetName, rows: DataFrame) -> None:
+    def overwrite_partitions(self, target: TargetName, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` hold and no others."""
         # Inserts into a table take this from the session alone; as a write option it has no effect.
         mode = "spark.sql.sources.partitionOverwriteMode"
@@ -336,6 +336,13 @@ class TargetCatalog:
         finally:
             self.spark.conf.set(mode, before)
 
+    def create_history(self, table: TargetName, spec: TableSpec, flag: str, load: str) -> None:
+        """Create ``table``, if absent, for changes to rows of ``spec``: a boolean ``flag`` and a partition for each ``load``."""
+        self._ensure_database(table)
+        columns = ", ".join(f"{_quote(c.name)} {c.frame_type.simpleString()}" for c in spec.columns)
+        source = "" if table.catalog else " USING parquet"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table.sql} ({columns}, {_quote(flag)} BOOLEAN, {_quote(load)} BIGINT){source} PARTITIONED BY ({_quote(load)})")
+
     def ensure_batched(self, target: TargetName, spec: TableSpec, batch_column: str) -> None:
         """Create ``target`` (if absent) with the spec's columns plus a ``batch_column`` partition.
 
