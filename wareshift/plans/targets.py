@@ -87,7 +87,8 @@ class SwapJournal:
         self.path = path
 
     def _write(self, rows: list[tuple]) -> None:
-        self.spark.createDataFrame(rows, self.SCHEMA).coalesce(1).write.mode("append").json(self.path)
+        # Each note has a folder of its own, as tables loaded side by side must not share a commit folder.
+        self.spark.createDataFrame(rows, self.SCHEMA).coalesce(1).write.json(f"{self.path}/note-{uuid.uuid4().hex}")
 
     def begin(self, moves: list[tuple[TargetName, TargetName, TargetName]]) -> str:
         """Note (filled table, its target, the name the earlier target takes) for each; returns the swap's id."""
@@ -101,7 +102,7 @@ class SwapJournal:
     def unfinished(self) -> dict[str, list[tuple[TargetName, TargetName, TargetName]]]:
         """The moves of every swap that began and didn't end."""
         try:
-            notes = self.spark.read.schema(self.SCHEMA).json(self.path)
+            notes = self.spark.read.schema(self.SCHEMA).option("recursiveFileLookup", "true").json(self.path)
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc):
                 return {}
