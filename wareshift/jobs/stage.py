@@ -11,6 +11,7 @@ from wareshift.operators.config import config_scan, resolve_mapping
 from wareshift.operators.reconcile import record_differences
 from wareshift.operators.runlog import OK
 from wareshift.operators.schema import apply_schema, resolve_table
+from wareshift.plans import shared
 from wareshift.plans.history import TargetHistory
 from wareshift.plans.load import load_staged_table
 from wareshift.session import lower_names, new_work_dir, read_table
@@ -117,6 +118,13 @@ def delta_load(spark: SparkSession, root: str, table: str = DEFAULT_STAGED_TABLE
     return lower_names(ws.targets.table(target))
 
 
+def load_shared_folder(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Load every table that has export files in the shared folder into its target, each file once; one row per table."""
+    ws = workspace(spark, "shared-folder", work)
+    config, catalog = config_scan(read_table(spark, root, "table_map")), read_table(spark, root, "catalog_columns")
+    return shared.load_shared_folder(spark, _records(spark, root), config, catalog, ws.stage_root, f"{ws.root}/quarantine", ws.targets, ws.log)
+
+
 def load_history(spark: SparkSession, root: str, table: str = DEFAULT_STAGED_TABLE, work: str | None = None) -> DataFrame:
     """Load a table's staged objects and then its source as it stands now, keeping every version of each row in the target's history.
 

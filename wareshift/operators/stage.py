@@ -99,6 +99,22 @@ def stage_reload_plan(records: DataFrame) -> DataFrame:
     )
 
 
+def counted_records(records: DataFrame) -> DataFrame:
+    """The records that a load of the whole folder takes: (source_table, object_key, record_no, record).
+
+    An object named ``<table>_export...`` and ending in ``.csv`` (in any case)
+    belongs to that table; other objects are left out. Of objects with the same
+    file name only the one staged last counts, then the one with the greatest
+    key. A record listed twice counts once.
+    """
+    seg = last_segment("object_key")
+    exports = records.where(F.contains(seg, F.lit(EXPORT_MARK)) & F.endswith(F.lower(seg), F.lit(".csv")))
+    arrived = exports.groupBy("object_key").agg(F.max("staged_at").alias("staged_at"))
+    newest = arrived.groupBy(seg.alias("_file")).agg(F.max(F.struct("staged_at", "object_key"))["object_key"].alias("object_key"))
+    taken = distinct_records(exports.join(newest.select("object_key"), "object_key", "left_semi"))
+    return taken.select(F.substring_index(seg, EXPORT_MARK, 1).alias("source_table"), "object_key", "record_no", "record")
+
+
 def reject_summary(rejected: DataFrame) -> DataFrame:
     """Rejected records per object and reason."""
     return rejected.groupBy("object_key", "reason").agg(F.count(F.lit(1)).alias("records"))

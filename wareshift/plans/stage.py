@@ -45,17 +45,32 @@ def stage_folder(spark: SparkSession, shared_folder: str, stage_prefix: str, tab
     name = re.sub(r"([\\*?{}\[\]^,])", r"\\\1", table)
     records = table_objects(read_stage_records(spark, shared_folder, glob=f"{name}_export*.[cC][sS][vV]"), table)
     below = F.expr("substring(object_key, instr(object_key, '{}') + {})".format(base.replace("'", "''"), len(base)))
+    staged = records.select(below.alias(OBJECT_COLUMN), "record_no", "record")
+    _write(staged.sortWithinPartitions(OBJECT_COLUMN, "record_no"), stage_prefix)
+    return read_staged(spark, stage_prefix)
+
+
+def _write(ordered: DataFrame, stage_prefix: str) -> None:
+    # A column that may be NULL would make the writer sort once more, by object alone.
     (
-        records.select(below.alias(OBJECT_COLUMN), "record_no", "record")
-        .sortWithinPartitions(OBJECT_COLUMN, "record_no")
-        .select("record", OBJECT_COLUMN)
+        ordered.select("record", F.coalesce(OBJECT_COLUMN, F.lit("")).alias(OBJECT_COLUMN))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(OBJECT_COLUMN)
         .option("compression", "none")
         .text(stage_prefix)
     )
-    return read_staged(spark, stage_prefix)
+
+
+def write_staged(records: DataFrame, stage_prefix: str) -> None:
+    """Write (source_object, record_no, record) under ``stage_prefix`` as ``stage_folder`` does, in place of what was there.
+
+    The records may lie in any order. Tasks take ranges of them, so a large
+    object is spread over several files, whose names are in the order of its
+    records.
+    """
+    ordered = records.repartitionByRange(OBJECT_COLUMN, "record_no").sortWithinPartitions(OBJECT_COLUMN, "record_no")
+    _write(ordered, stage_prefix)
 
 
 def read_staged(spark: SparkSession, stage_prefix: str) -> DataFrame:
