@@ -117,6 +117,16 @@ def test_quality_rejects_a_large_minority_of_odd_texts(spark):
     assert rejected == {r[0] for r in odd}
 
 
+def test_quality_judges_rare_languages(spark):
+    rng = random.Random(12)
+    # Made-up texts: a rare language of twelve ordinary texts and two full of symbols, and a language of one text.
+    plain = [(i, sentence(rng, rng.randint(60, 120)) + ".", "small", "web", "", "") for i in range(12)]
+    odd = [(100 + i, " ".join("#$%" + w for w in sentence(rng, 80).split()), "small", "web", "", "") for i in range(2)]
+    alone = [(200, sentence(rng, 70), "single", "web", "", "")]
+    rejected = {r.doc_id for r in quality.judged(spark.createDataFrame(plain + odd + alone, DOCS)).where("not kept").collect()}
+    assert rejected == {100, 101}
+
+
 def test_mix_meets_targets(docs, rows, nothing):
     found = mix.mixture(docs).collect()
     assert len(found) == len(rows) and all(0 <= r.taken <= 3 * r.size for r in found)
@@ -304,6 +314,16 @@ def test_languages_of_unseen_texts(spark, nothing):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_copies_of_a_text_count_once_in_the_language_sample(spark):
+    rng = random.Random(13)
+    copied = [(i, "the same text again", "en", "web", "", "") for i in range(3000)]
+    others = [(5000 + i, sentence(rng, 20), lang, "web", "", "") for i in range(300) for lang in ("en", "fr")]
+    sample = langid.labelled_windows(spark.createDataFrame(copied + others, DOCS), most=100)
+    sizes = sample.groupby("language").size()
+    assert sizes.between(60, 200).all() and set(sizes.index) == {"en", "fr"}
+    assert (sample["text"] == "the same text again").sum() <= 1
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a/ü x", "same"), (2, None, "same"), (3, "http://b/", None), (4, "c", ""), (5, "d", "é\r\n\r\nWARC/1.1"), (None, "e", "same"), (2, None, "same")]
     found = warc.archived_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wareshift.llm.common import stored
@@ -126,16 +126,19 @@ def _slopes(model: LanguageModel, windows: np.ndarray, wanted: np.ndarray, mask:
 
 
 def labelled_windows(docs: DataFrame, text_column: str = "text", language_column: str = "lang", most: int = 1500) -> pd.DataFrame:
-    """A sample of about ``most`` windows a language (and never over twice that), from all over the labelled texts.
+    """A sample of about ``most`` windows for each language (and never over twice that), from all over the labelled texts.
 
-    Texts are chosen, and a place in each, by a hash of the text, so reruns agree.
+    Texts are chosen, and a place in each, by a hash of the text, so reruns
+    agree. Copies of a text count once for a language, however many there are.
     """
     texts = docs.select(F.col(text_column).alias("text"), F.col(language_column).alias("language")).where(r"language is not null and text rlike '\\p{L}'")
-    counts = stored(texts.groupBy("language").agg(F.count("*").alias("n")), "languages")
-    picked = F.pmod(F.xxhash64(F.lit(1), "text"), F.lit(1_000_000)) < F.lit(1_000_000.0) * most / F.col("n")
+    texts = texts.withColumn("mark", F.xxhash64(F.lit(1), "text"))
+    counts = stored(texts.select("language", "mark").distinct().groupBy("language").agg(F.count("*").alias("n")), "languages")
+    picked = F.pmod("mark", F.lit(1_000_000)) < F.lit(1_000_000.0) * most / F.col("n")
     start = F.pmod(F.xxhash64(F.lit(2), "text"), F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1)
-    found = texts.join(counts, "language").where(picked).select("language", F.substring("text", start.cast("int") + 1, F.lit(WINDOW)).alias("text"))
-    return found.limit(2 * most * max(1, counts.count())).toPandas().sort_values(["language", "text"])
+    found = texts.join(counts, "language").where(picked).select("language", "mark", F.substring("text", start.cast("int") + 1, F.lit(WINDOW)).alias("text")).distinct()
+    place = F.row_number().over(Window.partitionBy("language").orderBy("mark", "text"))
+    return found.withColumn("place", place).where(F.col("place") <= 2 * most).select("language", "text").toPandas().sort_values(["language", "text"])
 
 
 def fit(docs: DataFrame, text_column: str = "text", language_column: str = "lang", most: int = 1500) -> LanguageModel | None:

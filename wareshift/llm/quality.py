@@ -22,7 +22,7 @@ FEATURES = {"word_length": 0.10, "symbols": 0.05, "repeated_lines": 0.10, "repea
 CORE = 0.5
 #: Concentration steps after the first estimate from medians and median deviations.
 STEPS = 3
-#: Sources with fewer documents of a language are pooled; a pool smaller than this isn't judged.
+#: Sources with fewer documents of a language are judged together.
 LEAST_ROWS = 40
 #: Median of the chi-squared distribution with as many degrees of freedom as there are features.
 CHI2_MEDIAN = 4.351
@@ -152,16 +152,14 @@ def _group(source: Column) -> Column:
 def estimates(statistics: DataFrame) -> DataFrame:
     """Centre, scatter factor and distance scale for each language and source, as (``own``, ``estimate``).
 
-    Sources with few documents of a language share one estimate; where even
-    these are few together there is none. ``statistics`` is read several times
-    and should be a stored table.
+    Sources with few documents of a language share one estimate, however few
+    they are together: the least spreads of ``FEATURES`` keep it sound.
+    ``statistics`` is read several times and should be a stored table.
     """
     rows = statistics.where(~F.col("base_failed")).select(_group(F.col("source")).alias("own"), "language", "source", *[c.alias(n) for n, c in _features().items()])
     sizes = rows.groupBy("own", "language", "source").count()
     pooled = F.when(F.col("count") >= LEAST_ROWS, F.col("own")).otherwise(F.concat(F.lit("pooled "), _group(F.lit(None).cast("string"))))
-    named = sizes.select("own", pooled.alias("group"), "count")
-    large = named.groupBy("group").agg(F.sum("count").alias("n")).where(F.col("n") >= LEAST_ROWS).select("group")
-    named = stored(named.join(large, "group").select("own", "group"), "groups")
+    named = stored(sizes.select("own", pooled.alias("group")), "groups")
     rows = rows.drop("language", "source").join(named, "own").drop("own")
     found = _first_estimate(rows)
     for _ in range(STEPS):
@@ -172,7 +170,7 @@ def estimates(statistics: DataFrame) -> DataFrame:
 
 
 def _judge(statistics: DataFrame, found: DataFrame) -> DataFrame:
-    """Adds ``distance`` (NULL without an estimate or where the fixed rules fail) and ``kept``."""
+    """Adds ``distance`` (NULL where the fixed rules fail) and ``kept``."""
     rows = statistics.withColumn("own", _group(F.col("source"))).join(found, "own", "left").drop("own")
     lower = [[F.col(f"estimate.l_{i}_{j}") for j in range(i + 1)] for i in range(len(FEATURES))]
     centre = {n: F.col(f"estimate.c_{n}") for n in FEATURES}
@@ -186,9 +184,9 @@ def judged(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 
     ``kept`` is false if the fixed rules fail or the distance exceeds
     ``CUTOFF``. Defined results: a NULL text has no words and fails; NULL
-    languages and sources are groups of their own; documents of a group too
-    small to estimate have no distance and pass; repeated rows each get a row;
-    an empty table gives an empty result; other columns are ignored.
+    languages and sources are groups of their own; the only document of a
+    language is its own centre and passes; repeated rows each get a row; an
+    empty table gives an empty result; other columns are ignored.
     """
     statistics = text_statistics(docs, text_column, groups)
     statistics = stored(statistics.select(F.col("row")[id_column].alias("id"), *statistics.columns[1:]), "quality")
