@@ -15,9 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from wareshift.operators.config import mapping_resolution
 from wareshift.operators.runlog import FAILED, OK, RunLog
 from wareshift.operators.schema import CatalogTableNotFound, TableSpec, resolve_table
-from wareshift.operators.config import mapping_resolution
 from wareshift.operators.stage import counted_records
 from wareshift.plans.load import load_staged_table
 from wareshift.plans.migrate import stage_prefix
@@ -67,14 +67,15 @@ def load_shared_folder(
     others are still loaded, and the first error is raised at the end.
     """
     path = new_work_dir(spark, "shared")
-    # A folder for each table, so that its load reads nothing else. The table's own name stays beside the folder's, which can't be empty.
+    # A folder for each table, so that its load reads nothing else; in hex, as names may be empty or hold any sign.
     counted_records(records).withColumn("folder", F.concat(F.lit("t"), F.hex("source_table"))).write.partitionBy("folder").parquet(path)
     taken = spark.read.parquet(path)
     per_object = taken.groupBy("source_table", "object_key").agg(F.count(F.lit(1)).alias("n"))
     found = per_object.groupBy("source_table").agg(F.count(F.lit(1)).alias("objects"), F.sum("n").alias("records")).collect()
-    mappings = {r["source_table"]: r for r in mapping_resolution(config.join(F.broadcast(spark.createDataFrame([(r["source_table"],) for r in found], "source_table string")), "source_table", "left_semi")).collect()}
+    names = spark.createDataFrame([(r["source_table"],) for r in found], "source_table string")
+    mappings = {r["source_table"]: r for r in mapping_resolution(config.join(names, "source_table", "left_semi").select(config.columns)).collect()}
 
-    def run(load: _Load) -> Row:
+    def run(load: _Load) -> tuple:
         table, database = load.mapping["source_table"], load.mapping["source_database"]
         mine = taken.where(F.col("folder") == "t" + table.encode().hex().upper()).select("object_key", "record_no", "record")
         step = "stage"
