@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.test_load import _brute_force_card_auth, brute_force_fields
+from tests.test_migrate import _catalog, _config, _env
 from wareshift.jobs.stage import load_shared_folder
+from wareshift.plans.shared import load_shared_folder as load_folder
 from wareshift.plans.stage import read_staged, write_staged
 from wareshift.session import read_table
 
@@ -56,6 +58,18 @@ def test_every_table_of_the_folder_is_loaded_once(spark, data_dir, folder):
     assert steps == Counter({(t, step, "OK"): 2 for t in loaded for step in ("describe", "stage", "load")})
 
 
+def test_tables_with_nowhere_to_go_are_counted_only(spark):
+    _, targets, log = _env(spark)
+    work = tempfile.mkdtemp(prefix="wareshift-shared-")
+    # Made-up exports: one table without a mapping, an object without a table's name, and one that isn't an export.
+    rows = [("x/GHOST_export-1.csv", 1, "1"), ("x/GHOST_export-1.csv", 2, "2"), ("x/_export.CSV", 1, "1"), ("x/readme.txt", 1, "hello")]
+    records = spark.createDataFrame(rows, "object_key string, record_no long, record string").withColumn("staged_at", F.lit("2025-01-01").cast("timestamp_ntz"))
+    run = lambda some: load_folder(spark, some, _config(spark), _catalog(spark), f"{work}/stage", f"{work}/quarantine", targets, log).collect()
+    assert [tuple(r) for r in run(records)] == [("", None, 1, 1, None, None, None), ("GHOST", None, 1, 2, None, None, None)]
+    assert run(records.limit(0)) == []
+    assert not os.path.exists(f"{work}/stage")
+
+
 def test_a_large_object_keeps_its_order_over_several_files(spark):
     rows = spark.range(20_000).select(
         F.when(F.col("id") % 10 == 0, "b/small.csv").otherwise("a/large.csv").alias("source_object"), F.col("id").alias("record_no"), F.concat(F.lit("r"), "id").alias("record")

@@ -64,12 +64,14 @@ def load_shared_folder(
     and ``too_long`` say what became of it, and are NULL for a table that has
     nowhere to go. Bad records are added to the table's folder under
     ``quarantine_root``. If a table's load fails, its target keeps its rows, the
-    others are still loaded, and the first error is raised at the end.
+    others are still loaded, and the first error is raised at the end. A folder
+    without exports gives no rows.
     """
     path = new_work_dir(spark, "shared")
     # A folder for each table, so that its load reads nothing else; in hex, as names may be empty or hold any sign.
-    counted_records(records).withColumn("folder", F.concat(F.lit("t"), F.hex("source_table"))).write.partitionBy("folder").parquet(path)
-    taken = spark.read.parquet(path)
+    picked = counted_records(records).withColumn("folder", F.concat(F.lit("t"), F.hex("source_table")))
+    picked.write.partitionBy("folder").parquet(path)
+    taken = spark.read.schema(picked.schema).parquet(path)
     per_object = taken.groupBy("source_table", "object_key").agg(F.count(F.lit(1)).alias("n"))
     found = per_object.groupBy("source_table").agg(F.count(F.lit(1)).alias("objects"), F.sum("n").alias("records")).collect()
     names = spark.createDataFrame([(r["source_table"],) for r in found], "source_table string")
