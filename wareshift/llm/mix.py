@@ -137,6 +137,9 @@ def mixed(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     ``mix_slot`` orders the documents by the slot that first takes them. Of a
     document taken in part the text keeps its first ``mix_words`` words, joined by
     blanks; all other texts are unchanged. Documents that the mix doesn't take are left out.
+    Defined results: so are NULL and blank texts; a NULL source is a source of
+    its own; what is taken of rows equal in id, text and source is given to one
+    of them; an empty table gives an empty result.
     """
     streamed = stored(_streamed(docs, id_column, text_column, source_column, seed), "stream")
     shares = stored(targets(streamed), "shares")
