@@ -50,7 +50,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """The mixed corpus that all stages leave of the ``documents`` table."""
+    """The mixed corpus that all stages leave of the ``documents`` table.
+
+    Documents with a NULL or empty text go with the first stage, as they have
+    too few words; an empty table gives an empty corpus.
+    """
     docs = read_table(spark, root, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, root), name.replace(" ", "-"))
