@@ -7,6 +7,8 @@ import os
 import tempfile
 import uuid
 
+from pyspark.sql import functions as F
+
 from wareshift.operators import load as ld
 from wareshift.operators.schema import ColumnSpec, TableSpec
 from wareshift.plans.targets import TargetCatalog
@@ -118,6 +120,16 @@ def test_run_progress_stream_matches_batch_after_restart(spark):
     assert got[2][:3] == (2, 0, 2)
 
 
+def test_run_progress_of_a_log_kept_in_several_files(spark):
+    from wareshift.jobs.streaming import run_progress_stream
+
+    root = tempfile.mkdtemp(prefix="wareshift-log-")
+    spark.createDataFrame(_log_rows(), rp.LOG_SCHEMA).repartition(3).write.parquet(f"{root}/run_log.parquet")
+    spark.createDataFrame(_log_rows(), rp.LOG_SCHEMA).withColumn("run_id", F.lit(9).cast("long")).write.parquet(f"{root}/run_log.parquet.old")
+    got = {r["run_id"]: tuple(r)[1:4] for r in run_progress_stream(spark, root).collect()}
+    assert got == {1: (2, 1, 1), 2: (2, 0, 2)}
+
+
 def test_streamed_stage_equals_batch_load(spark, data_dir):
     from wareshift.jobs import stage as sj
     from wareshift.jobs import streaming as stj

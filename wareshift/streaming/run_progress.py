@@ -67,6 +67,12 @@ def current_progress(spark: SparkSession, output_path: str) -> DataFrame:
     return latest_per_key(batches, "run_id", PROGRESS_COLUMNS)
 
 
+def log_table_stream(spark: SparkSession, root: str, name: str = "run_log") -> DataFrame:
+    """The step-log table ``name`` of the folder ``root`` as a stream, be it one file or a folder to which files are added."""
+    # A stream takes a single file by a pattern only; this one fits no other name.
+    return log_stream(spark, f"{root.rstrip('/')}/{name}.parque[t]")
+
+
 def log_stream(spark: SparkSession, folder: str, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Step-log files arriving in ``folder`` as a stream."""
     reader = spark.readStream.schema(LOG_SCHEMA)
