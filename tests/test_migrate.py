@@ -130,6 +130,36 @@ def test_every_mapped_table_gets_an_outcome(spark):
     assert got == {"ORDERS": ("OK", None, 4), "orders": ("OK", None, 4), "GHOST": ("FAILED", "describe", None)}
 
 
+def test_mapped_tables_that_the_source_lacks_fail_in_one_go(spark):
+    source, _ = _source(spark, ROWS)
+    work, targets, log = _env(spark)
+    lost = [(f"LOST#{i} %", "SALES", f"LOST_{i}", "ANALYTICS", "sales") for i in range(300)]
+    config = _config(spark).union(spark.createDataFrame(lost, MAP_DDL))
+    out = migrate_all_mapped(spark, config, _catalog(spark), source, f"{work}/stage", targets, log, parallelism=2).collect()
+    assert {r["source_table"] for r in out if r["status"] == "OK"} == {"ORDERS", "orders"}
+    failed = {(r["source_database"], r["source_table"], r["failed_step"], r["message"]) for r in out if r["status"] == "FAILED"}
+    assert failed == {("SALES", t, "describe", f"SourceTableNotFound: source has no table SALES.{t}") for t in ["GHOST", *[m[0] for m in lost]]}
+    logged = log.rows_of_run().where("status = 'FAILED'").select("source_database", "source_table", "step", "message").collect()
+    assert len(out) == len(failed) + 2 and len(logged) == len(failed) and {tuple(r) for r in logged} == failed
+    # One write for them all, and one for each step of the two tables loaded.
+    assert len(os.listdir(log.path)) == 1 + 2 * 5
+
+
+def test_sources_tell_which_tables_they_lack(spark):
+    from wareshift.sources.tables import CatalogSource
+
+    folder = tempfile.mkdtemp(prefix="wareshift-src-")
+    for name in ("a b#%", "c"):
+        spark.range(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    asked = [("D", "A b#% "), ("D", "C"), ("D", "B"), ("D", "a")]
+    assert FolderSource(spark, folder).missing(asked) == {("D", "B"), ("D", "a")}
+    assert FolderSource(spark, f"{folder}/none").missing(asked) == set(asked)
+    db = f"src_{uuid.uuid4().hex[:6]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tempfile.mkdtemp(prefix='wareshift-srcdb-')}'")
+    spark.range(3).write.saveAsTable(f"{db}.c")
+    assert CatalogSource(spark).missing([(db, "C"), (db, "B"), ("nowhere", "C")]) == {(db, "B"), ("nowhere", "C")}
+
+
 def test_roundtrip_diff_counts_copies_both_ways(spark):
     from wareshift.operators.reconcile import roundtrip_diff
 

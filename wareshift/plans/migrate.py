@@ -35,6 +35,7 @@ from wareshift.operators.runlog import FAILED, OK, STEPS, RunLog
 from wareshift.operators.schema import TableSpec, apply_schema, resolve_table
 from wareshift.plans.targets import TargetCatalog, TargetName
 from wareshift.session import new_work_dir
+from wareshift.sources.tables import SourceTableNotFound
 
 
 class StepFailed(RuntimeError):
@@ -222,6 +223,7 @@ def _fill_new_table(
     source_database: str | None = None,
     split_on: str | None = None,
     partitions: int | None = None,
+    mapping: Row | None = None,
 ) -> _Filled:
     """All steps of a full refresh but the last: the target isn't touched yet."""
     steps = _Steps(log, source, source_table, resume_from)
@@ -229,7 +231,7 @@ def _fill_new_table(
         config = config.where(F.col("source_database") == source_database)
         stage_root = f"{stage_root}/{source_database.strip()}"
     try:
-        first = resolve_mapping(config, source_table)
+        first = mapping if mapping is not None else resolve_mapping(config, source_table)
         steps.database, steps.table = first["source_database"], first["source_table"]
         mapping, spec, src = describe_for_export(
             config, catalog, source, source_table, overrides, mapping=first, split_on=split_on
@@ -306,7 +308,8 @@ def migrate_table(
 
     Options: ``overrides`` (column types by name), ``null_marker``, ``cap``
     (bytes of an export file), ``partitions`` (tasks that the rows are dealt to
-    before the export), ``split_on`` (column of parallel source reads) and
+    before the export), ``split_on`` (column of parallel source reads),
+    ``mapping`` (the table's mapping row, when already resolved) and
     ``resume_from`` and ``source_database`` (to tell tables of the same name
     apart; their files are then staged in a folder of that database).
 
@@ -445,6 +448,21 @@ OUTCOME_SCHEMA = (
 )
 
 
+def _fail_missing(source, log: RunLog, mappings: list[Row]) -> dict[str, tuple]:
+    """Outcome rows, by name, of the mapped tables that the source lacks; their failures are logged in one write."""
+    # Names with NULL parts can't be looked up.
+    tables = {r["source_table"]: (r["source_database"], r["source_table"]) for r in mappings if None not in (r["source_database"], r["source_table"])}
+    missing = source.missing(list(tables.values())) if hasattr(source, "missing") else set()
+    outcomes, rows = {}, []
+    for name, (database, table) in tables.items():
+        if (database, table) in missing:
+            message = f"{SourceTableNotFound.__name__}: {SourceTableNotFound(database, table)}"
+            rows.append(log.row(database, table, STEPS[0], FAILED, message=message))
+            outcomes[name] = (name, database or None, None, FAILED, STEPS[0], None, message)
+    log.append(rows)
+    return outcomes
+
+
 def migrate_all_mapped(
     spark: SparkSession,
     config: DataFrame,
@@ -462,7 +480,9 @@ def migrate_all_mapped(
 
     Tables run ``parallelism`` at a time (Spark runs their jobs side by
     side); one table failing does not stop the others. The work list is the
-    distinct mapped source names, which is small metadata. With the index
+    distinct mapped source names, which is small metadata. Mappings often name
+    many tables that the source no longer has: a source that can tell these is
+    asked once for all, so they cost no jobs of their own. With the index
     catalog, each table's first primary index column is its split column for
     sources that read in parallel ranges.
     """
@@ -471,19 +491,20 @@ def migrate_all_mapped(
     # run one after another in the same worker, so two loads never swap
     # into one target at the same time.
     resolved = mapping_resolution(config).orderBy("source_table").collect()
-    groups: dict[tuple, list[str]] = {}
-    split_of: dict[str, str | None] = {}
+    missing = _fail_missing(source, log, resolved)
+    groups: dict[tuple, list[Row]] = {}
     for r in resolved:
-        key = tuple((r[c] or "").strip().upper() for c in ("target_database", "target_schema", "target_table"))
-        groups.setdefault(key, []).append(r["source_table"])
-        table_key = ((r["source_database"] or "").rstrip().upper(), (r["source_table"] or "").rstrip().upper())
-        split_of[r["source_table"]] = split_columns.get(table_key)
+        if r["source_table"] not in missing:
+            key = tuple((r[c] or "").strip().upper() for c in ("target_database", "target_schema", "target_table"))
+            groups.setdefault(key, []).append(r)
 
-    def run(name: str) -> tuple:
+    def run(mapping: Row) -> tuple:
+        name = mapping["source_table"]
+        table_key = ((mapping["source_database"] or "").rstrip().upper(), (name or "").rstrip().upper())
         try:
             res = migrate_table(
                 spark, config, catalog, source, name, stage_root, targets, log,
-                overrides=overrides(name) if overrides else None, cap=cap, split_on=split_of.get(name),
+                overrides=overrides(name) if overrides else None, cap=cap, split_on=split_columns.get(table_key), mapping=mapping,
             )
             m = res.mapping
             target = f"{m['target_database']}.{m['target_schema']}.{m['target_table']}"
@@ -493,12 +514,12 @@ def migrate_all_mapped(
         except Exception as exc:
             return (name, None, None, FAILED, None, None, getattr(source, "redact", str)(f"{type(exc).__name__}: {exc}"))
 
-    def run_group(names: list[str]) -> list[tuple]:
-        return [run(n) for n in names]
+    def run_group(mappings: list[Row]) -> list[tuple]:
+        return [run(m) for m in mappings]
 
     if parallelism > 1:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             outcomes = [o for batch in pool.map(run_group, groups.values()) for o in batch]
     else:
-        outcomes = [o for names in groups.values() for o in run_group(names)]
-    return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
+        outcomes = [o for mappings in groups.values() for o in run_group(mappings)]
+    return spark.createDataFrame([*missing.values(), *outcomes], OUTCOME_SCHEMA)
