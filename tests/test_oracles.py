@@ -185,6 +185,8 @@ def derived_root(spark, data_dir):
     )
     mappings = spark.sql(DERIVED_MAP_SQL).toPandas()
     pq.write_table(pa.Table.from_pandas(mappings, preserve_index=False), os.path.join(root, "table_map.parquet"))
+    # Listings of any database show the session's views too.
+    spark.catalog.dropTempView("part")
     return root
 
 
